@@ -55,3 +55,33 @@ def clean_shift_templates(shift: DataFrame) -> DataFrame:
         clock_seconds("start_time").alias("start_sec"),
         clock_seconds("end_time").alias("end_sec"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the typed tables, used as common table expressions
+# by the reports' reference queries.  Each defines one CTE over the raw tables.
+CLEAN_LINES_CTE = r"""lines AS (
+  SELECT row_id, order_id,
+    CASE WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+         THEN try_cast(replace(created_at, 'T', ' ') AS TIMESTAMP) END AS created_at,
+    item_id, quantity, cust_name, lower(in_or_out) AS in_or_out
+  FROM order_lines)"""
+
+CLEAN_LOG_CTE = r"""log AS (
+  SELECT row_id, rota_id,
+    CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}') THEN try_cast(date AS DATE) END AS date,
+    shift_id, staff_id
+  FROM shift_log)"""
+
+CLEAN_SHIFTS_CTE = r"""shifts AS (
+  SELECT shift_id, day_of_week, start_time, end_time,
+    CASE WHEN regexp_full_match(start_time, '([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+         THEN CAST(substr(start_time, 1, 2) AS INTEGER) * 3600 + CAST(substr(start_time, 4, 2) AS INTEGER) * 60
+              + CAST(substr(start_time, 7, 2) AS INTEGER) END AS start_sec,
+    CASE WHEN regexp_full_match(end_time, '([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+         THEN CAST(substr(end_time, 1, 2) AS INTEGER) * 3600 + CAST(substr(end_time, 4, 2) AS INTEGER) * 60
+              + CAST(substr(end_time, 7, 2) AS INTEGER) END AS end_sec
+  FROM shift)"""
+
+CLEAN_ORDER_LINES_SQL = f"WITH {CLEAN_LINES_CTE} SELECT * FROM lines"
+CLEAN_SHIFT_LOG_SQL = f"WITH {CLEAN_LOG_CTE} SELECT * FROM log"
+CLEAN_SHIFT_TEMPLATES_SQL = f"WITH {CLEAN_SHIFTS_CTE} SELECT * FROM shifts"

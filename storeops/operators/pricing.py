@@ -38,3 +38,11 @@ def menu_price_per_item(menu_items: DataFrame) -> DataFrame:
         F.sum("item_price").alias("price_total"),
         F.count(F.lit(1)).alias("menu_rows"),
     )
+
+
+# Reference SQL (DuckDB): priced lines as a CTE over the ``lines`` CTE of the cleaning module.
+PRICED_LINES_CTE = """priced AS (
+  SELECT l.row_id, l.order_id, l.created_at, l.item_id, l.quantity, l.cust_name, l.in_or_out,
+         m.sku, m.item_name, m.item_cat, m.item_size, m.item_price,
+         CAST(l.quantity * m.item_price AS DECIMAL(16,2)) AS revenue
+  FROM lines l JOIN menu_items m ON l.item_id = m.item_id)"""

@@ -100,3 +100,21 @@ def slot_sales(priced: DataFrame, rota: DataFrame, shift: DataFrame) -> DataFram
         F.sum("revenue").alias("revenue"),
         F.sum("price_sum").alias("price_sum"),
     )
+
+
+# Reference SQL (DuckDB): matched log rows, over the ``log`` and ``shifts`` CTEs.
+MATCHED_LOG_CTE = """matched AS (
+  SELECT g.staff_id, s.first_name, s.last_name, s.sal_per_hour, g.date, g.shift_id,
+         h.start_time, h.end_time, h.start_sec, h.end_sec, h.end_sec - h.start_sec AS length_sec
+  FROM log g JOIN staff s ON g.staff_id = s.staff_id JOIN shifts h ON g.shift_id = h.shift_id)"""
+
+# Reference SQL (DuckDB): every (priced line, rota row) pair whose sale second lies in the
+# row's shift on the sale date; the plain join the Spark plan avoids materialising.
+LINE_ROTA_PAIRS_CTE = """pairs AS (
+  SELECT p.*, r.row_id AS rota_row_id, r.shift_id, r.date AS shift_date, r.staff_id
+  FROM priced p
+  JOIN rota r ON CAST(p.created_at AS DATE) = r.date
+  JOIN shifts h ON r.shift_id = h.shift_id
+  WHERE p.created_at IS NOT NULL
+    AND hour(p.created_at) * 3600 + minute(p.created_at) * 60 + second(p.created_at)
+        BETWEEN h.start_sec AND h.end_sec)"""

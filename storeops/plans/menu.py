@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeops.functions.dates import month_start
-from storeops.operators.cleaning import clean_order_lines
-from storeops.operators.pricing import priced_lines
+from storeops.operators.cleaning import CLEAN_LINES_CTE, clean_order_lines
+from storeops.operators.pricing import PRICED_LINES_CTE, priced_lines
 from storeops.sources.tables import StoreTables
 
 #: Categories that count as coffee-bar drinks for the drinks-only best-seller list.
@@ -439,3 +439,136 @@ def frequent_itemsets(t: StoreTables, min_support: float = 0.01) -> DataFrame:
         F.col("freq").cast("long").alias("orders"),
         (F.col("freq") / F.col("N")).cast("double").alias("support"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what each report returns; tests compare.
+# ---------------------------------------------------------------------------
+_PRICED_WITH = f"WITH {CLEAN_LINES_CTE}, {PRICED_LINES_CTE}"
+_ITEM_SALES = """SELECT item_name, item_id, CAST(sum(quantity) AS BIGINT) AS quantity_sold,
+  CAST(sum(revenue) AS DECIMAL(26,2)) AS revenue_contribution FROM priced"""
+
+BEST_SELLERS_SQL = f"""{_PRICED_WITH}
+{_ITEM_SALES} GROUP BY 1, 2 ORDER BY quantity_sold DESC, item_id, item_name LIMIT 5"""
+
+TOP_DRINKS_SQL = f"""{_PRICED_WITH}
+{_ITEM_SALES} WHERE item_cat IN ('Hot Drinks', 'Cold Drinks') GROUP BY 1, 2 ORDER BY quantity_sold DESC, item_id, item_name LIMIT 5"""
+
+_REVIEW = """SELECT *, CASE WHEN quantity_sold < 5 THEN 'Removal'
+    WHEN quantity_sold <= 10 AND revenue_contribution > 40 THEN 'Discount'
+    WHEN quantity_sold BETWEEN 10 AND 15 THEN 'Discount' WHEN quantity_sold > 15 THEN 'Keep' END AS status_recommendation,
+  CASE WHEN quantity_sold < 5 THEN 'Very Low Sales'
+    WHEN quantity_sold <= 10 AND revenue_contribution > 40 THEN 'High Price Items'
+    WHEN quantity_sold BETWEEN 10 AND 15 THEN 'Medium Sales' WHEN quantity_sold > 15 THEN 'High Sales' ELSE 'Unknown' END AS reason"""
+
+MENU_REVIEW_SQL = f"""{_PRICED_WITH}, s AS ({_ITEM_SALES} GROUP BY 1, 2)
+{_REVIEW} FROM s"""
+
+MENU_REVIEW_WITH_UNSOLD_SQL = f"""{_PRICED_WITH}, s AS ({_ITEM_SALES} GROUP BY 1, 2),
+u AS (SELECT * FROM s UNION ALL
+      SELECT DISTINCT item_name, item_id, CAST(0 AS BIGINT), CAST(0 AS DECIMAL(26,2)) FROM menu_items m
+      WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.item_name = m.item_name AND s.item_id = m.item_id))
+{_REVIEW} FROM u"""
+
+MARKETING_TIERS_SQL = f"""{_PRICED_WITH}
+SELECT item_name, item_cat, CAST(sum(quantity) AS BIGINT) AS total_quantity_sold,
+  CASE WHEN sum(quantity) >= 30 THEN 'Top Seller - Focus Marketing'
+       WHEN sum(quantity) >= 20 THEN 'Moderate Seller - Some Marketing'
+       ELSE 'Low Seller - Little or No Marketing' END AS marketing_recommendation
+FROM priced GROUP BY 1, 2"""
+
+LOW_STOCK_SQL = """SELECT i.ing_id, g.ing_name, g.ing_weight, g.ing_meas AS measurement, CAST(sum(i.quantity) AS BIGINT) AS quantity_left
+FROM inventory i JOIN ingredients g ON i.ing_id = g.ing_id GROUP BY 1, 2, 3, 4 HAVING sum(i.quantity) < 5"""
+
+ITEM_COMBOS_SQL = """WITH l AS (SELECT o.order_id, o.item_id, m.item_name FROM order_lines o JOIN menu_items m ON o.item_id = m.item_id
+                   WHERE o.order_id IS NOT NULL)
+SELECT a.item_name || '->' || b.item_name AS item_chain, count(*) AS frequency, 2 AS chain_length
+FROM l a JOIN l b ON a.order_id = b.order_id AND a.item_id < b.item_id GROUP BY 1
+UNION ALL
+SELECT a.item_name || '->' || b.item_name || '->' || c.item_name, count(*), 3
+FROM l a JOIN l b ON a.order_id = b.order_id AND a.item_id < b.item_id
+         JOIN l c ON b.order_id = c.order_id AND b.item_id < c.item_id GROUP BY 1"""
+
+TOP_ITEM_BY_DAYPART_SQL = f"""WITH {CLEAN_LINES_CTE},
+b AS (SELECT CASE WHEN hour(created_at) BETWEEN 5 AND 11 THEN 'Morning' WHEN hour(created_at) BETWEEN 12 AND 16 THEN 'Afternoon'
+  WHEN hour(created_at) BETWEEN 17 AND 20 THEN 'Evening' END AS time_of_day, item_id FROM lines),
+c AS (SELECT time_of_day, item_id, count(*) AS order_count FROM b WHERE time_of_day IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY time_of_day ORDER BY order_count DESC, item_id NULLS FIRST) AS rn FROM c),
+m AS (SELECT item_id, min(item_name) AS item_name FROM menu_items GROUP BY 1)
+SELECT r.time_of_day, r.item_id, coalesce(m.item_name, 'No Data') AS item_name, r.order_count
+FROM r LEFT JOIN m ON r.item_id = m.item_id WHERE rn = 1"""
+
+# Cost term of one recipe row, quantity * ing_price / ing_weight rounded half up to 4 places,
+# in integer arithmetic (DuckDB divides decimals as doubles).
+_TERM = """CASE WHEN r.quantity * CAST(g.ing_price * 100 AS HUGEINT) >= 0
+  THEN (2 * r.quantity * CAST(g.ing_price * 100 AS HUGEINT) * 100 + g.ing_weight) // (2 * g.ing_weight)
+  ELSE -((-2 * r.quantity * CAST(g.ing_price * 100 AS HUGEINT) * 100 + g.ing_weight) // (2 * g.ing_weight)) END"""
+
+_RECIPE_COSTS = f"""rc AS (SELECT r.recipe_id, count(*) AS ingredient_rows,
+  bool_and(g.ing_id IS NOT NULL AND g.ing_price IS NOT NULL AND g.ing_weight <> 0) AS complete,
+  sum(CASE WHEN g.ing_id IS NOT NULL AND g.ing_price IS NOT NULL AND g.ing_weight <> 0 THEN {_TERM} END) AS cost4
+  FROM recipe r LEFT JOIN ingredients g ON r.ing_id = g.ing_id GROUP BY 1)"""
+
+RECIPE_UNIT_COST_SQL = f"""WITH {_RECIPE_COSTS}
+SELECT recipe_id, ingredient_rows, complete, CASE WHEN complete THEN CAST(cost4 / 10000 AS DECIMAL(20,4)) END AS unit_cost,
+  EXISTS (SELECT 1 FROM menu_items m WHERE m.sku = rc.recipe_id) AS on_menu FROM rc"""
+
+ITEM_PROFIT_SQL = f"""{_PRICED_WITH}, {_RECIPE_COSTS},
+s AS (SELECT item_id, item_name, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(revenue) AS DECIMAL(26,2)) AS revenue
+      FROM priced GROUP BY 1, 2),
+k AS (SELECT item_id, min(sku) AS sku FROM menu_items GROUP BY 1),
+c AS (SELECT recipe_id AS sku, CASE WHEN complete THEN CAST(cost4 / 10000 AS DECIMAL(20,4)) END AS unit_cost FROM rc)
+SELECT s.item_id, s.item_name, s.units, s.revenue, c.unit_cost,
+  CAST(s.revenue - s.units * c.unit_cost AS DECIMAL(38,4)) AS profit
+FROM s LEFT JOIN k USING (item_id) LEFT JOIN c USING (sku)"""
+
+MENU_ENGINEERING_MATRIX_SQL = f"""WITH p AS ({ITEM_PROFIT_SQL}),
+i AS (SELECT * FROM p WHERE unit_cost IS NOT NULL AND units > 0),
+t AS (SELECT count(*) AS n, sum(units) AS su, sum(profit) AS sp FROM i),
+f AS (SELECT i.item_id, i.item_name, i.units, CAST(i.profit AS DOUBLE) / i.units AS unit_margin,
+  i.units >= 0.7 * (t.su / t.n) AS popularity_high,
+  CAST(i.profit AS DOUBLE) / i.units >= CAST(t.sp AS DOUBLE) / t.su AS margin_high FROM i, t)
+SELECT *, CASE WHEN popularity_high AND margin_high THEN 'Star' WHEN popularity_high THEN 'Plowhorse'
+  WHEN margin_high THEN 'Puzzle' ELSE 'Dog' END AS quadrant FROM f"""
+
+INGREDIENT_USAGE_SQL = f"""{_PRICED_WITH},
+u AS (SELECT CAST(date_trunc('month', p.created_at) AS DATE) AS month_start, r.ing_id, sum(p.quantity * r.quantity) AS used
+      FROM priced p JOIN recipe r ON r.recipe_id = p.sku WHERE p.created_at IS NOT NULL GROUP BY 1, 2)
+SELECT u.month_start, u.ing_id, g.ing_name, CAST(u.used AS BIGINT) AS used,
+  CASE WHEN g.ing_weight <> 0 THEN u.used / g.ing_weight END AS packs_used
+FROM u LEFT JOIN ingredients g ON u.ing_id = g.ing_id"""
+
+STOCK_DAYS_LEFT_SQL = f"""{_PRICED_WITH},
+last AS (SELECT max(CAST(created_at AS DATE)) AS d FROM priced),
+u AS (SELECT r.ing_id, sum(p.quantity * r.quantity) AS used FROM priced p JOIN recipe r ON r.recipe_id = p.sku, last
+      WHERE CAST(p.created_at AS DATE) > last.d - 28 GROUP BY 1),
+s AS (SELECT ing_id, sum(quantity) AS q FROM inventory GROUP BY 1),
+x AS (SELECT g.ing_id, g.ing_name, CAST(coalesce(s.q, 0) AS BIGINT) AS stock_packs,
+  CASE WHEN g.ing_weight <> 0 THEN coalesce(u.used, 0) / g.ing_weight / 28 END AS daily_use_packs
+  FROM ingredients g LEFT JOIN s USING (ing_id) LEFT JOIN u USING (ing_id))
+SELECT *, CASE WHEN daily_use_packs <> 0 THEN stock_packs / daily_use_packs END AS days_left FROM x"""
+
+SIZE_MIX_BY_DRINK_SQL = f"""{_PRICED_WITH},
+n AS (SELECT item_name FROM menu_items GROUP BY 1 HAVING count(DISTINCT item_size) >= 2),
+c AS (SELECT item_name, item_size, CAST(sum(quantity) AS BIGINT) AS units FROM priced WHERE item_name IN (SELECT item_name FROM n)
+      GROUP BY 1, 2)
+SELECT *, CASE WHEN sum(units) OVER (PARTITION BY item_name) <> 0 THEN units / sum(units) OVER (PARTITION BY item_name) END AS size_share
+FROM c"""
+
+MONTHLY_ITEM_RANK_CHANGES_SQL = f"""{_PRICED_WITH},
+c AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month_start, item_id, CAST(sum(quantity) AS BIGINT) AS units
+      FROM priced WHERE created_at IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY month_start ORDER BY units DESC) AS INTEGER) AS sales_rank FROM c)
+SELECT a.month_start, a.item_id, a.units, a.sales_rank, b.sales_rank AS previous_rank,
+  CAST(b.sales_rank - a.sales_rank AS INTEGER) AS rank_change
+FROM r a LEFT JOIN r b ON b.item_id = a.item_id AND b.month_start = CAST(a.month_start - INTERVAL 1 MONTH AS DATE)"""
+
+ITEM_PAIR_ASSOCIATION_SQL = """WITH s AS (SELECT DISTINCT order_id, item_id FROM order_lines
+  WHERE order_id IS NOT NULL AND item_id IN (SELECT item_id FROM menu_items)),
+n AS (SELECT count(DISTINCT order_id) AS n FROM s),
+c AS (SELECT item_id, count(*) AS k FROM s GROUP BY 1),
+p AS (SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS together FROM s a JOIN s b
+      ON a.order_id = b.order_id AND a.item_id < b.item_id GROUP BY 1, 2)
+SELECT p.item_a, p.item_b, p.together, p.together / n.n AS support, p.together / ca.k AS confidence_a_b,
+  p.together / cb.k AS confidence_b_a, p.together * n.n / (ca.k * cb.k) AS lift
+FROM p JOIN c ca ON ca.item_id = p.item_a JOIN c cb ON cb.item_id = p.item_b, n"""

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeops.functions.dates import month_start, week_start_sunday, weekday_name, year_start
-from storeops.operators.cleaning import clean_order_lines
-from storeops.operators.pricing import priced_lines
+from storeops.operators.cleaning import CLEAN_LINES_CTE, clean_order_lines
+from storeops.operators.pricing import PRICED_LINES_CTE, priced_lines
 from storeops.sources.tables import StoreTables
 
 #: Periods of the day by sale hour, as counted by the order-period reports.
@@ -332,3 +332,122 @@ def hourly_demand_forecast(t: StoreTables, weeks_back: int = 8, weeks_ahead: int
         )
         .orderBy("forecast_date", "hour")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what each report returns; tests compare.
+# ---------------------------------------------------------------------------
+_PRICED_WITH = f"WITH {CLEAN_LINES_CTE}, {PRICED_LINES_CTE}"
+_TIMED_WITH = f"{_PRICED_WITH}, timed AS (SELECT * FROM priced WHERE created_at IS NOT NULL)"
+_PERIOD = """CASE WHEN hour(created_at) BETWEEN 5 AND 10 THEN 'Morning'
+  WHEN hour(created_at) BETWEEN 12 AND 15 THEN 'Afternoon'
+  WHEN hour(created_at) BETWEEN 17 AND 19 THEN 'Evening' ELSE 'Other' END"""
+# Half-up rounding of a decimal ratio, done in integers because DuckDB divides decimals as doubles.
+_AOV = "CAST(CASE WHEN n > 0 THEN (CASE WHEN c >= 0 THEN (2 * c + n) // (2 * n) ELSE -((-2 * c + n) // (2 * n)) END) / 100 END AS DECIMAL(27,2))"
+
+BUSIEST_HOURS_SQL = f"""{_PRICED_WITH}
+SELECT CAST(hour(created_at) AS INTEGER) AS busiest_hours, CAST(sum(revenue) AS DECIMAL(26,2)) AS total_sales
+FROM priced GROUP BY 1"""
+
+MONTHLY_KPIS_SQL = f"""{_PRICED_WITH},
+m AS (SELECT CAST(month(created_at) AS INTEGER) AS month, sum(revenue) AS rev, CAST(sum(quantity) AS BIGINT) AS units,
+  count(DISTINCT order_id) AS n, CAST(sum(revenue) * 100 AS HUGEINT) AS c FROM priced GROUP BY 1)
+SELECT month, CAST(rev AS DECIMAL(26,2)) AS revenue_per_month, units AS orders_per_month, {_AOV} AS avg_order_value FROM m"""
+
+TOP_CATEGORY_SQL = f"""{_PRICED_WITH}
+SELECT item_cat AS profitable_category,
+  CAST(sum(CASE WHEN in_or_out = 'out' THEN quantity ELSE 0 END) AS BIGINT) AS quantity_sold_out,
+  CAST(sum(CASE WHEN in_or_out = 'in' THEN quantity ELSE 0 END) AS BIGINT) AS quantity_sold_in,
+  CAST(sum(quantity) AS BIGINT) AS total_quantity_sold, CAST(sum(revenue) AS DECIMAL(26,2)) AS revenue_per_category
+FROM priced GROUP BY 1 ORDER BY total_quantity_sold DESC, profitable_category LIMIT 1"""
+
+ORDER_PERIODS_SQL = f"""WITH {CLEAN_LINES_CTE},
+p AS (SELECT {_PERIOD} AS order_period, count(*) AS order_count FROM lines GROUP BY 1)
+SELECT * FROM p UNION ALL SELECT 'Total', (SELECT count(*) FROM lines)"""
+
+
+def _trend_sql(period: str) -> str:
+    return f"""{_TIMED_WITH},
+g AS (SELECT {period} AS period_start, sum(revenue) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
+  count(DISTINCT order_id) AS orders FROM timed GROUP BY 1)
+SELECT period_start, CAST(revenue AS DECIMAL(26,2)) AS revenue, units, orders,
+  CAST(revenue - lag(revenue) OVER (ORDER BY period_start) AS DECIMAL(27,2)) AS revenue_change FROM g"""
+
+
+REVENUE_TREND_DAILY_SQL = _trend_sql("CAST(created_at AS DATE)")
+REVENUE_TREND_WEEKLY_SQL = _trend_sql(
+    "CAST(CAST(created_at AS DATE) - CAST(dayofweek(CAST(created_at AS DATE)) AS INTEGER) AS DATE)"
+)
+REVENUE_TREND_MONTHLY_SQL = _trend_sql("CAST(date_trunc('month', created_at) AS DATE)")
+REVENUE_TREND_YEARLY_SQL = _trend_sql("CAST(date_trunc('year', created_at) AS DATE)")
+
+BUSIEST_WEEKDAYS_SQL = f"""{_TIMED_WITH}
+SELECT CAST(dayofweek(created_at) + 1 AS INTEGER) AS weekday, dayname(created_at) AS weekday_name,
+  CAST(sum(revenue) AS DECIMAL(26,2)) AS revenue, count(DISTINCT order_id) AS orders FROM timed GROUP BY 1, 2"""
+
+CATEGORY_REVENUE_SQL = f"""{_PRICED_WITH},
+c AS (SELECT item_cat, sum(quantity) AS units, sum(revenue) AS revenue FROM priced GROUP BY 1),
+t AS (SELECT sum(revenue) AS total FROM priced)
+SELECT m.item_cat, CAST(coalesce(c.units, 0) AS BIGINT) AS units, CAST(coalesce(c.revenue, 0) AS DECIMAL(26,2)) AS revenue,
+  CASE WHEN t.total <> 0 THEN CAST(CASE WHEN coalesce(c.revenue, 0) >= 0
+    THEN (2 * CAST(coalesce(c.revenue, 0) * 100 AS HUGEINT) * 10000 + CAST(t.total * 100 AS HUGEINT))
+         // (2 * CAST(t.total * 100 AS HUGEINT))
+    ELSE -((-2 * CAST(coalesce(c.revenue, 0) * 100 AS HUGEINT) * 10000 + CAST(t.total * 100 AS HUGEINT))
+         // (2 * CAST(t.total * 100 AS HUGEINT))) END AS DOUBLE) / 10000 END AS revenue_share
+FROM (SELECT DISTINCT item_cat FROM menu_items) m LEFT JOIN c USING (item_cat), t"""
+
+WEEKDAY_HOUR_HEATMAP_SQL = f"""{_TIMED_WITH},
+d AS (SELECT dayofweek(created_at) AS wd, count(DISTINCT CAST(created_at AS DATE)) AS trading_days FROM timed GROUP BY 1)
+SELECT CAST(dayofweek(created_at) + 1 AS INTEGER) AS weekday, CAST(hour(created_at) AS INTEGER) AS hour,
+  count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(revenue) AS DECIMAL(26,2)) AS revenue,
+  any_value(d.trading_days) AS trading_days, CAST(sum(revenue) AS DOUBLE) / any_value(d.trading_days) AS avg_daily_revenue
+FROM timed JOIN d ON dayofweek(created_at) = d.wd GROUP BY 1, 2"""
+
+CATEGORY_MONTHLY_TREND_SQL = f"""{_TIMED_WITH},
+c AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month_start, item_cat, CAST(sum(quantity) AS BIGINT) AS units,
+  CAST(sum(revenue) AS DECIMAL(26,2)) AS revenue FROM timed GROUP BY 1, 2)
+SELECT *, CASE WHEN sum(revenue) OVER (PARTITION BY month_start) <> 0
+  THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY month_start) AS DOUBLE) END AS month_share FROM c"""
+
+YEAR_OVER_YEAR_MONTHLY_SQL = f"""{_TIMED_WITH},
+c AS (SELECT CAST(year(created_at) AS INTEGER) AS year, CAST(month(created_at) AS INTEGER) AS month,
+  CAST(sum(revenue) AS DECIMAL(26,2)) AS revenue FROM timed GROUP BY 1, 2)
+SELECT c.year, c.month, c.revenue, p.revenue AS revenue_prev_year,
+  CASE WHEN p.revenue <> 0 THEN CAST(c.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) - 1 END AS yoy_change
+FROM c LEFT JOIN c p ON p.year = c.year - 1 AND p.month = c.month"""
+
+DINE_IN_TAKEAWAY_MONTHLY_SQL = f"""{_TIMED_WITH},
+c AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month_start,
+  CAST(sum(CASE WHEN in_or_out = 'in' THEN quantity ELSE 0 END) AS BIGINT) AS units_in,
+  CAST(sum(CASE WHEN in_or_out = 'out' THEN quantity ELSE 0 END) AS BIGINT) AS units_out,
+  CAST(sum(CASE WHEN in_or_out IN ('in', 'out') THEN 0 ELSE quantity END) AS BIGINT) AS units_other
+  FROM timed GROUP BY 1)
+SELECT *, CASE WHEN units_in + units_out <> 0 THEN units_out / (units_in + units_out) END AS out_share FROM c"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = """WITH o AS (SELECT order_id, count(*) AS lines FROM order_lines WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT lines AS lines_per_order, count(*) AS orders, count(*) / (SELECT count(*) FROM o) AS share FROM o GROUP BY 1"""
+
+DAYPART_CATEGORY_MIX_SQL = f"""{_PRICED_WITH}
+SELECT {_PERIOD} AS order_period, item_cat, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(revenue) AS DECIMAL(26,2)) AS revenue
+FROM priced GROUP BY 1, 2"""
+
+ROLLING_7DAY_REVENUE_SQL = f"""{_TIMED_WITH},
+d AS (SELECT CAST(created_at AS DATE) AS sale_date, sum(revenue) AS revenue FROM timed GROUP BY 1)
+SELECT a.sale_date, CAST(any_value(a.revenue) AS DECIMAL(26,2)) AS revenue, CAST(sum(b.revenue) AS DECIMAL(26,2)) AS rolling_7day,
+  CAST(count(*) AS INTEGER) AS days_with_sales
+FROM d a JOIN d b ON b.sale_date BETWEEN a.sale_date - 6 AND a.sale_date GROUP BY a.sale_date"""
+
+UNMATCHED_ORDER_LINES_SQL = f"""WITH {CLEAN_LINES_CTE}
+SELECT item_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM lines l WHERE NOT EXISTS (SELECT 1 FROM menu_items m WHERE m.item_id = l.item_id) GROUP BY 1"""
+
+ORDER_VALUE_QUANTILES_SQL = f"""{_TIMED_WITH},
+o AS (SELECT order_id, sum(revenue) AS v, CAST(date_trunc('month', min(created_at)) AS DATE) AS month_start
+      FROM timed WHERE order_id IS NOT NULL GROUP BY 1),
+r AS (SELECT month_start, v, count(*) OVER (PARTITION BY month_start) AS n,
+      count(*) OVER (PARTITION BY month_start ORDER BY v RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM o)
+SELECT month_start, any_value(n) AS orders,
+  CAST(min(CASE WHEN cum * 100 >= 50 * n THEN v END) AS DOUBLE) AS p50,
+  CAST(min(CASE WHEN cum * 100 >= 90 * n THEN v END) AS DOUBLE) AS p90,
+  CAST(min(CASE WHEN cum * 100 >= 99 * n THEN v END) AS DOUBLE) AS p99
+FROM r GROUP BY 1"""

@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 
 from storeops.functions.dates import second_of_day, week_start_sunday
 from storeops.functions.text import full_name
-from storeops.operators.cleaning import clean_shift_log, clean_shift_templates
-from storeops.operators.pricing import priced_lines
+from storeops.operators.cleaning import (
+    CLEAN_LINES_CTE,
+    CLEAN_LOG_CTE,
+    CLEAN_SHIFTS_CTE,
+    clean_shift_log,
+    clean_shift_templates,
+)
+from storeops.operators.pricing import PRICED_LINES_CTE, priced_lines
 from storeops.operators.shifts import (
+    LINE_ROTA_PAIRS_CTE,
+    MATCHED_LOG_CTE,
     match_to_slots,
     matched_log_rows,
     rostered_slots,
@@ -438,3 +446,155 @@ def uncovered_shift_slots(t: StoreTables, max_staff: int = 1) -> DataFrame:
         .select("date", "shift_id", "start_time", "end_time", F.coalesce("rostered", F.lit(0)).cast("long").alias("rostered"))
         .where(F.col("rostered") <= max_staff)
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what each report returns, written in the
+# plain join shape, independent of the Spark plans above.  Tests compare the two.
+# ---------------------------------------------------------------------------
+
+_LOG_WITH = f"WITH {CLEAN_LOG_CTE}, {CLEAN_SHIFTS_CTE}, {MATCHED_LOG_CTE}"
+_PAIRS_WITH = f"WITH {CLEAN_LINES_CTE}, {PRICED_LINES_CTE}, {CLEAN_SHIFTS_CTE}, {LINE_ROTA_PAIRS_CTE}"
+
+
+def _weekly_hours_sql(wrap: bool) -> str:
+    length = "CASE WHEN end_sec < start_sec THEN length_sec + 86400 ELSE length_sec END" if wrap else "length_sec"
+    return f"""{_LOG_WITH}
+SELECT staff_id, first_name, last_name, CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week_start,
+       CAST(sum(CAST(trunc(({length}) / 3600.0) AS BIGINT)) AS BIGINT) AS total_worked_hours
+FROM matched GROUP BY ALL"""
+
+
+WEEKLY_HOURS_SQL = _weekly_hours_sql(False)
+WEEKLY_HOURS_OVERNIGHT_SQL = _weekly_hours_sql(True)
+OVERTIME_SQL = f"SELECT * FROM ({WEEKLY_HOURS_SQL}) WHERE total_worked_hours > 25"
+HOURS_RANKING_SQL = f"""SELECT staff_id, first_name, last_name, total_worked_hours,
+  CAST(dense_rank() OVER (ORDER BY total_worked_hours DESC NULLS LAST) AS INTEGER) AS rank_top_working_employees
+FROM ({WEEKLY_HOURS_SQL})"""
+
+WORKLOAD_REBALANCE_SQL = f"""{_LOG_WITH},
+per AS (SELECT staff_id, first_name, sum(CAST(trunc(length_sec / 60.0) AS BIGINT)) AS minutes FROM matched GROUP BY ALL)
+SELECT o.staff_id AS overworked_id, o.first_name AS overworked_firstname,
+       u.staff_id AS underworked_id, u.first_name AS underworked_firstname,
+       'Consider Shift reallocation' AS suggestion
+FROM per o, per u WHERE o.minutes > 1500 AND u.minutes < 1500"""
+
+
+def _slot_names_sql(having: str) -> str:
+    return f"""{_LOG_WITH}
+SELECT shift_id, date, start_time, end_time,
+  string_agg(first_name || ' ' || last_name, ' | ' ORDER BY first_name || ' ' || last_name) AS employees,
+  count(*) AS employees_count
+FROM matched GROUP BY shift_id, date, start_time, end_time HAVING {having}"""
+
+
+SHARED_SHIFTS_SQL = _slot_names_sql("count(*) > 1")
+UNDERSTAFFED_SHIFTS_SQL = _slot_names_sql("count(*) <= 1")
+
+SHIFTS_WORKED_SQL = """SELECT staff_id, count(*) AS total_shifts_worked FROM rota
+WHERE date >= DATE '2024-01-01' GROUP BY staff_id"""
+
+
+def _top_shift_staff_sql(weighted: bool) -> str:
+    if weighted:
+        slot = "SELECT shift_id, shift_date, sum(revenue) AS rev FROM pairs GROUP BY ALL"
+    else:
+        slot = ("SELECT shift_id, shift_date, sum(revenue) AS rev FROM "
+                "(SELECT DISTINCT row_id, rn, shift_id, shift_date, revenue FROM pairs) GROUP BY ALL")
+    pairs_cte = LINE_ROTA_PAIRS_CTE.replace("SELECT p.*", "SELECT p.*, p.rn")
+    priced = PRICED_LINES_CTE.replace("SELECT l.row_id", "SELECT row_number() OVER () AS rn, l.row_id")
+    return f"""WITH {CLEAN_LINES_CTE}, {priced}, {CLEAN_SHIFTS_CTE}, {pairs_cte},
+slots AS ({slot}),
+best AS (SELECT max(rev) AS m FROM slots)
+SELECT r.shift_id, r.staff_id, r.date AS shift_date, CAST(s.rev AS DECIMAL(26,2)) AS total_shift_revenue
+FROM slots s JOIN best b ON s.rev = b.m JOIN rota r ON r.shift_id = s.shift_id AND r.date = s.shift_date"""
+
+
+TOP_SHIFT_STAFF_SQL = _top_shift_staff_sql(True)
+TOP_SHIFT_STAFF_UNWEIGHTED_SQL = _top_shift_staff_sql(False)
+
+STAFF_REVENUE_RANKING_SQL = f"""{_PAIRS_WITH},
+per AS (
+  SELECT staff_id, count(DISTINCT order_id) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+         CAST(sum(revenue) AS DECIMAL(26,2)) AS total_revenue,
+         CAST(round(CAST(sum(item_price) AS DECIMAL(38,10)) / count(*), 6) AS DECIMAL(9,6)) AS avg_item_price
+  FROM pairs GROUP BY staff_id)
+SELECT *, CAST(rank() OVER (ORDER BY total_revenue DESC) AS INTEGER) AS revenue_rank FROM per"""
+
+STAFF_TENURE_SUMMARY_SQL = f"""WITH {CLEAN_LOG_CTE}, {CLEAN_SHIFTS_CTE},
+rows AS (
+  SELECT g.staff_id, g.date,
+    CASE WHEN h.start_sec IS NOT NULL AND h.end_sec IS NOT NULL THEN
+      (h.end_sec - h.start_sec + CASE WHEN h.end_sec < h.start_sec THEN 86400 ELSE 0 END) / 3600.0 END AS hours
+  FROM log g LEFT JOIN shifts h ON g.shift_id = h.shift_id)
+SELECT s.staff_id, s.first_name, s.last_name, min(r.date) AS first_worked, max(r.date) AS last_worked,
+  count(r.staff_id) AS shifts_logged, CAST(coalesce(sum(r.hours), 0) AS DOUBLE) AS hours_logged,
+  count(DISTINCT CAST(r.date - CAST(dayofweek(r.date) AS INTEGER) AS DATE)) AS weeks_worked
+FROM staff s LEFT JOIN rows r ON r.staff_id = s.staff_id GROUP BY s.staff_id, s.first_name, s.last_name"""
+
+WEEKLY_LABOR_COST_SQL = f"""{_LOG_WITH},
+rows AS (SELECT staff_id, sal_per_hour, CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week_start,
+  CAST(trunc(length_sec / 60.0) AS BIGINT) + CASE WHEN end_sec < start_sec THEN 1440 ELSE 0 END AS minutes
+  FROM matched)
+SELECT staff_id, week_start, CAST(sum(minutes) AS BIGINT) AS paid_minutes, sal_per_hour,
+  CAST(CASE WHEN n >= 0 THEN (2 * n + 60) // 120 ELSE -((-2 * n + 60) // 120) END / 100 AS DECIMAL(30,2)) AS labor_cost
+FROM (SELECT *, CAST(sum(minutes) OVER w * CAST(sal_per_hour * 100 AS BIGINT) AS HUGEINT) AS n FROM rows
+      WINDOW w AS (PARTITION BY staff_id, week_start, sal_per_hour))
+GROUP BY staff_id, week_start, sal_per_hour, n"""
+
+REVENUE_PER_LABOR_HOUR_SQL = f"""WITH {CLEAN_LINES_CTE}, {PRICED_LINES_CTE}, {CLEAN_SHIFTS_CTE},
+slots AS (
+  SELECT r.shift_id, r.date, count(*) AS rota_rows, any_value(h.start_sec) AS start_sec, any_value(h.end_sec) AS end_sec
+  FROM rota r JOIN shifts h ON r.shift_id = h.shift_id
+  WHERE r.date IS NOT NULL AND h.start_sec IS NOT NULL AND h.end_sec IS NOT NULL AND h.end_sec > h.start_sec
+  GROUP BY r.shift_id, r.date),
+sales AS (
+  SELECT s.shift_id, s.date, sum(p.revenue) AS revenue FROM slots s JOIN priced p
+    ON CAST(p.created_at AS DATE) = s.date
+   AND hour(p.created_at) * 3600 + minute(p.created_at) * 60 + second(p.created_at) BETWEEN s.start_sec AND s.end_sec
+  GROUP BY ALL)
+SELECT s.shift_id, s.date, s.rota_rows, s.rota_rows * (s.end_sec - s.start_sec) / 3600.0 AS staffed_hours,
+  CAST(coalesce(x.revenue, 0) AS DECIMAL(26,2)) AS revenue,
+  CAST(coalesce(x.revenue, 0) AS DOUBLE) / (s.rota_rows * (s.end_sec - s.start_sec) / 3600.0) AS revenue_per_staff_hour
+FROM slots s LEFT JOIN sales x ON s.shift_id = x.shift_id AND s.date = x.date"""
+
+HOURLY_STAFFING_VS_SALES_SQL = f"""WITH {CLEAN_LINES_CTE}, {PRICED_LINES_CTE}, {CLEAN_SHIFTS_CTE},
+sales AS (SELECT CAST(created_at AS DATE) AS sale_date, CAST(hour(created_at) AS INTEGER) AS hour,
+  count(*) AS lines, CAST(sum(revenue) AS DECIMAL(26,2)) AS revenue FROM priced WHERE created_at IS NOT NULL GROUP BY ALL),
+duty AS (SELECT x.sale_date, x.hour, count(DISTINCT r.staff_id) AS on_duty
+  FROM sales x JOIN rota r ON r.date = x.sale_date JOIN shifts h ON r.shift_id = h.shift_id
+  WHERE r.staff_id IS NOT NULL AND h.start_sec IS NOT NULL AND h.end_sec IS NOT NULL AND h.end_sec > h.start_sec
+    AND h.start_sec < (x.hour + 1) * 3600 AND h.end_sec > x.hour * 3600
+  GROUP BY ALL)
+SELECT x.*, coalesce(d.on_duty, 0) AS on_duty,
+  CASE WHEN coalesce(d.on_duty, 0) > 0 THEN CAST(x.revenue AS DOUBLE) / d.on_duty END AS revenue_per_staff
+FROM sales x LEFT JOIN duty d ON x.sale_date = d.sale_date AND x.hour = d.hour"""
+
+ROSTER_VS_LOG_DISCREPANCY_SQL = f"""WITH {CLEAN_LOG_CTE},
+p AS (SELECT date, shift_id, staff_id, count(*) AS n FROM rota
+      WHERE date IS NOT NULL AND shift_id IS NOT NULL AND staff_id IS NOT NULL GROUP BY ALL),
+w AS (SELECT date, shift_id, staff_id, count(*) AS n FROM log
+      WHERE date IS NOT NULL AND shift_id IS NOT NULL AND staff_id IS NOT NULL GROUP BY ALL),
+k AS (SELECT date, shift_id, staff_id FROM p UNION SELECT date, shift_id, staff_id FROM w)
+SELECT k.date, k.shift_id, k.staff_id, coalesce(p.n, 0) AS planned, coalesce(w.n, 0) AS worked,
+  CASE WHEN coalesce(w.n, 0) = 0 THEN 'no_show' WHEN coalesce(p.n, 0) = 0 THEN 'unplanned' ELSE 'count_mismatch' END AS status
+FROM k LEFT JOIN p USING (date, shift_id, staff_id) LEFT JOIN w USING (date, shift_id, staff_id)
+WHERE coalesce(p.n, 0) <> coalesce(w.n, 0)"""
+
+OVERLAPPING_SHIFT_ASSIGNMENTS_SQL = f"""WITH {CLEAN_SHIFTS_CTE},
+r AS (SELECT r.row_id, r.date, r.shift_id, r.staff_id, h.start_sec, h.end_sec FROM rota r JOIN shifts h USING (shift_id)
+      WHERE r.staff_id IS NOT NULL AND r.date IS NOT NULL AND h.start_sec IS NOT NULL AND h.end_sec IS NOT NULL
+        AND h.end_sec > h.start_sec)
+SELECT a.staff_id, a.date, a.row_id AS first_row_id, b.row_id AS second_row_id, a.shift_id AS first_shift_id,
+  b.shift_id AS second_shift_id,
+  CAST(floor((least(a.end_sec, b.end_sec) - greatest(a.start_sec, b.start_sec)) / 60.0) AS INTEGER) AS overlap_minutes
+FROM r a JOIN r b ON a.staff_id = b.staff_id AND a.date = b.date AND a.row_id < b.row_id
+WHERE a.start_sec < b.end_sec AND b.start_sec < a.end_sec"""
+
+UNCOVERED_SHIFT_SLOTS_SQL = """WITH days AS (
+  SELECT CAST(d AS DATE) AS date FROM (SELECT min(date) AS lo, max(date) AS hi FROM rota) b,
+  generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) g(d) WHERE b.lo IS NOT NULL),
+slots AS (SELECT d.date, s.shift_id, s.start_time, s.end_time FROM days d JOIN shift s ON s.day_of_week = dayname(d.date)),
+staffed AS (SELECT date, shift_id, count(*) AS n FROM rota WHERE staff_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+SELECT s.date, s.shift_id, s.start_time, s.end_time, coalesce(x.n, 0) AS rostered
+FROM slots s LEFT JOIN staffed x USING (date, shift_id) WHERE coalesce(x.n, 0) <= 1"""
