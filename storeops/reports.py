@@ -87,7 +87,19 @@ from storeops.plans.workforce import (
     weekly_labor_cost,
     workload_rebalance,
 )
-from storeops.sources.tables import load_tables
+from storeops.plans.jobs import publish_report_views, run_store_reports
+from storeops.plans.quality import (
+    merge_order_lines,
+    new_run_folder,
+    quarantine_order_lines,
+    write_validation_summary,
+)
+from storeops.sources.tables import create_store_tables, load_tables
+
+#: Catalog database the table jobs publish to.
+STORE_DATABASE = "store"
+#: Catalog database the standard report run writes its output tables to.
+REPORTS_DATABASE = "store_reports"
 
 
 def run_clean_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -514,3 +526,48 @@ def run_frequent_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Item sets in at least 1% of orders."""
     t = load_tables(spark, base_dir)
     return frequent_itemsets(t)
+
+
+def run_create_store_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the nine raw tables as typed tables of the store database; row count per table."""
+    return create_store_tables(spark, load_tables(spark, base_dir), STORE_DATABASE, new_run_folder(spark, "warehouse"))
+
+
+def run_validate_store_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared-constraint violations of the nine tables, saved as a catalog table."""
+    t = load_tables(spark, base_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {STORE_DATABASE}")
+    return write_validation_summary(
+        spark, t, f"{STORE_DATABASE}.constraint_violations", new_run_folder(spark, "warehouse")
+    )
+
+
+def run_quarantine_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accept or quarantine every raw order line, writing both outcome tables."""
+    return quarantine_order_lines(
+        spark, load_tables(spark, base_dir).order_lines, STORE_DATABASE, new_run_folder(spark, "warehouse")
+    )
+
+
+def run_merge_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the order lines, as one delivery, into a fresh line table keyed by row_id."""
+    root = new_run_folder(spark, "line-table")
+    return merge_order_lines(spark, load_tables(spark, base_dir).order_lines, root)
+
+
+def run_publish_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the monthly KPI, category revenue and customer segment views; rows per view."""
+    return publish_report_views(spark, load_tables(spark, base_dir))
+
+
+def run_run_store_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the 22 standard reports into their own output tables; rows per report."""
+    import uuid
+
+    return run_store_reports(
+        spark,
+        load_tables(spark, base_dir),
+        REPORTS_DATABASE,
+        run_id=uuid.uuid4().hex,
+        location=new_run_folder(spark, "warehouse"),
+    )

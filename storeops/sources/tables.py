@@ -62,12 +62,30 @@ def catalog_tables(spark: SparkSession, database: str) -> StoreTables:
     return StoreTables(**{name: spark.table(f"{database}.{name}") for name in TABLE_NAMES})
 
 
-def create_store_tables(spark: SparkSession, tables: StoreTables, database: str = "store") -> DataFrame:
+def save_table(df: DataFrame, name: str, location: str | None = None, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as catalog table ``name`` (``db.table``), replacing earlier contents.
+
+    Without ``location`` the table is managed by the catalog's warehouse.  With it, the
+    table is external and its files live under ``<location>/<db>/<table>``, which is how
+    a job publishes into a shared folder of its own choosing.
+    """
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if location:
+        db, table = name.split(".", 1)
+        writer = writer.option("path", f"{location.rstrip('/')}/{db}/{table}")
+    writer.saveAsTable(name)
+
+
+def create_store_tables(
+    spark: SparkSession, tables: StoreTables, database: str = "store", location: str | None = None
+) -> DataFrame:
     """Publish the raw tables unchanged as typed tables of ``database`` and count their rows.
 
     The database is created when absent, and each table is written with
     ``saveAsTable`` in overwrite mode, so a rerun replaces earlier contents and
-    leaves the same tables.  Rows breaking declared constraints are kept: the
+    leaves the same tables (``location`` as in :func:`save_table`).  Rows breaking declared constraints are kept: the
     catalog table is a faithful copy, and the quality job reports the breaks.
 
     Returns one row per table: ``table_name`` and ``row_count``, counted on the
@@ -76,7 +94,7 @@ def create_store_tables(spark: SparkSession, tables: StoreTables, database: str
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     counts = []
     for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        save_table(df, f"{database}.{name}", location)
         counts.append(
             spark.table(f"{database}.{name}")
             .agg(F.count(F.lit(1)).alias("row_count"))
@@ -86,3 +104,9 @@ def create_store_tables(spark: SparkSession, tables: StoreTables, database: str
     for df in counts[1:]:
         out = out.unionByName(df)
     return out
+
+
+# Reference SQL (DuckDB): row count per raw table, as the publishing job reports it.
+CREATE_STORE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLE_NAMES
+)
