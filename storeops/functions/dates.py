@@ -100,3 +100,12 @@ def week_of_month(d) -> Column:
 def weekday_name(d) -> Column:
     """English weekday name with a capital first letter (Sunday ... Saturday)."""
     return F.date_format(_col(d), "EEEE")
+
+
+def wall_clock_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock ``timestamp_ntz``, independent of
+    any time zone, so differences never jump at daylight-saving changes."""
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    whole = days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return whole * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")

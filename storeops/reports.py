@@ -94,7 +94,11 @@ from storeops.plans.quality import (
     quarantine_order_lines,
     write_validation_summary,
 )
-from storeops.sources.tables import create_store_tables, load_tables
+from storeops.plans.audit import late_arrival_audit
+from storeops.sources.tables import create_store_tables, load_tables, table_path
+from storeops.streaming.ingest import ingest_available, line_table
+from storeops.streaming.revenue import hourly_revenue_stream, sliding_hour_revenue_stream
+from storeops.streaming.sessions import customer_visit_sessions
 
 #: Catalog database the table jobs publish to.
 STORE_DATABASE = "store"
@@ -571,3 +575,38 @@ def run_run_store_reports(spark: SparkSession, base_dir: str) -> DataFrame:
         run_id=uuid.uuid4().hex,
         location=new_run_folder(spark, "warehouse"),
     )
+
+
+def _line_files(base_dir: str) -> str:
+    # A glob naming the order-line file(s); a streaming file source needs a directory or a pattern.
+    return table_path(base_dir, "order_lines")[:-1] + "[t]"
+
+
+def run_late_arrival_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that arrived more than an hour behind lines already received."""
+    return late_arrival_audit(load_tables(spark, base_dir))
+
+
+def run_stream_order_lines_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the order lines into a fresh line table, copies dropped; the final table."""
+    root = new_run_folder(spark, "line-stream")
+    ingest_available(spark, _line_files(base_dir), f"{root}/lines", f"{root}/checkpoint")
+    return line_table(spark, f"{root}/lines")
+
+
+def run_hourly_revenue_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per clock hour from the till stream, after the whole feed is read."""
+    t = load_tables(spark, base_dir)
+    return hourly_revenue_stream(spark, _line_files(base_dir), t.menu_items, new_run_folder(spark, "hourly-stream"))
+
+
+def run_sliding_hour_revenue_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per hour window every 15 minutes from the till stream."""
+    t = load_tables(spark, base_dir)
+    return sliding_hour_revenue_stream(spark, _line_files(base_dir), t.menu_items, new_run_folder(spark, "sliding-stream"))
+
+
+def run_customer_visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Named customers' visits from the till stream, 30 minutes without a line ending one."""
+    t = load_tables(spark, base_dir)
+    return customer_visit_sessions(spark, _line_files(base_dir), t.menu_items, new_run_folder(spark, "sessions"))
