@@ -95,6 +95,7 @@ from storeops.plans.quality import (
     write_validation_summary,
 )
 from storeops.plans.audit import late_arrival_audit
+from storeops.plans.scheduling import shift_reallocation_plan
 from storeops.sources.tables import create_store_tables, load_tables, table_path
 from storeops.streaming.ingest import ingest_available, line_table
 from storeops.streaming.revenue import hourly_revenue_stream, sliding_hour_revenue_stream
@@ -610,3 +611,8 @@ def run_customer_visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame
     """Named customers' visits from the till stream, 30 minutes without a line ending one."""
     t = load_tables(spark, base_dir)
     return customer_visit_sessions(spark, _line_files(base_dir), t.menu_items, new_run_folder(spark, "sessions"))
+
+
+def run_shift_reallocation_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proposed shift hand-overs from over-worked to under-worked employees, per week."""
+    return shift_reallocation_plan(load_tables(spark, base_dir))

@@ -18,6 +18,7 @@ from storeops.operators.pricing import menu_price_per_item
 from storeops.streaming.ingest import BatchFolder, ingest_available
 
 PARTIAL_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, lines bigint, units bigint, revenue decimal(26,2)"
+PARTIAL_COLUMNS = ["window_start", "window_end", "lines", "units", "revenue"]
 
 
 def window_partials(menu_items: DataFrame, duration: str, slide: str | None = None):
@@ -48,7 +49,7 @@ def window_partials(menu_items: DataFrame, duration: str, slide: str | None = No
 
 def window_revenue(spark: SparkSession, partials_root: str) -> DataFrame:
     """Current revenue per window: the sum of all committed batches' partial sums."""
-    parts = BatchFolder(spark, partials_root).read(PARTIAL_SCHEMA)
+    parts = BatchFolder(spark, partials_root).read(PARTIAL_COLUMNS)
     if parts is None:
         return spark.createDataFrame([], PARTIAL_SCHEMA)
     return parts.groupBy("window_start", "window_end").agg(

@@ -16,11 +16,18 @@ from support import assert_same_rows, data_dir
 import storeops.reports as reports
 
 MODULES = [
+    "storeops.sources.tables",
     "storeops.operators.cleaning",
     "storeops.plans.workforce",
     "storeops.plans.sales",
     "storeops.plans.customers",
     "storeops.plans.menu",
+    "storeops.plans.quality",
+    "storeops.plans.jobs",
+    "storeops.plans.audit",
+    "storeops.streaming.ingest",
+    "storeops.streaming.revenue",
+    "storeops.streaming.sessions",
 ]
 
 
@@ -38,7 +45,7 @@ CASES = _cases()
 
 
 def test_every_sql_has_a_report():
-    assert len(CASES) >= 60
+    assert len(CASES) >= 78
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
