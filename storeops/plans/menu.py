@@ -183,12 +183,12 @@ def top_item_by_daypart(t: StoreTables) -> DataFrame:
     band = None
     for name, lo, hi in DAYPART_BANDS:
         band = F.when(hour.between(lo, hi), name) if band is None else band.when(hour.between(lo, hi), name)
+    # Aggregate first and drop the other hours afterwards, so the band is computed once per line.
     counts = (
         clean_order_lines(t.order_lines)
-        .select(band.alias("time_of_day"), "item_id")
-        .where(F.col("time_of_day").isNotNull())
-        .groupBy("time_of_day", "item_id")
+        .groupBy(band.alias("time_of_day"), "item_id")
         .agg(F.count(F.lit(1)).alias("order_count"))
+        .where(F.col("time_of_day").isNotNull())
     )
     best = counts.groupBy("time_of_day").agg(
         F.min_by(
@@ -260,8 +260,12 @@ def menu_engineering_matrix(t: StoreTables) -> DataFrame:
     the average margin per unit over all these items.
     """
     items = item_profit(t).where(F.col("unit_cost").isNotNull() & (F.col("units") > 0))
-    stats = items.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("units").alias("sum_units"), F.sum("profit").alias("sum_profit")
+    # One row per menu item: the menu-wide figures are windows over that small result.
+    everything = Window.partitionBy()
+    items = (
+        items.withColumn("n", F.count(F.lit(1)).over(everything))
+        .withColumn("sum_units", F.sum("units").over(everything))
+        .withColumn("sum_profit", F.sum("profit").over(everything))
     )
     popular = F.col("units") >= F.lit(0.7) * (F.col("sum_units") / F.col("n"))
     margin = (F.col("profit") / F.col("units")).cast("double")
@@ -273,24 +277,30 @@ def menu_engineering_matrix(t: StoreTables) -> DataFrame:
         .otherwise("Dog")
     )
     return (
-        items.crossJoin(F.broadcast(stats))
-        .withColumn("unit_margin", margin)
+        items.withColumn("unit_margin", margin)
         .withColumn("popularity_high", popular)
         .withColumn("margin_high", margin_high)
         .select("item_id", "item_name", "units", "unit_margin", "popularity_high", "margin_high", quadrant.alias("quadrant"))
     )
 
 
-def _usage_lines(t: StoreTables) -> DataFrame:
-    """Priced lines with a sale time, pre-aggregated per (sale date, sku), joined to recipe rows."""
-    per_sku = (
+def _units_per_day_sku(t: StoreTables) -> DataFrame:
+    """Units of priced lines with a sale time per (sale date, sku): at most days x menu rows."""
+    return (
         priced_lines(t.order_lines, t.menu_items)
         .where(F.col("created_at").isNotNull())
         .groupBy(F.to_date("created_at").alias("sale_date"), "sku")
         .agg(F.sum("quantity").alias("units"))
     )
+
+
+def _usage_lines(t: StoreTables, per_sku: DataFrame | None = None) -> DataFrame:
+    """Ingredient use per (sale date, ingredient row): daily units per sku joined to recipe rows."""
+    per_sku = _units_per_day_sku(t) if per_sku is None else per_sku
     recipe = t.recipe.select(F.col("recipe_id").alias("sku"), "ing_id", F.col("quantity").alias("per_unit"))
-    return per_sku.join(recipe, "sku").select("sale_date", "ing_id", (F.col("units") * F.col("per_unit")).alias("used"))
+    return per_sku.join(recipe, "sku").select(
+        "sale_date", "ing_id", (F.col("units") * F.col("per_unit")).alias("used"), *[c for c in per_sku.columns if c == "last_date"]
+    )
 
 
 def ingredient_usage(t: StoreTables) -> DataFrame:
@@ -310,11 +320,11 @@ def ingredient_usage(t: StoreTables) -> DataFrame:
 
 def stock_days_left(t: StoreTables, window_days: int = 28) -> DataFrame:
     """Days of stock left per ingredient at the use rate of the last ``window_days`` sale dates."""
-    usage = _usage_lines(t)
-    last = priced_lines(t.order_lines, t.menu_items).agg(F.max(F.to_date("created_at")).alias("last_date"))
+    # The latest sale date is a window over the daily per-sku units, so lines are read once.
+    per_sku = _units_per_day_sku(t).withColumn("last_date", F.max("sale_date").over(Window.partitionBy()))
+    usage = _usage_lines(t, per_sku)
     recent = (
-        usage.crossJoin(F.broadcast(last))
-        .where(F.col("sale_date") > F.date_sub("last_date", window_days))
+        usage.where(F.col("sale_date") > F.date_sub("last_date", window_days))
         .groupBy("ing_id")
         .agg(F.sum("used").alias("used"))
     )

@@ -132,12 +132,13 @@ def busiest_weekdays(t: StoreTables) -> DataFrame:
 def category_revenue(t: StoreTables) -> DataFrame:
     """Units, revenue and share of total revenue for every menu category, sold or not."""
     per_cat = _priced(t).groupBy("item_cat").agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
-    total = per_cat.agg(F.sum("revenue").alias("total"))
     cats = t.menu_items.select("item_cat").distinct()
+    # One row per category: the grand total is a window over that small result.
+    total = F.sum("revenue").over(Window.partitionBy())
     share = F.when(F.col("total") != 0, F.round(F.col("revenue") / F.col("total"), 4)).cast("double")
     return (
         cats.join(per_cat, "item_cat", "left")
-        .crossJoin(F.broadcast(total))
+        .withColumn("total", total)
         .select(
             "item_cat",
             F.coalesce("units", F.lit(0)).cast("long").alias("units"),
@@ -303,14 +304,17 @@ def hourly_demand_forecast(t: StoreTables, weeks_back: int = 8, weeks_ahead: int
 
     Columns: forecast_date, weekday, hour, expected_lines, expected_revenue, history_days.
     """
-    timed = _timed(t).withColumn("sale_date", F.to_date("created_at"))
-    last = timed.agg(F.max("sale_date").alias("last_date"))
-    hist = timed.crossJoin(F.broadcast(last)).where(
-        F.col("sale_date") > F.date_sub(F.col("last_date"), 7 * weeks_back)
-    )
-    cells = hist.groupBy(F.dayofweek("sale_date").alias("weekday"), F.hour("created_at").alias("hour")).agg(
+    # Lines reduce to one row per (sale date, hour) first; the latest date is a window
+    # over that small result, so the lines are read once.
+    hourly = _timed(t).groupBy(F.to_date("created_at").alias("sale_date"), F.hour("created_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")
     )
+    hourly = hourly.withColumn("last_date", F.max("sale_date").over(Window.partitionBy()))
+    hist = hourly.where(F.col("sale_date") > F.date_sub(F.col("last_date"), 7 * weeks_back))
+    cells = hist.groupBy(F.dayofweek("sale_date").alias("weekday"), "hour").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
+    )
+    last = hourly.agg(F.max("last_date").alias("last_date"))
     days = (
         last.select(F.explode(F.sequence(F.date_sub("last_date", 7 * weeks_back - 1), F.col("last_date"))).alias("d"))
         .groupBy(F.dayofweek("d").alias("weekday"))

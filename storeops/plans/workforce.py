@@ -172,8 +172,10 @@ def _top_slots(t: StoreTables, weight_by_headcount: bool) -> DataFrame:
     slots = slot_sales(priced_lines(t.order_lines, t.menu_items), t.rota, t.shift)
     revenue = F.col("revenue") * F.col("rota_rows") if weight_by_headcount else F.col("revenue")
     slots = slots.select("shift_id", "date", revenue.cast("decimal(26,2)").alias("total_shift_revenue"))
-    best = slots.agg(F.max("total_shift_revenue").alias("best"))
-    winners = slots.join(F.broadcast(best), F.col("total_shift_revenue") == F.col("best")).drop("best")
+    # One row per rostered slot (days x shifts), so the global maximum is a window over a
+    # small aggregate and the line scan feeding it runs once.
+    best = F.max("total_shift_revenue").over(Window.partitionBy())
+    winners = slots.withColumn("best", best).where(F.col("total_shift_revenue") == F.col("best")).drop("best")
     roster = t.rota.select("shift_id", "date", "staff_id")
     return winners.join(roster, ["shift_id", "date"]).select(
         "shift_id", "staff_id", F.col("date").alias("shift_date"), "total_shift_revenue"
@@ -205,19 +207,26 @@ def staff_revenue_ranking(t: StoreTables) -> DataFrame:
     without materialising the line x person product.  Distinct orders do not add up
     across slots, so they are counted from distinct (employee, order) pairs.
     """
-    priced = priced_lines(t.order_lines, t.menu_items)
+    priced = priced_lines(t.order_lines, t.menu_items).where(F.col("created_at").isNotNull())
     slots = rostered_slots(t.rota, t.shift)
     roster = t.rota.select("shift_id", "date", "staff_id")
 
-    per_slot = (
-        match_to_slots(sales_by_second(priced), slots)
-        .groupBy("shift_id", "date")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("price_sum").alias("price_sum"),
-        )
+    # One pass over the lines: partial sums per (order, sale date, second of day).  Lines
+    # of one order share a second or a few, so this is about one row per order.
+    per_order_second = priced.groupBy(
+        "order_id", F.to_date("created_at").alias("date"), second_of_day("created_at").alias("sec")
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("item_price").alias("price_sum"),
+    )
+    matched = match_to_slots(per_order_second, slots)
+    per_slot = matched.groupBy("shift_id", "date").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("price_sum").alias("price_sum"),
     )
     sums = (
         per_slot.join(roster, ["shift_id", "date"])
@@ -229,13 +238,7 @@ def staff_revenue_ranking(t: StoreTables) -> DataFrame:
             F.sum("price_sum").cast("decimal(30,2)").alias("price_sum"),
         )
     )
-
-    order_times = (
-        priced.where(F.col("created_at").isNotNull() & F.col("order_id").isNotNull())
-        .select("order_id", F.to_date("created_at").alias("date"), second_of_day("created_at").alias("sec"))
-        .distinct()
-    )
-    order_slots = match_to_slots(order_times, slots).select("order_id", "shift_id", "date").distinct()
+    order_slots = matched.where(F.col("order_id").isNotNull()).select("order_id", "shift_id", "date").distinct()
     orders = (
         order_slots.join(roster.distinct(), ["shift_id", "date"])
         .select("staff_id", "order_id")
