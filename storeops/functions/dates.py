@@ -10,14 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shapes are checked on a digit template: every ASCII digit becomes 0 (and the date-time
-# separator T becomes a space), so a valid text equals one of a few fixed templates.
-# This is the same test as a regular expression, at the cost of a character mapping.
-_DIGITS = "0123456789"
-#: Accepted shapes of a sale time: yyyy-MM-dd, a space or T, HH:mm:ss, optional 1-6 fraction digits.
-SALE_TIME_TEMPLATES = tuple(["0000-00-00 00:00:00"] + ["0000-00-00 00:00:00." + "0" * k for k in range(1, 7)])
-#: Accepted shape of a log date: yyyy-MM-dd.
-LOG_DATE_TEMPLATE = "0000-00-00"
+# Accepted shape of a sale time: yyyy-MM-dd, a space or T, HH:mm:ss, optional 1-6 fraction digits.
+SALE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+# Accepted shape of a log date: yyyy-MM-dd.
+LOG_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 # Accepted shape of a clock time: HH:mm:ss with hours 00-23, minutes and seconds 00-59.
 CLOCK_TIME_PATTERN = r"^([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
 
@@ -32,14 +28,13 @@ def parse_sale_time(c) -> Column:
     """Text sale time -> ``timestamp_ntz``; anything not of the accepted shape or not a real
     calendar date and time becomes NULL (never an error, ANSI mode or not)."""
     c = _col(c)
-    shape = F.translate(c, _DIGITS + "T", "0" * 10 + " ")
-    return F.when(shape.isin(list(SALE_TIME_TEMPLATES)), c.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(SALE_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def parse_log_date(c) -> Column:
     """Text ``yyyy-MM-dd`` -> date; other shapes and impossible dates become NULL."""
     c = _col(c)
-    return F.when(F.translate(c, _DIGITS, "0" * 10) == LOG_DATE_TEMPLATE, c.try_cast("date"))
+    return F.when(c.rlike(LOG_DATE_PATTERN), c.try_cast("date"))
 
 
 def clock_seconds(c) -> Column:
