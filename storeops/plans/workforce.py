@@ -390,6 +390,37 @@ def roster_vs_log_discrepancy(t: StoreTables) -> DataFrame:
     return both.where(F.col("planned") != F.col("worked")).withColumn("status", status)
 
 
+def staff_no_show_rate(t: StoreTables) -> DataFrame:
+    """Reliability per employee: planned roster rows, logged shifts, no-shows and unplanned shifts.
+
+    Keys are (date, shift, employee) with no NULL part, log dates parsed; per key a
+    shortfall of logged against planned rows counts as no-shows and an excess as
+    unplanned shifts.  ``no_show_rate`` is no-shows over planned rows (NULL with none
+    planned).  Both sides are counted per key first, so repeats never multiply.
+    """
+    key = ["date", "shift_id", "staff_id"]
+    complete = F.col("date").isNotNull() & F.col("shift_id").isNotNull() & F.col("staff_id").isNotNull()
+    planned = t.rota.select(*key).where(complete).groupBy(*key).agg(F.count(F.lit(1)).alias("planned"))
+    worked = clean_shift_log(t.shift_log).select(*key).where(complete).groupBy(*key).agg(F.count(F.lit(1)).alias("worked"))
+    both = planned.join(worked, key, "full").select(
+        "staff_id", F.coalesce("planned", F.lit(0)).alias("p"), F.coalesce("worked", F.lit(0)).alias("w")
+    )
+    per = both.groupBy("staff_id").agg(
+        F.sum("p").alias("planned"),
+        F.sum("w").alias("logged"),
+        F.sum(F.greatest(F.col("p") - F.col("w"), F.lit(0))).alias("no_shows"),
+        F.sum(F.greatest(F.col("w") - F.col("p"), F.lit(0))).alias("unplanned"),
+    )
+    return per.select(
+        "staff_id",
+        F.col("planned").cast("long"),
+        F.col("logged").cast("long"),
+        F.col("no_shows").cast("long"),
+        F.col("unplanned").cast("long"),
+        F.when(F.col("planned") > 0, F.col("no_shows") / F.col("planned")).cast("double").alias("no_show_rate"),
+    )
+
+
 def overlapping_shift_assignments(t: StoreTables) -> DataFrame:
     """Pairs of roster rows putting one employee on two time-overlapping shifts on one date.
 
@@ -601,3 +632,15 @@ slots AS (SELECT d.date, s.shift_id, s.start_time, s.end_time FROM days d JOIN s
 staffed AS (SELECT date, shift_id, count(*) AS n FROM rota WHERE staff_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
 SELECT s.date, s.shift_id, s.start_time, s.end_time, coalesce(x.n, 0) AS rostered
 FROM slots s LEFT JOIN staffed x USING (date, shift_id) WHERE coalesce(x.n, 0) <= 1"""
+
+STAFF_NO_SHOW_RATE_SQL = f"""WITH {CLEAN_LOG_CTE},
+p AS (SELECT date, shift_id, staff_id, count(*) AS n FROM rota
+      WHERE date IS NOT NULL AND shift_id IS NOT NULL AND staff_id IS NOT NULL GROUP BY ALL),
+w AS (SELECT date, shift_id, staff_id, count(*) AS n FROM log
+      WHERE date IS NOT NULL AND shift_id IS NOT NULL AND staff_id IS NOT NULL GROUP BY ALL),
+k AS (SELECT date, shift_id, staff_id, coalesce(p.n, 0) AS pn, coalesce(w.n, 0) AS wn
+      FROM p FULL JOIN w USING (date, shift_id, staff_id))
+SELECT staff_id, CAST(sum(pn) AS BIGINT) AS planned, CAST(sum(wn) AS BIGINT) AS logged,
+  CAST(sum(greatest(pn - wn, 0)) AS BIGINT) AS no_shows, CAST(sum(greatest(wn - pn, 0)) AS BIGINT) AS unplanned,
+  CASE WHEN sum(pn) > 0 THEN sum(greatest(pn - wn, 0)) / sum(pn) END AS no_show_rate
+FROM k GROUP BY staff_id"""

@@ -76,6 +76,7 @@ from storeops.plans.workforce import (
     roster_vs_log_discrepancy,
     shared_shifts,
     shifts_worked,
+    staff_no_show_rate,
     staff_revenue_ranking,
     staff_tenure_summary,
     top_shift_staff,
@@ -616,3 +617,8 @@ def run_customer_visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame
 def run_shift_reallocation_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Proposed shift hand-overs from over-worked to under-worked employees, per week."""
     return shift_reallocation_plan(load_tables(spark, base_dir))
+
+
+def run_staff_no_show_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned shifts, logged shifts, no-shows and unplanned shifts per employee."""
+    return staff_no_show_rate(load_tables(spark, base_dir))

@@ -294,3 +294,12 @@ def test_quarantine_first_rule_wins(spark):
     t = tables(spark, order_lines=raw)
     got = {r.row_id: r.rejection for r in quality.classify_order_lines(t.order_lines).collect()}
     assert got == {1: "quantity_not_positive", 2: "item_id_too_long", 3: None, 4: "quantity_not_positive"}
+
+
+def test_staff_no_show_rate_counts_shortfall_and_excess(spark):
+    rota = [(1, "R", dt.date(2024, 2, 12), "SH01", "ST1"), (2, "R", dt.date(2024, 2, 12), "SH01", "ST1"),
+            (3, "R", dt.date(2024, 2, 13), "SH01", "ST1"), (4, "R", None, "SH01", "ST1")]
+    log = [(1, "R", "2024-02-12", "SH01", "ST1"), (2, "R", "2024-02-14", "SH02", "ST1"), (3, "R", "TBC", "SH01", "ST1")]
+    t = tables(spark, rota=rota, shift_log=log)
+    got = rows(workforce.staff_no_show_rate(t))
+    assert got == [("ST1", 3, 2, 2, 1, 2 / 3)]
