@@ -85,3 +85,52 @@ CLEAN_SHIFTS_CTE = r"""shifts AS (
 CLEAN_ORDER_LINES_SQL = f"WITH {CLEAN_LINES_CTE} SELECT * FROM lines"
 CLEAN_SHIFT_LOG_SQL = f"WITH {CLEAN_LOG_CTE} SELECT * FROM log"
 CLEAN_SHIFT_TEMPLATES_SQL = f"WITH {CLEAN_SHIFTS_CTE} SELECT * FROM shifts"
+
+
+def _with_formats(parsed, raw, formats, to_type):
+    """``parsed`` where set, else the first of ``formats`` (Spark datetime patterns) that reads ``raw``."""
+    out = parsed
+    for fmt in formats:
+        guard = F.try_to_timestamp(raw, F.lit(fmt))
+        value = F.to_timestamp_ntz(raw, F.lit(fmt))
+        if to_type == "date":
+            value = F.to_date(value)
+        out = F.coalesce(out, F.when(guard.isNotNull(), value))
+    return out
+
+
+def clean_tables(t, timestamp_formats=None, date_formats=None):
+    """The table bundle with its text columns typed once: sale times, log dates, shift seconds.
+
+    Beyond the standard shapes, ``timestamp_formats`` and ``date_formats`` are extra Spark
+    datetime patterns (for example ``dd/MM/yyyy HH:mm``) tried in order for text the
+    standard shape rejects; text no pattern reads stays NULL.  A pattern is first tested
+    with a lenient parse and only then read as a wall-clock value, so no text raises.
+    Returns a new :class:`~storeops.sources.tables.StoreTables` whose ``shift`` carries
+    ``start_sec`` and ``end_sec``.
+    """
+    from dataclasses import replace
+
+    lines = clean_order_lines(t.order_lines)
+    if timestamp_formats:
+        lines = t.order_lines.select(
+            "row_id",
+            "order_id",
+            _with_formats(parse_sale_time("created_at"), F.col("created_at"), timestamp_formats, "timestamp_ntz").alias(
+                "created_at"
+            ),
+            "item_id",
+            "quantity",
+            "cust_name",
+            F.lower("in_or_out").alias("in_or_out"),
+        )
+    log = clean_shift_log(t.shift_log)
+    if date_formats:
+        log = t.shift_log.select(
+            "row_id",
+            "rota_id",
+            _with_formats(parse_log_date("date"), F.col("date"), date_formats, "date").alias("date"),
+            "shift_id",
+            "staff_id",
+        )
+    return replace(t, order_lines=lines, shift_log=log, shift=clean_shift_templates(t.shift))

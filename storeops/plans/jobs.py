@@ -36,7 +36,7 @@ def publish_report_views(spark: SparkSession, t: StoreTables) -> DataFrame:
     return out
 
 
-#: The case study's 22 reports with their standard parameters, in the order they are run.
+#: The 22 standard store reports with their standard parameters, in the order they are run.
 STORE_REPORTS: dict[str, Callable[[StoreTables], DataFrame]] = {
     "weekly_hours": workforce.weekly_hours,
     "overtime": workforce.overtime,

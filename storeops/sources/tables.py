@@ -22,15 +22,22 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(base_dir, f"{name}.{fmt}")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet", options: dict | None = None
+) -> DataFrame:
     """Read one raw table with its declared schema.
 
     ``fmt`` is any Spark file format (``parquet``, ``orc``, ``csv``, ``json``); CSV is
-    read with a header row.  The schema always comes from :mod:`storeops.schemas`.
+    read with a header row; note that CSV cannot keep empty text apart from a missing
+    value, so raw exports that hold both (empty sale times, say) belong in Parquet, ORC
+    or JSON.  ``options`` pass reader options through.  The schema always comes from
+    :mod:`storeops.schemas`.
     """
     reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     return reader.load(table_path(base_dir, name, fmt))
 
 
@@ -52,9 +59,9 @@ class StoreTables:
         return [(name, getattr(self, name)) for name in TABLE_NAMES]
 
 
-def load_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> StoreTables:
+def load_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet", options: dict | None = None) -> StoreTables:
     """All nine raw tables of a store export folder, each with its declared schema."""
-    return StoreTables(**{name: read_table(spark, base_dir, name, fmt) for name in TABLE_NAMES})
+    return StoreTables(**{name: read_table(spark, base_dir, name, fmt, options) for name in TABLE_NAMES})
 
 
 def catalog_tables(spark: SparkSession, database: str) -> StoreTables:

@@ -303,3 +303,37 @@ def test_staff_no_show_rate_counts_shortfall_and_excess(spark):
     t = tables(spark, rota=rota, shift_log=log)
     got = rows(workforce.staff_no_show_rate(t))
     assert got == [("ST1", 3, 2, 2, 1, 2 / 3)]
+
+
+def test_clean_tables_with_extra_formats(spark):
+    from storeops.operators.cleaning import clean_tables
+
+    raw = [line(1, "O1", "12/02/2024 07:30", "It1"), line(2, "O1", "2024-02-12 08:00:00", "It1"), line(3, "O1", "N/A", "It1")]
+    log = [(1, "R", "13/02/2024", "SH01", "ST1"), (2, "R", "TBC", "SH01", "ST1")]
+    t = clean_tables(tables(spark, order_lines=raw, shift_log=log, shift=SHIFTS), ["dd/MM/yyyy HH:mm"], ["dd/MM/yyyy"])
+    times = {r.row_id: r.created_at for r in t.order_lines.collect()}
+    assert times == {1: dt.datetime(2024, 2, 12, 7, 30), 2: dt.datetime(2024, 2, 12, 8, 0), 3: None}
+    assert {r.row_id: r.date for r in t.shift_log.collect()} == {1: dt.date(2024, 2, 13), 2: None}
+    assert "start_sec" in t.shift.columns
+    plain = clean_tables(tables(spark, order_lines=raw))
+    assert {r.row_id: r.created_at for r in plain.order_lines.collect()}[1] is None
+
+
+def test_tables_round_trip_through_other_formats(spark, scratch):
+    import os
+
+    from support import data_dir
+
+    from storeops.schemas import TABLE_NAMES
+    from storeops.sources.tables import load_tables, table_path
+
+    t = load_tables(spark, data_dir("sf0.001"))
+    for fmt in ("orc", "json"):
+        folder = os.path.join(scratch, fmt)
+        for name, df in t.items():
+            df.write.format(fmt).save(table_path(folder, name, fmt))
+        back = load_tables(spark, folder, fmt=fmt)
+        for name in TABLE_NAMES:
+            a, b = getattr(t, name), getattr(back, name)
+            assert a.schema == b.schema
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (fmt, name)
