@@ -52,7 +52,10 @@ def test_clusters_form_a_kmeans_fixed_point(spark):
     t = load_tables(spark, data_dir("sf0.001"))
     rows = customers.customer_segment_clusters(t).collect()
     assert len(rows) == customers.customer_segments(t).count()
-    feats = [(math.log1p(r.orders), math.log1p(float(r.spend))) for r in rows]
+    def log_feature(x):
+        return math.log1p(x) if x > -1 else -math.log1p(-x)
+
+    feats = [(math.log1p(r.orders), log_feature(float(r.spend))) for r in rows]
     n = len(feats)
     mx, my = sum(f[0] for f in feats) / n, sum(f[1] for f in feats) / n
     sx = math.sqrt(sum((f[0] - mx) ** 2 for f in feats) / n) or 1.0
