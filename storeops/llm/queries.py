@@ -7,8 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storeops.llm import packing, quality_rules, repeated_passages, simhash_dedup, source_mixing
-from storeops.llm.storage import cut_lineage
+from storeops.llm import (
+    fingerprints, language_id, licence_scan, packing, page_text, quality_rules, repeated_passages, simhash_dedup,
+    source_mixing, token_shards,
+)
+from storeops.llm.storage import cut_lineage, new_folder
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -51,3 +54,40 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = quality_rules.judge(measured, quality_rules.fit_cutoffs(measured, spark.read.parquet(f"{base_dir}/labels.parquet")))
     return judged.select("doc_id", *[f"measured.{c}" for c in quality_rules.COUNTS],
                          quality_rules.base_failed().alias("base_failed"), "kept")
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's predicted language; a third of the documents take no part in training."""
+    docs = _documents(spark, base_dir).select("doc_id", "text", "lang")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
+    model = language_id.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out, language_id.predict("text", model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's fingerprint, how an edit moves it, and for every 50th id how many
+    documents (itself included) have one within three bits."""
+    prints = cut_lineage(fingerprints.edited_fingerprints(_documents(spark, base_dir)))
+    asked = prints.where("doc_id % 50 = 0")
+    times = prints.groupBy("fingerprint").agg(F.count("*").alias("times"))
+    found = fingerprints.within_radius(asked, prints).join(times, F.col("found") == F.col("fingerprint"))
+    near = found.groupBy("query").agg(F.sum("times").alias("n_near"))
+    counted = asked.select("doc_id", "fingerprint").join(near, F.col("fingerprint") == F.col("query")).select(
+        F.col("doc_id").alias("_id"), "n_near")
+    return prints.join(counted, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.extract(spark.read.parquet(f"{base_dir}/pages.parquet")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def training_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The corpus as binary token shards in training order: where each sequence lies."""
+    return token_shards.write_shards(_documents(spark, base_dir), new_folder(spark, "token-shards"), VOCABULARY)
+
+
+def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence families that each document's notices name."""
+    return licence_scan.document_licences(_documents(spark, base_dir).select("doc_id", "text"))
