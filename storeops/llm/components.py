@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from storeops.llm.storage import cut_lineage
+from storeops.llm.storage import written
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def components(edges: DataFrame) -> DataFrame:
     until each node points at its root; the number of steps grows with the logarithm of
     the graph's size.  Nodes with very many edges are joined, never gathered.
     """
-    now = cut_lineage(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    now = written(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
                       .where("node > root").distinct())
     state = None
     while True:
@@ -26,7 +26,7 @@ def components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "at")
         small = large.join(least, F.col("node") == F.col("at")).where("root > least").select(
             F.col("root").alias("node"), F.col("least").alias("root"))
-        now = cut_lineage(small.union(least.select("at", "least")).distinct())
+        now = written(small.union(least.select("at", "least")).distinct())
         reached = now.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if reached == state:
             return now

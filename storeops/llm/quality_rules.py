@@ -18,7 +18,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from storeops.llm.storage import cut_lineage
+from storeops.llm.storage import written
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -134,7 +134,7 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.02, err
     """
     known = labels.select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("good")).where(
         F.col("good").isNotNull()).distinct()
-    labelled = cut_lineage(
+    labelled = written(
         measured.where(~base_failed(into)).select(
             "doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), *[F.col(into)[m].alias(m) for m in MEASURES])
         .join(known, F.col("doc_id") == F.col("_id"))

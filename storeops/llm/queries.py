@@ -11,7 +11,7 @@ from storeops.llm import (
     fingerprints, language_id, licence_scan, packing, page_text, quality_rules, repeated_passages, simhash_dedup,
     source_mixing, token_shards,
 )
-from storeops.llm.storage import cut_lineage, new_folder
+from storeops.llm.storage import new_folder, written
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -50,7 +50,7 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's text measures and whether the quality rules keep it."""
     docs = _documents(spark, base_dir).select("doc_id", "text", "lang")
-    measured = cut_lineage(quality_rules.measure(docs).drop("text"))
+    measured = written(quality_rules.measure(docs).drop("text"))
     judged = quality_rules.judge(measured, quality_rules.fit_cutoffs(measured, spark.read.parquet(f"{base_dir}/labels.parquet")))
     return judged.select("doc_id", *[f"measured.{c}" for c in quality_rules.COUNTS],
                          quality_rules.base_failed().alias("base_failed"), "kept")
@@ -68,7 +68,7 @@ def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's fingerprint, how an edit moves it, and for every 50th id how many
     documents (itself included) have one within three bits."""
-    prints = cut_lineage(fingerprints.edited_fingerprints(_documents(spark, base_dir)))
+    prints = written(fingerprints.edited_fingerprints(_documents(spark, base_dir)))
     asked = prints.where("doc_id % 50 = 0")
     times = prints.groupBy("fingerprint").agg(F.count("*").alias("times"))
     found = fingerprints.within_radius(asked, prints).join(times, F.col("found") == F.col("fingerprint"))

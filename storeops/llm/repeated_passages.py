@@ -24,7 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from storeops.llm.storage import cut_lineage, written
+from storeops.llm.storage import written
 from storeops.llm.suffix_merge import WORD, repeated_windows
 
 ANCHOR = 24
@@ -34,7 +34,7 @@ BATCH_BYTES = 6_000_000
 KEY = ["text_a", "text_b"]
 #: Stands for a missing doc_id.
 NO_ID = (1 << 63) - 1
-SEGMENTS = "row long, text_a long, text_b long, start int, place int, windows int, anchor long, digest long"
+SEGMENTS = "row long, text_a long, text_b long, spot long, anchor long, digest long"
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -68,13 +68,18 @@ def segments_of(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts, places, np.diff(np.append(starts, len(least))), mixed[places].view(np.int64)
 
 
+def spot_of(start: np.ndarray, place: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """A segment's first byte, its anchor's place and its number of windows in one number."""
+    return (start << 32) | ((place - start) << 16) | windows
+
+
 def _batch(columns: list, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def _segments(texts: DataFrame, size: int) -> DataFrame:
-    schema = pa.schema([("row", pa.int64()), ("text_a", pa.int64()), ("text_b", pa.int64()), ("start", pa.int32()), ("place", pa.int32()),
-                        ("windows", pa.int32()), ("anchor", pa.int64()), ("digest", pa.int64())])
+    schema = pa.schema([("row", pa.int64()), ("text_a", pa.int64()), ("text_b", pa.int64()), ("spot", pa.int64()),
+                        ("anchor", pa.int64()), ("digest", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +92,7 @@ def _segments(texts: DataFrame, size: int) -> DataFrame:
                     view = memoryview(data)
                     digests += [xxhash.xxh3_64_intdigest(view[s:s + w + size - 1])
                                 for s, w in zip(starts.tolist(), windows.tolist())]
-                    found.append((starts, places, windows, anchors))
+                    found.append((spot_of(starts, places, windows), anchors))
                     rows.append(len(starts))
                 columns = [np.concatenate(c) for c in zip(*found)]
                 keys = [np.repeat(part.column(k).to_numpy(), rows) for k in ["row", *KEY]]
@@ -149,10 +154,10 @@ def _pieces(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             rows: list[tuple] = []
             for data, parts in zip(batch.column("data"), batch.column("parts")):
                 view = memoryview(data.as_buffer())
-                for p in parts.as_py():
-                    lead = (p["start"] - p["place"]) % WORD
-                    piece = bytes(lead) + view[p["start"]:p["start"] + p["windows"] + size - 1].tobytes()
-                    rows.append((p["anchor"], p["digest"], p["n"], lead, p["windows"], piece + bytes(-len(piece) % WORD)))
+                for p, start, windows, piece in _cut_parts(view, parts.as_py(), size):
+                    lead = -(p["spot"] >> 16 & 0xFFFF) % WORD
+                    piece = bytes(lead) + piece
+                    rows.append((p["anchor"], p["digest"], p["n"], lead, windows, piece + bytes(-len(piece) % WORD)))
                 if len(rows) > 20_000:
                     yield _batch(list(zip(*rows)), schema)
                     rows = []
@@ -162,11 +167,19 @@ def _pieces(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return _with_parts(texts, wanted).mapInArrow(cut, "anchor long, digest long, n long, lead int, windows int, piece binary")
 
 
+def _cut_parts(view: memoryview, parts: list[dict], size: int) -> Iterator[tuple[dict, int, int, bytes]]:
+    """Each part with its start, windows and bytes; parts of another text with the same id are left out."""
+    for p in parts:
+        start, windows = p["spot"] >> 32, p["spot"] & 0xFFFF
+        piece = view[start:start + windows + size - 1].tobytes()
+        if xxhash.xxh3_64_intdigest(piece) == p["digest"] % (1 << 64):
+            yield p, start, windows, piece
+
+
 def _with_parts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``data`` of the texts with wanted segments, and those as ``parts``."""
-    by_text = wanted.groupBy("row", *KEY).agg(
-        F.collect_list(F.struct("start", "place", "windows", "anchor", "digest", "n")).alias("parts"))
-    return texts.join(by_text, ["row", *KEY]).select("data", "parts")
+    by_text = wanted.groupBy("row").agg(F.collect_list(F.struct("spot", "anchor", "digest", "n")).alias("parts"))
+    return texts.select("row", "data").join(by_text, "row").select("data", "parts")
 
 
 def _counted_windows(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -178,9 +191,9 @@ def _counted_windows(texts: DataFrame, wanted: DataFrame, size: int) -> DataFram
         for batch in batches:
             for data, parts in zip(batch.column("data"), batch.column("parts")):
                 view = memoryview(data.as_buffer())
-                for p in parts.as_py():
+                for p, start, windows, _ in _cut_parts(view, parts.as_py(), size):
                     hashes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(view[at:at + size]) for at in range(
-                        p["start"], p["start"] + p["windows"])]), dtype="<i8").reshape(-1, 2)
+                        start, start + windows)]), dtype="<i8").reshape(-1, 2)
                     same = [np.full(len(hashes), p[k]) for k in ("anchor", "digest", "n")]
                     yield _batch([*same, np.arange(len(hashes)), hashes[:, 0].copy(), hashes[:, 1].copy()], schema)
 
@@ -200,18 +213,20 @@ def repeated_runs(docs: DataFrame, size: int = 200) -> DataFrame:
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("row"), *_text_key(F.col("text")),
                         F.encode("text", "UTF-8").alias("data")).where(F.length("data") >= size)
     segments = written(_segments(texts, size), "segments")
-    same = segments.groupBy("anchor", "digest").agg(
-        F.count("*").alias("n"), F.min(F.struct("row", *KEY, "start", "place", "windows")).alias("one"))
-    shared = same.groupBy("anchor").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where("total > 1")
-    wanted = cut_lineage(same.join(shared, "anchor").select("anchor", "digest", "n", "kinds", "one.*"))
-    gathered = _pieces(texts, wanted.where(F.col("kinds") <= CROWD), size)
+    shared = segments.groupBy("anchor").agg(F.count("*").alias("total")).where("total > 1").drop("total")
+    same = segments.join(shared, "anchor").groupBy("anchor", "digest").agg(
+        F.count("*").alias("n"), F.min("row").alias("row"), F.min_by("spot", "row").alias("spot"))
+    same = written(same)
+    kinds = same.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > CROWD)
+    crowds = written(kinds.drop("kinds"))
+    gathered = _pieces(texts, same.join(crowds, "anchor", "left_anti"), size)
     repeats = _merged(gathered.repartition("anchor").sortWithinPartitions("anchor"), size)
-    crowded = wanted.where(F.col("kinds") > CROWD)
-    if not crowded.isEmpty():
-        repeats = repeats.union(_counted_windows(texts, crowded, size))
-    repeats = cut_lineage(repeats)
-    return segments.join(repeats, ["anchor", "digest"]).groupBy(*KEY).agg(F.collect_set(
-        F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("runs"))
+    if not crowds.isEmpty():
+        repeats = repeats.union(_counted_windows(texts, same.join(crowds, "anchor", "left_semi"), size))
+    repeats = written(repeats)
+    start = F.shiftright("spot", 32)
+    return segments.drop("row").join(repeats, ["anchor", "digest"]).groupBy(*KEY).agg(F.collect_set(
+        F.struct((start + F.col("begin")).alias("begin"), (start + F.col("end")).alias("end"))).alias("runs"))
 
 
 def cut_runs(data: bytes, begins: np.ndarray, ends: np.ndarray) -> tuple[bytes, list[int], list[int]]:

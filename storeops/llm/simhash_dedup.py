@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from storeops.llm.components import components
-from storeops.llm.storage import cut_lineage
+from storeops.llm.storage import written
 
 #: Fingerprints that share a signature are compared pair by pair up to this number.
 PAIRWISE = 256
@@ -63,7 +63,7 @@ def links(prints: DataFrame) -> DataFrame:
         THEN (fp & 4294967295 & ~shiftleft(1L, i)) | shiftleft(CAST(i AS BIGINT), {HALF})
         ELSE (shiftrightunsigned(fp, {HALF}) & ~shiftleft(1L, i - {HALF})) | shiftleft(CAST(i AS BIGINT), {HALF}) END)""")
     signed = prints.select("fp", F.explode(blanked).alias("signature"))
-    shared = cut_lineage(signed.groupBy("signature").agg(
+    shared = written(signed.groupBy("signature").agg(
         F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2
     twos = shared.where("n = 2").select("a", "b")
@@ -84,7 +84,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     The component is the smallest ``doc_id`` reachable by links, the row's own included.
     Texts without a word (null and empty too) have fingerprint 0.
     """
-    printed = cut_lineage(docs.select("doc_id", fingerprint("text", shingle).alias("fp")))
+    printed = written(docs.select("doc_id", fingerprint("text", shingle).alias("fp")))
     distinct = printed.groupBy("fp").agg(F.min("doc_id").alias("first"))
     roots = components(links(distinct.select("fp")))
     grouped = distinct.join(roots.select(F.col("node").alias("fp"), "root"), "fp", "left").withColumn(

@@ -20,8 +20,6 @@ def shared_folder(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="storeops-llm-")
         spark.conf.set("spark.checkpoint.dir", folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
@@ -30,17 +28,18 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared folder, so later stages never recompute it."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def written(df: DataFrame, name: str = "step") -> DataFrame:
+    """``df`` as a Parquet table below the shared folder, so later stages never recompute it.
 
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a Parquet table below the shared folder; smaller there than a checkpoint.
-
-    The result is read lazily, so the files stay until the shared folder is cleared.
+    Its shuffle files are dropped once the table is whole.  The table is read lazily, so it
+    stays until the shared folder is cleared.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, drop_shuffles = new_folder(spark, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(drop_shuffles, "false")
+    spark.conf.set(drop_shuffles, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(drop_shuffles, before)
+    return spark.read.schema(df.schema).parquet(path)
