@@ -107,7 +107,10 @@ def scan(docs: DataFrame, model: LogisticRegressionModel, least: float) -> DataF
     pairs = _notices(docs).withColumn("pairs", _pairs("words"))
     known = {family: [r.pairs for r in rows] for family, rows in _by_family(pairs).items()}
     families = F.array(*[F.lit(f) for f in [UNKNOWN, *NOTICES]])
-    scored = model.transform(_features(_paragraphs(docs)).select("doc_id", "paragraph", "pairs", "features"))
+    # Only a paragraph that shares a word pair with a notice can be confirmed, so only those are classified.
+    every = F.array(*[F.lit(p) for p in sorted({p for notices in known.values() for notice in notices for p in notice})])
+    likely = _paragraphs(docs).where(F.arrays_overlap(_pairs("words"), every))
+    scored = model.transform(_features(likely).select("doc_id", "paragraph", "pairs", "features"))
     scored = scored.select("doc_id", "paragraph", "pairs", F.element_at(families, F.col("prediction").cast("int") + 1).alias("family"),
                            F.array_max(vector_to_array("probability")).alias("score"))
     confirmed = F.lit(False)

@@ -13,13 +13,16 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from storeops.llm.storage import written
 from storeops.llm.tokens import WordTokenizer
 
 ROUNDS = 6
@@ -45,17 +48,17 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
 
 def _sequences(batches: Iterator[pa.RecordBatch], tokenizer: WordTokenizer, kind: str, length: int, end_id: int) -> Iterator[bytes]:
     """The task's sequences; the last is filled up with the end id."""
-    end, rest = np.array([end_id], dtype=kind).tobytes(), b""
-    stride = length * len(end)
+    end, rest = end_id.to_bytes(4, "little"), b""
+    stride = length * np.dtype(kind).itemsize
     for batch in batches:
         for begin in range(0, batch.num_rows, 500):
             made = tokenizer.encode(batch.slice(begin, 500).column(0).to_pylist())
-            data = rest + b"".join([np.frombuffer(ids, "<u4").astype(kind).tobytes() + end for ids in made])
+            data = rest + np.frombuffer(b"".join([part for ids in made for part in (ids, end)]), "<u4").astype(kind).tobytes()
             whole = len(data) - len(data) % stride
             yield from (data[i:i + stride] for i in range(0, whole, stride))
             rest = data[whole:]
     if rest:
-        yield rest + end * ((stride - len(rest)) // len(end))
+        yield rest + np.full((stride - len(rest)) // np.dtype(kind).itemsize, end_id, dtype=kind).tobytes()
 
 
 def write_shards(docs: DataFrame, folder: str, tokenizer: str, length: int = 2048, shard_sequences: int = 8192,
@@ -65,51 +68,39 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, length: int = 204
     ``folder`` must be one that all executors reach.  Ids are little-endian, unsigned, and
     16 bits wide if the vocabulary allows.  Per sequence: ``slot``, ``path``, ``start`` and
     ``length`` in bytes, and the ``crc32`` of its ids.  A null or empty text is the end id
-    alone; an empty table writes nothing.  ``docs`` is read twice, first to count, and must
-    give the same rows in the same partitions both times, as files do; if it does not, this
-    raises.  A shard gets its name when it is whole, so a repeated task does no harm.
+    alone; an empty table writes nothing.  A shard gets its name when it is whole, so a
+    repeated task does no harm.
     """
 
-    def open_tokenizer() -> tuple[WordTokenizer, str]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer, tokenizer_folder)
-        return words, "<u2" if words.size <= 1 << 16 else "<u4"
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(1 for _ in _sequences(batches, *open_tokenizer(), length, end_id))
-        yield pa.RecordBatch.from_pydict({"task": pa.array([TaskContext.get().partitionId()], pa.int32()), "n": pa.array([n], pa.int64())})
-
-    texts = docs.select("text")
-    # One number for each task.
-    counted = sorted((r.task, r.n) for r in texts.mapInArrow(count, "task int, n long").collect())
+        kind, task, number = "<u2" if words.size <= 1 << 16 else "<u4", TaskContext.get().partitionId(), 0
+        pack = zstandard.ZstdCompressor(level=1).compress
+        found = _sequences(batches, words, kind, length, end_id)
+        while held := [pack(ids) for ids in islice(found, 1000)]:
+            yield pa.RecordBatch.from_pydict({"task": pa.array([task] * len(held), pa.int32()), "ids": pa.array(held, pa.binary()),
+                                              "number": pa.array(range(number, number + len(held)), pa.int64())})
+            number += len(held)
+
+    sequences = written(docs.select("text").mapInArrow(cut, "task int, ids binary, number long"), "sequences")
+    # One number for each task that read documents.
     total, first = 0, {}
-    for task, n in counted:
-        first[task] = total, n
+    for task, n in sorted(tuple(r) for r in sequences.groupBy("task").count().collect()):
+        first[task] = total
         total += n
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offset, expected = first[TaskContext.get().partitionId()]
-        held, done = [], 0
-
-        def placed() -> pa.RecordBatch:
-            slots = permute(np.arange(offset + done - len(held), offset + done), total, key)
-            return pa.RecordBatch.from_pydict({"slot": pa.array(slots), "ids": pa.array(held, pa.binary())})
-
-        for ids in _sequences(batches, *open_tokenizer(), length, end_id):
-            held.append(ids)
-            done += 1
-            if len(held) == 1000:
-                yield placed()
-                held = []
-        if done != expected:
-            raise RuntimeError("the documents changed between counting and writing")
-        if held:
-            yield placed()
+        for batch in batches:
+            offsets = np.array([first[task] for task in batch.column("task").to_pylist()], dtype=np.int64)
+            slots = permute(offsets + batch.column("number").to_numpy(), total, key)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column("ids")], names=["slot", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        out, slots, sums, stride = None, [], [], 0
+        out, slots, sums, stride, unpack = None, [], [], 0, zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for slot, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for slot, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = unpack(packed)
                 if out is None:
                     store.create_dir(root)
                     name = f"shard-{slot // shard_sequences:08d}.bin"
@@ -127,5 +118,5 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, length: int = 204
                  pa.array([stride] * len(slots), pa.int64()), pa.array(sums, pa.int64())], names=["slot", "path", "start", "length", "crc32"])
 
     shards = max(1, -(-total // shard_sequences))
-    dealt = texts.mapInArrow(place, "slot long, ids binary").repartitionById(shards, F.expr(f"int(slot DIV {shard_sequences})"))
+    dealt = sequences.mapInArrow(place, "slot long, ids binary").repartitionById(shards, F.expr(f"int(slot DIV {shard_sequences})"))
     return dealt.sortWithinPartitions("slot").mapInArrow(write, "slot long, path string, start long, length long, crc32 long")

@@ -1,46 +1,69 @@
-"""Token ids of whole texts, with one tokenizer call per distinct word."""
+"""Token ids of whole texts, with the work done once per distinct word."""
 
 from __future__ import annotations
 
 import os
+import re
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Words longer than this are encoded each time; the others are remembered.
 LONGEST_KEPT = 64
 #: The memory starts anew beyond this many words.
 MOST_KEPT = 500_000
+#: Where a stop after a word can be a word of its own without changing any id.
+_STOP = re.compile(r"(?<=[a-zà-öø-ÿ])(?=[,.](?:[ \n]|\Z))")
+#: Texts with these are not lower-cased beforehand: special tokens, and letters whose lower case depends on others.
+_CASED = re.compile(r"<\||[ΣİK]")
 
 
 class WordTokenizer:
     """Encode texts to little-endian unsigned 32-bit ids.
 
-    Only for vocabularies whose pieces never span white space, so that a text's ids are
-    those of its words in order.  ``folder`` defaults to the environment's TOKENIZER_DIR
-    and is read where the tokenizer is built, that is on the executor.
+    For vocabularies that ignore case, whose pieces never span white space and end each
+    word with ``</w>``: there a text's ids are those of its words in order.  ``folder``
+    defaults to the environment's TOKENIZER_DIR and is read where the tokenizer is built,
+    that is on the executor.
     """
 
     def __init__(self, file: str, folder: str | None = None):
         self._tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
         self._ids: dict[str, bytes] = {"": b""}
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
 
     @property
     def size(self) -> int:
-        return self._tokenizer.get_vocab_size()
+        return len(self._ends)
+
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        made = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(m.ids, dtype="<u4").tobytes() for m in made]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """As one text, which is faster; each word of letters has one piece that ends it."""
+        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
+        ends = np.flatnonzero(self._ends[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        data, cuts = ids.tobytes(), (4 * ends).tolist()
+        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        plain = [t if t is None or _CASED.search(t) else t.lower() for t in texts]
+        split = [_STOP.sub(" ", text or "").replace("\n", " ").split(" ") for text in plain]
         if len(self._ids) > MOST_KEPT:
             self._ids = {"": b""}
-        known = self._ids
+        known, passing = self._ids, {}
         new = [word for word in set().union(*split) if word not in known]
-        long = {}
-        for start in range(0, len(new), 4096):
-            words = new[start:start + 4096]
-            for word, made in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                ids = b"".join(i.to_bytes(4, "little") for i in made.ids)
-                (known if len(word) <= LONGEST_KEPT else long)[word] = ids
-        if long:
-            return [b"".join([known[w] if w in known else long[w] for w in words]) for words in split]
-        return [b"".join([known[w] for w in words]) for words in split]
+        for words, encode in (([w for w in new if w.isalpha()], self._encode_letters), ([w for w in new if not w.isalpha()], self._encode_each)):
+            for start in range(0, len(words), 2000):
+                part = words[start:start + 2000]
+                for word, ids in zip(part, encode(part)):
+                    (known if len(word) <= LONGEST_KEPT else passing)[word] = ids
+        if passing:
+            return [b"".join([known[w] if w in known else passing[w] for w in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
