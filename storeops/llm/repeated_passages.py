@@ -214,9 +214,9 @@ def repeated_runs(docs: DataFrame, size: int = 200) -> DataFrame:
                         F.encode("text", "UTF-8").alias("data")).where(F.length("data") >= size)
     segments = written(_segments(texts, size), "segments")
     shared = segments.groupBy("anchor").agg(F.count("*").alias("total")).where("total > 1").drop("total")
-    same = segments.join(shared, "anchor").groupBy("anchor", "digest").agg(
+    same = segments.groupBy("anchor", "digest").agg(
         F.count("*").alias("n"), F.min("row").alias("row"), F.min_by("spot", "row").alias("spot"))
-    same = written(same)
+    same = written(same.join(shared, "anchor"))
     kinds = same.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > CROWD)
     crowds = written(kinds.drop("kinds"))
     gathered = _pieces(texts, same.join(crowds, "anchor", "left_anti"), size)
