@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shape of a sale time: yyyy-MM-dd, a space or T, HH:mm:ss, optional 1-6 fraction digits.
-SALE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+SALE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # Accepted shape of a log date: yyyy-MM-dd.
-LOG_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+LOG_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # Accepted shape of a clock time: HH:mm:ss with hours 00-23, minutes and seconds 00-59.
-CLOCK_TIME_PATTERN = r"^([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+CLOCK_TIME_PATTERN = r"^([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 
 SECONDS_PER_DAY = 86400
 

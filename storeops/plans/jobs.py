@@ -63,6 +63,18 @@ STORE_REPORTS: dict[str, Callable[[StoreTables], DataFrame]] = {
 }
 
 
+def unfinished_run(spark: SparkSession, database: str, prefix: str) -> str | None:
+    """The latest run whose id starts with ``prefix`` that has not logged all standard reports."""
+    log_table = f"{database}.report_run_log"
+    if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(log_table):
+        return None
+    runs = spark.table(log_table).where(F.col("run_id").startswith(prefix)).groupBy("run_id").agg(
+        F.countDistinct("report_name").alias("reports")
+    )
+    latest = runs.orderBy(F.col("run_id").desc()).first()
+    return latest["run_id"] if latest and latest["reports"] < len(STORE_REPORTS) else None
+
+
 def run_store_reports(
     spark: SparkSession,
     t: StoreTables,

@@ -427,7 +427,9 @@ def item_pair_association(t: StoreTables) -> DataFrame:
             (F.col("together") / F.col("N")).cast("double").alias("support"),
             (F.col("together") / F.col("cnt_a")).cast("double").alias("confidence_a_b"),
             (F.col("together") / F.col("cnt_b")).cast("double").alias("confidence_b_a"),
-            (F.col("together") * F.col("N") / (F.col("cnt_a") * F.col("cnt_b"))).cast("double").alias("lift"),
+            (
+                F.col("together").cast("double") * F.col("N") / (F.col("cnt_a").cast("double") * F.col("cnt_b"))
+            ).alias("lift"),
         )
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from storeops.operators.cleaning import CLEAN_LINES_CTE, clean_order_lines
 from storeops.schemas import DECLARED, TABLE_NAMES
 from storeops.sources.tables import StoreTables, save_table
+from storeops.streaming.ingest import LINE_COLUMNS, BatchFolder, line_schema
 
 _OPS = {">=": lambda c, b: c >= b, ">": lambda c, b: c > b}
 
@@ -112,59 +113,44 @@ def quarantine_order_lines(
     return spark.table(intake).drop("accepted")
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write committed (the folder holds Spark's _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def read_line_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current snapshot of a merged line table, or None when nothing was merged yet."""
-    versions = _committed_versions(spark, root)
-    if not versions:
+    """The merged line table: the last delivered row of each ``row_id``; None before any merge."""
+    rows = BatchFolder(spark, root, line_schema(spark)).read([*LINE_COLUMNS, "batch_id"])
+    if rows is None:
         return None
-    return spark.read.parquet(f"{root}/version={versions[-1]}")
+    last = rows.groupBy("row_id").agg(F.max_by(F.struct(*LINE_COLUMNS), "batch_id").alias("line"))
+    return last.select("line.*")
 
 
 def merge_order_lines(spark: SparkSession, delivery: DataFrame, root: str) -> DataFrame:
     """Upsert a raw delivery into the line table under ``root``, keyed by ``row_id``.
 
-    The table is a series of immutable snapshots ``root/version=N``; a merge writes the
-    next snapshot and becomes visible only when Spark commits it (its ``_SUCCESS``
-    marker), so a stopped merge leaves the previous snapshot current.  Copies within the
-    delivery collapse to one row per ``row_id``; a delivered row replaces the stored one.
-    When the delivery changes nothing the current snapshot is kept, so a rerun is a
-    no-op.  Snapshots are never deleted here; expiring old ones is left to the owner.
+    A merge adds only the rows that are new or changed; reading takes the last row of each
+    ``row_id``.  The rows count once Spark has committed them, so a stopped merge leaves the
+    table as it was and can be repeated, and a delivery that changes nothing adds nothing.
+    Copies within the delivery collapse to one row per ``row_id``.
     """
-    incoming = clean_order_lines(delivery).dropDuplicates(["row_id"])
+    incoming = clean_order_lines(delivery).dropDuplicates(["row_id"]).select(*LINE_COLUMNS)
+    store = BatchFolder(spark, root)
     current = read_line_table(spark, root)
-    if current is None:
-        merged = incoming
-        version = 1
-    else:
-        if incoming.exceptAll(current).limit(1).count() == 0:
-            return current
-        kept = current.join(incoming.select("row_id"), "row_id", "left_anti")
-        merged = kept.unionByName(incoming)
-        version = _committed_versions(spark, root)[-1] + 1
-    merged.write.mode("errorifexists").parquet(f"{root}/version={version}")
-    return spark.read.parquet(f"{root}/version={version}")
+    number = max(store.committed(), default=0) + 1
+    if current is not None:
+        old = current.select(*[F.col(c).alias(f"old_{c}") for c in LINE_COLUMNS])
+        same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in LINE_COLUMNS if c != "row_id"]
+        incoming = incoming.join(old, [F.col("row_id") == F.col("old_row_id"), *same], "left_anti")
+    incoming.write.parquet(store.new_attempt(number))
+    return read_line_table(spark, root)
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's outputs, under the session's checkpoint folder when set."""
+    """A fresh folder for one run's outputs, under the session's checkpoint folder.
+
+    Where that is unset, a local session gets a temporary folder and a cluster session an error.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="storeops-")

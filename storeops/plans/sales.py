@@ -135,7 +135,8 @@ def category_revenue(t: StoreTables) -> DataFrame:
     cats = t.menu_items.select("item_cat").distinct()
     # One row per category: the grand total is a window over that small result.
     total = F.sum("revenue").over(Window.partitionBy())
-    share = F.when(F.col("total") != 0, F.round(F.col("revenue") / F.col("total"), 4)).cast("double")
+    revenue = F.coalesce("revenue", F.lit(0))
+    share = F.when(F.col("total") != 0, F.round(revenue / F.col("total"), 4)).cast("double")
     return (
         cats.join(per_cat, "item_cat", "left")
         .withColumn("total", total)

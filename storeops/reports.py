@@ -88,7 +88,7 @@ from storeops.plans.workforce import (
     weekly_labor_cost,
     workload_rebalance,
 )
-from storeops.plans.jobs import publish_report_views, run_store_reports
+from storeops.plans.jobs import publish_report_views, run_store_reports, unfinished_run
 from storeops.plans.quality import (
     merge_order_lines,
     new_run_folder,
@@ -567,14 +567,21 @@ def run_publish_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_run_store_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the 22 standard reports into their own output tables; rows per report."""
-    import uuid
+    """Run the 22 standard reports into their own output tables; rows per report.
+
+    A run over the same tables that was stopped before is continued.
+    """
+    import hashlib
+    from datetime import datetime, timezone
+
+    source = hashlib.sha256(base_dir.encode()).hexdigest()[:12]
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
     return run_store_reports(
         spark,
         load_tables(spark, base_dir),
         REPORTS_DATABASE,
-        run_id=uuid.uuid4().hex,
+        run_id=unfinished_run(spark, REPORTS_DATABASE, source) or f"{source}-{started}",
         location=new_run_folder(spark, "warehouse"),
     )
 
