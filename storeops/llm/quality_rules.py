@@ -143,7 +143,9 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.02, err
     ladder = labelled.where("proposes AND good = 1").groupBy("stratum").agg(
         *[F.concat(F.array(*[F.max(m) * x for x in MARGINS]), F.percentile_approx(m, shares, 100_000)).alias(f"cut_{m}")
           for m in MEASURES])
-    ladder = ladder.select("stratum", F.posexplode(F.arrays_zip(*[F.col(f"cut_{m}").alias(m) for m in MEASURES])).alias("rung", "cut"))
+    # Written, a few rows for each stratum have a known size: the labelled rows need no shuffle to meet them.
+    ladder = written(ladder.select("stratum", F.posexplode(
+        F.arrays_zip(*[F.col(f"cut_{m}").alias(m) for m in MEASURES])).alias("rung", "cut")))
     over = F.lit(False)
     for m in MEASURES:
         over = over | (F.col(m) > F.col("cut")[m])
