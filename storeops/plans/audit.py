@@ -24,13 +24,15 @@ from storeops.sources.tables import StoreTables
 
 def late_arrival_audit(t: StoreTables, max_delay_minutes: int = 60, block_rows: int = 1 << 20) -> DataFrame:
     """Rows whose sale time is more than ``max_delay_minutes`` before their high water."""
+    lines = clean_order_lines(t.order_lines)
+    block = F.floor(F.col("row_id") / block_rows).cast("long").alias("block")
     rows = (
-        clean_order_lines(t.order_lines)
-        .groupBy("row_id")
+        lines.groupBy("row_id")
         .agg(F.first("order_id").alias("order_id"), F.max("created_at").alias("sale_time"))
-        .withColumn("block", F.floor(F.col("row_id") / block_rows).cast("long"))
+        .select("*", block)
     )
-    block_max = rows.groupBy("block").agg(F.max("sale_time").alias("block_max"))
+    # Repeated rows do not change a maximum, so this needs no shuffle of the lines.
+    block_max = lines.groupBy(block).agg(F.max("created_at").alias("block_max"))
     entering = block_max.select(
         "block",
         F.max("block_max").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("before_block"),

@@ -58,18 +58,14 @@ def menu_review(
     """
     sales = item_sales(t)
     if include_unsold:
-        unsold = (
-            t.menu_items.select("item_name", "item_id")
-            .distinct()
-            .join(sales.select("item_name", "item_id"), ["item_name", "item_id"], "left_anti")
-            .select(
-                "item_name",
-                "item_id",
-                F.lit(0).cast("long").alias("quantity_sold"),
-                F.lit(0).cast("decimal(26,2)").alias("revenue_contribution"),
-            )
+        items = t.menu_items.select(F.col("item_name").alias("name"), F.col("item_id").alias("id")).distinct()
+        sold = F.col("name").eqNullSafe(F.col("item_name")) & (F.col("id") == F.col("item_id"))
+        sales = items.join(sales, sold, "left").select(
+            F.col("name").alias("item_name"),
+            F.col("id").alias("item_id"),
+            F.coalesce("quantity_sold", F.lit(0)).cast("long").alias("quantity_sold"),
+            F.coalesce("revenue_contribution", F.lit(0)).cast("decimal(26,2)").alias("revenue_contribution"),
         )
-        sales = sales.unionByName(unsold)
     q = F.col("quantity_sold")
     r = F.col("revenue_contribution")
     rules = [
@@ -379,10 +375,10 @@ def monthly_item_rank_changes(t: StoreTables) -> DataFrame:
     ranked = cells.withColumn(
         "sales_rank", F.rank().over(Window.partitionBy("month_start").orderBy(F.col("units").desc())).cast("int")
     )
-    prev = ranked.select(
-        F.add_months("month_start", 1).alias("month_start"), "item_id", F.col("sales_rank").alias("previous_rank")
+    month_before = (
+        Window.partitionBy("item_id").orderBy(F.year("month_start") * 12 + F.month("month_start")).rangeBetween(-1, -1)
     )
-    return ranked.join(prev, ["month_start", "item_id"], "left").select(
+    return ranked.withColumn("previous_rank", F.max("sales_rank").over(month_before)).select(
         "month_start",
         "item_id",
         "units",

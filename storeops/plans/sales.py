@@ -152,14 +152,18 @@ def category_revenue(t: StoreTables) -> DataFrame:
 
 def weekday_hour_heatmap(t: StoreTables) -> DataFrame:
     """Revenue per (weekday, hour), with the weekday's trading days and mean revenue per day."""
-    timed = _timed(t).withColumn("sale_date", F.to_date("created_at"))
-    cells = timed.groupBy(F.dayofweek("sale_date").alias("weekday"), F.hour("created_at").alias("hour")).agg(
+    # At most 24 rows a day: the day's first hour with sales marks it as a trading day.
+    by_hour = _timed(t).groupBy(F.to_date("created_at").alias("sale_date"), F.hour("created_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")
     )
-    days = timed.select("sale_date").distinct().groupBy(F.dayofweek("sale_date").alias("weekday")).agg(
-        F.count(F.lit(1)).alias("trading_days")
+    opens = F.col("hour") == F.min("hour").over(Window.partitionBy("sale_date"))
+    cells = by_hour.withColumn("opens", opens).groupBy(F.dayofweek("sale_date").alias("weekday"), "hour").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(26,2)").alias("revenue"),
+        F.count_if("opens").alias("opened"),
     )
-    return cells.join(days, "weekday").select(
+    return cells.withColumn("trading_days", F.sum("opened").over(Window.partitionBy("weekday"))).select(
         F.col("weekday").cast("int"),
         F.col("hour").cast("int"),
         "lines",
@@ -190,13 +194,13 @@ def year_over_year_monthly(t: StoreTables) -> DataFrame:
     cur = _timed(t).groupBy(F.year("created_at").alias("year"), F.month("created_at").alias("month")).agg(
         F.sum("revenue").alias("revenue")
     )
-    prev = cur.select((F.col("year") + 1).alias("year"), "month", F.col("revenue").alias("revenue_prev_year"))
+    year_before = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
     yoy = F.when(
         F.col("revenue_prev_year") != 0,
         F.col("revenue").cast("double") / F.col("revenue_prev_year").cast("double") - 1,
     )
     return (
-        cur.join(prev, ["year", "month"], "left")
+        cur.withColumn("revenue_prev_year", F.max("revenue").over(year_before))
         .select(F.col("year").cast("int"), F.col("month").cast("int"), "revenue", "revenue_prev_year", yoy.alias("yoy_change"))
         .orderBy("year", "month")
     )

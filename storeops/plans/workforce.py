@@ -202,17 +202,15 @@ def staff_revenue_ranking(t: StoreTables) -> DataFrame:
     """Per rostered employee: distinct orders, units, revenue and mean item price of the sales
     made during their shifts, ranked by revenue (gaps after ties).
 
-    Sales are matched to slots, not to people, and summed per slot; people then
-    receive the sums of their roster rows, so every person on duty gets full credit
-    without materialising the line x person product.  Distinct orders do not add up
-    across slots, so they are counted from distinct (employee, order) pairs.
+    Sales are matched to slots, not to people, and summed there; everyone on duty gets full
+    credit.  Distinct orders do not add up across slots, so orders are first grouped by the
+    set of slots they fall into: people then meet the few sets, never the orders.
     """
     priced = priced_lines(t.order_lines, t.menu_items).where(F.col("created_at").isNotNull())
-    slots = rostered_slots(t.rota, t.shift)
     roster = t.rota.select("shift_id", "date", "staff_id")
+    sums = [F.sum(c).alias(c) for c in ("lines", "quantity", "revenue", "price_sum")]
 
-    # One pass over the lines: partial sums per (order, sale date, second of day).  Lines
-    # of one order share a second or a few, so this is about one row per order.
+    # Partial sums per (order, sale date, second of day) enter the range join to slots.
     per_order_second = priced.groupBy(
         "order_id", F.to_date("created_at").alias("date"), second_of_day("created_at").alias("sec")
     ).agg(
@@ -221,38 +219,29 @@ def staff_revenue_ranking(t: StoreTables) -> DataFrame:
         F.sum("revenue").alias("revenue"),
         F.sum("item_price").alias("price_sum"),
     )
-    matched = match_to_slots(per_order_second, slots)
-    per_slot = matched.groupBy("shift_id", "date").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("price_sum").alias("price_sum"),
-    )
-    sums = (
-        per_slot.join(roster, ["shift_id", "date"])
+    matched = match_to_slots(per_order_second, rostered_slots(t.rota, t.shift))
+    per_order = matched.groupBy("order_id", "shift_id", "date").agg(*sums)
+    # Lines without an order number count in the sums but are no order: their set is empty.
+    slot = F.when(F.col("order_id").isNotNull(), F.struct("shift_id", "date"))
+    slots = F.array_sort(F.collect_set(slot).over(Window.partitionBy("order_id")))
+    per_set = per_order.withColumn("slots", slots).groupBy("slots", "shift_id", "date").agg(
+        F.count("order_id").alias("orders"), *sums
+    )
+    per_person = (
+        per_set.join(roster, ["shift_id", "date"])
+        .groupBy("staff_id", "slots")
+        .agg(F.max("orders").alias("orders"), *sums)
         .groupBy("staff_id")
-        .agg(
-            F.sum("lines").alias("pairs"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("revenue").cast("decimal(26,2)").alias("total_revenue"),
-            F.sum("price_sum").cast("decimal(30,2)").alias("price_sum"),
-        )
+        .agg(F.sum("orders").alias("total_orders"), *sums)
     )
-    order_slots = matched.where(F.col("order_id").isNotNull()).select("order_id", "shift_id", "date").distinct()
-    orders = (
-        order_slots.join(roster.distinct(), ["shift_id", "date"])
-        .select("staff_id", "order_id")
-        .distinct()
-        .groupBy("staff_id")
-        .agg(F.count(F.lit(1)).alias("total_orders"))
-    )
-
-    ranked = sums.join(orders, sums["staff_id"].eqNullSafe(orders["staff_id"]), "left").select(
-        sums["staff_id"],
-        F.coalesce(orders["total_orders"], F.lit(0)).alias("total_orders"),
-        "total_quantity",
-        "total_revenue",
-        F.round(F.col("price_sum") / F.col("pairs"), 6).cast("decimal(9,6)").alias("avg_item_price"),
+    # The mean in millionths, rounded half up once: a decimal division would round before it.
+    mean_price = F.expr("((CAST(price_sum AS DECIMAL(30,2)) * 2000000 + lines) DIV (2 * lines)) * 0.000001")
+    ranked = per_person.select(
+        "staff_id",
+        "total_orders",
+        F.col("quantity").alias("total_quantity"),
+        F.col("revenue").cast("decimal(26,2)").alias("total_revenue"),
+        mean_price.cast("decimal(9,6)").alias("avg_item_price"),
     )
     return ranked.withColumn(
         "revenue_rank", F.rank().over(Window.orderBy(F.col("total_revenue").desc())).cast("int")

@@ -5,11 +5,12 @@ from __future__ import annotations
 import itertools
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from support import data_dir
 
-from storeops.operators.cleaning import clean_order_lines
+from storeops.operators.cleaning import clean_order_lines, clean_shift_log, clean_shift_templates
 from storeops.plans import customers, menu, sales
 from storeops.plans.scheduling import shift_reallocation_plan
 from storeops.sources.tables import load_tables
@@ -88,6 +89,28 @@ def test_reallocation_keeps_givers_at_or_above_target(spark):
     assert given.where(F.col("from_week_hours") - F.col("given") < 25.0 - 1e-9).count() == 0
     assert plan.where(F.col("from_week_hours") <= 25.0).count() == 0
     took = plan.where(F.col("to_staff_id").isNotNull()).groupBy("week_start", "to_staff_id", "to_week_hours").agg(
-        F.sum("hours").alias("taken"), F.max("hours").alias("longest")
+        F.sum("hours").alias("taken")
     )
-    assert took.where(F.col("to_week_hours") + F.col("taken") - F.col("longest") >= 25.0 + 1e-9).count() == 0
+    assert took.where(F.col("to_week_hours") + F.col("taken") > 25.0 + 1e-9).count() == 0
+
+
+@pytest.mark.parametrize("size", ["odd", "sf0.01"])
+def test_reallocation_never_books_two_shifts_at_once(spark, size):
+    t = load_tables(spark, data_dir(size))
+    times = {r.shift_id: (r.start_sec, r.end_sec) for r in clean_shift_templates(t.shift).collect()}
+
+    def span(date, shift_id):
+        start, end = times[shift_id]
+        begin = date.toordinal() * 86400 + start
+        return begin, begin + (end - start) % 86400
+
+    busy = {}
+    for r in clean_shift_log(t.shift_log).distinct().collect():
+        if r.date and r.staff_id and None not in times.get(r.shift_id, (None,)):
+            busy.setdefault(r.staff_id, set()).add(span(r.date, r.shift_id))
+    moved = [r for r in shift_reallocation_plan(t).collect() if r.to_staff_id]
+    assert moved or size == "odd"
+    for r in moved:
+        begin, end = span(r.date, r.shift_id)
+        assert not any(b < end and begin < e for b, e in busy.get(r.to_staff_id, ()))
+        busy.setdefault(r.to_staff_id, set()).add((begin, end))
