@@ -67,9 +67,15 @@ def links(prints: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2
     twos = shared.where("n = 2").select("a", "b")
-    some = signed.join(shared.where(f"n BETWEEN 3 AND {PAIRWISE}").select("signature"), "signature")
+    # A signature stands for two values of its half: those find its fingerprints by two rows each, not 64.
+    halves = prints.select("fp", F.explode(F.expr(f"""array(fp & 4294967295,
+        shiftrightunsigned(fp, {HALF}) | shiftleft(1L, {HALF}))""")).alias("half"))
+    meant = shared.selectExpr("signature", "n", f"""explode(transform(array(0L, 1L), bit ->
+        (signature & 4294967295) | shiftleft(bit, CAST(shiftright(signature, {HALF}) % {HALF} AS INT))
+        | shiftleft(shiftright(signature, {HALF}) DIV {HALF}, {HALF}))) AS half""")
+    some = halves.join(meant.where(f"n BETWEEN 3 AND {PAIRWISE}"), "half").select("signature", "fp")
     pairs = some.withColumnRenamed("fp", "a").join(some.withColumnRenamed("fp", "b"), "signature").where("a < b")
-    crowded = signed.join(shared.where(f"n > {PAIRWISE}").select("signature"), "signature").select("fp").distinct()
+    crowded = halves.join(meant.where(f"n > {PAIRWISE}").select("half"), "half", "left_semi").select("fp").distinct()
     two_blanked = F.expr("""flatten(transform(sequence(0, 62), i -> transform(sequence(i + 1, 63), j ->
         struct(i * 64 + j AS bits, fp & ~(shiftleft(1L, i) | shiftleft(1L, j)) AS rest))))""")
     met = crowded.select("fp", F.explode(two_blanked).alias("key"))
