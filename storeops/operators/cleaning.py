@@ -17,12 +17,13 @@ def clean_order_lines(order_lines: DataFrame) -> DataFrame:
 
     Unparseable sale times (null, empty, ``N/A``, zero dates, impossible dates,
     day-first text) become NULL.  ``T`` between date and time and 1-6 fraction
-    digits are accepted; fractions are kept.
+    digits are accepted; fractions are kept.  Sale times that are typed already stay as they are.
     """
+    typed = dict(order_lines.dtypes)["created_at"] == "timestamp_ntz"
     return order_lines.select(
         "row_id",
         "order_id",
-        parse_sale_time("created_at").alias("created_at"),
+        "created_at" if typed else parse_sale_time("created_at").alias("created_at"),
         "item_id",
         "quantity",
         "cust_name",

@@ -232,6 +232,13 @@ def recipe_unit_cost(t: StoreTables) -> DataFrame:
     )
 
 
+def item_unit_costs(t: StoreTables) -> DataFrame:
+    """``unit_cost`` per menu ``item_id``: the recipe cost of its sku, the smallest if it has several."""
+    sku = t.menu_items.groupBy("item_id").agg(F.min("sku").alias("sku"))
+    costs = recipe_costs(t).select(F.col("recipe_id").alias("sku"), "unit_cost")
+    return sku.join(costs, "sku", "left").select("item_id", "unit_cost")
+
+
 def item_profit(t: StoreTables) -> DataFrame:
     """Units, revenue, ingredient cost per unit and profit per sold (item_id, item_name)."""
     sales = (
@@ -239,12 +246,9 @@ def item_profit(t: StoreTables) -> DataFrame:
         .groupBy("item_id", "item_name")
         .agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
     )
-    sku = t.menu_items.groupBy("item_id").agg(F.min("sku").alias("sku"))
-    costs = recipe_costs(t).select(F.col("recipe_id").alias("sku"), "unit_cost")
     profit = F.col("revenue") - F.col("units") * F.col("unit_cost")
     return (
-        sales.join(sku, "item_id", "left")
-        .join(costs, "sku", "left")
+        sales.join(item_unit_costs(t), "item_id", "left")
         .select("item_id", "item_name", "units", "revenue", "unit_cost", profit.cast("decimal(38,4)").alias("profit"))
     )
 

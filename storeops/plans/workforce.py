@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeops.functions.dates import second_of_day, week_start_sunday
@@ -18,6 +18,7 @@ from storeops.operators.cleaning import (
     CLEAN_LINES_CTE,
     CLEAN_LOG_CTE,
     CLEAN_SHIFTS_CTE,
+    clean_order_lines,
     clean_shift_log,
     clean_shift_templates,
 )
@@ -280,6 +281,12 @@ def staff_tenure_summary(t: StoreTables) -> DataFrame:
     )
 
 
+def paid_minutes() -> Column:
+    """Whole paid minutes of a matched log row; an overnight shift ends the next day."""
+    minutes = _truncating_div(F.col("length_sec"), 60)
+    return F.when(F.col("end_sec") < F.col("start_sec"), minutes + 1440).otherwise(minutes)
+
+
 def weekly_labor_cost(t: StoreTables) -> DataFrame:
     """Paid minutes and labour cost per employee per Sunday-start week.
 
@@ -287,10 +294,8 @@ def weekly_labor_cost(t: StoreTables) -> DataFrame:
     ``minutes * sal_per_hour / 60`` rounded half up to cents.
     """
     rows = matched_log_rows(t.staff, t.shift_log, t.shift)
-    minutes = _truncating_div(F.col("length_sec"), 60)
-    minutes = F.when(F.col("end_sec") < F.col("start_sec"), minutes + 1440).otherwise(minutes)
     weekly = rows.groupBy("staff_id", week_start_sunday("date").alias("week_start"), "sal_per_hour").agg(
-        F.sum(minutes).alias("paid_minutes")
+        F.sum(paid_minutes()).alias("paid_minutes")
     )
     cost = F.round(F.col("paid_minutes").cast("decimal(20,0)") * F.col("sal_per_hour") / 60, 2)
     return weekly.select(
@@ -319,21 +324,12 @@ def revenue_per_labor_hour(t: StoreTables) -> DataFrame:
     )
 
 
-def hourly_staffing_vs_sales(t: StoreTables) -> DataFrame:
-    """Per (sale date, hour): priced lines and revenue next to the distinct staff on duty.
-
-    A person is on duty in an hour when a roster row of theirs on that date has a
-    daytime shift overlapping the hour.  Both sides are small per day (at most 24 hour
-    rows of sales; roster rows of that date), so the date equi-join is cheap.
-    """
-    priced = priced_lines(t.order_lines, t.menu_items).where(F.col("created_at").isNotNull())
-    sales = priced.groupBy(F.to_date("created_at").alias("sale_date"), F.hour("created_at").alias("hour")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")
-    )
+def _staff_on_duty(t: StoreTables) -> DataFrame:
+    """Distinct rostered staff per (sale_date, hour) that a daytime shift of theirs overlaps."""
     templates = clean_shift_templates(t.shift).where(
         F.col("start_sec").isNotNull() & F.col("end_sec").isNotNull() & (F.col("end_sec") > F.col("start_sec"))
     )
-    duty = (
+    return (
         t.rota.where(F.col("staff_id").isNotNull() & F.col("date").isNotNull())
         .select("date", "shift_id", "staff_id")
         .join(templates.select("shift_id", "start_sec", "end_sec"), "shift_id")
@@ -345,8 +341,21 @@ def hourly_staffing_vs_sales(t: StoreTables) -> DataFrame:
         .groupBy("sale_date", F.col("hour").cast("int").alias("hour"))
         .agg(F.countDistinct("staff_id").alias("on_duty"))
     )
+
+
+def hourly_staffing_vs_sales(t: StoreTables) -> DataFrame:
+    """Per (sale date, hour): priced lines and revenue next to the distinct staff on duty.
+
+    A person is on duty in an hour when a roster row of theirs on that date has a
+    daytime shift overlapping the hour.  Both sides are small per day (at most 24 hour
+    rows of sales; roster rows of that date), so the date equi-join is cheap.
+    """
+    priced = priced_lines(t.order_lines, t.menu_items).where(F.col("created_at").isNotNull())
+    sales = priced.groupBy(F.to_date("created_at").alias("sale_date"), F.hour("created_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")
+    )
     on_duty = F.coalesce(F.col("on_duty"), F.lit(0))
-    return sales.join(duty, ["sale_date", "hour"], "left").select(
+    return sales.join(_staff_on_duty(t), ["sale_date", "hour"], "left").select(
         "sale_date",
         F.col("hour").cast("int").alias("hour"),
         "lines",
@@ -356,6 +365,37 @@ def hourly_staffing_vs_sales(t: StoreTables) -> DataFrame:
     )
 
 
+def peak_hour_staffing_gap(t: StoreTables) -> DataFrame:
+    """Per weekday and hour, till lines per rostered person and the person-hours missing.
+
+    The target is the store's own average of lines per person-hour, so the gaps add up to
+    0.  Only dates with a sale count.  Lines are summed per (date, hour) before anything else.
+    """
+    sales = (
+        clean_order_lines(t.order_lines)
+        .where(F.col("created_at").isNotNull())
+        .groupBy(F.to_date("created_at").alias("sale_date"), F.hour("created_at").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    open_day = F.max("lines").over(Window.partitionBy("sale_date")).alias("open_day")
+    per_hour = (
+        sales.join(_staff_on_duty(t), ["sale_date", "hour"], "full")
+        .select("*", open_day)
+        .where(F.col("open_day").isNotNull())
+        .groupBy(F.dayofweek("sale_date").alias("weekday"), "hour")
+        .agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"), F.coalesce(F.sum("on_duty"), F.lit(0)).alias("staff_hours"))
+    )
+    # At most 168 rows are left for the store-wide average.
+    store = Window.partitionBy()
+    lines, staff = F.col("lines").cast("double"), F.col("staff_hours").cast("double")
+    return (
+        per_hour.withColumn("target", F.try_divide(F.sum(lines).over(store), F.sum(staff).over(store)))
+        .withColumn("lines_per_person", F.try_divide(lines, staff))
+        .withColumn("staffing_gap", lines / F.col("target") - staff)
+        .select("weekday", "hour", "lines", "staff_hours", "lines_per_person", "target", "staffing_gap")
+    )
+
+
 def roster_vs_log_discrepancy(t: StoreTables) -> DataFrame:
     """Keys (date, shift, employee) whose planned roster rows differ from logged rows.
 
@@ -593,6 +633,21 @@ SELECT x.*, coalesce(d.on_duty, 0) AS on_duty,
   CASE WHEN coalesce(d.on_duty, 0) > 0 THEN CAST(x.revenue AS DOUBLE) / d.on_duty END AS revenue_per_staff
 FROM sales x LEFT JOIN duty d ON x.sale_date = d.sale_date AND x.hour = d.hour"""
 
+PEAK_HOUR_STAFFING_GAP_SQL = f"""WITH {CLEAN_LINES_CTE}, {CLEAN_SHIFTS_CTE},
+sold AS (SELECT CAST(created_at AS DATE) AS day, CAST(hour(created_at) AS INTEGER) AS hour FROM lines WHERE created_at IS NOT NULL),
+slots AS (SELECT day, CAST(h AS INTEGER) AS hour FROM (SELECT DISTINCT day FROM sold), range(24) AS r(h)),
+duty AS (SELECT x.day, x.hour, count(DISTINCT r.staff_id) AS n
+  FROM slots x JOIN rota r ON r.date = x.day JOIN shifts s ON r.shift_id = s.shift_id
+  WHERE s.end_sec > s.start_sec AND s.start_sec < (x.hour + 1) * 3600 AND s.end_sec > x.hour * 3600 GROUP BY ALL),
+till AS (SELECT day, hour, count(*) AS n FROM sold GROUP BY ALL),
+w AS (SELECT CAST(dayofweek(x.day) + 1 AS INTEGER) AS weekday, x.hour, CAST(coalesce(sum(t.n), 0) AS BIGINT) AS lines,
+  CAST(coalesce(sum(d.n), 0) AS BIGINT) AS staff_hours
+  FROM slots x LEFT JOIN till t ON t.day = x.day AND t.hour = x.hour LEFT JOIN duty d ON d.day = x.day AND d.hour = x.hour GROUP BY 1, 2),
+g AS (SELECT CAST(sum(lines) AS DOUBLE) / nullif(sum(staff_hours), 0) AS target FROM w)
+SELECT weekday, hour, lines, staff_hours, CAST(lines AS DOUBLE) / nullif(staff_hours, 0) AS lines_per_person, target,
+  lines / target - staff_hours AS staffing_gap
+FROM w, g WHERE lines > 0 OR staff_hours > 0"""
+
 ROSTER_VS_LOG_DISCREPANCY_SQL = f"""WITH {CLEAN_LOG_CTE},
 p AS (SELECT date, shift_id, staff_id, count(*) AS n FROM rota
       WHERE date IS NOT NULL AND shift_id IS NOT NULL AND staff_id IS NOT NULL GROUP BY ALL),

@@ -67,11 +67,15 @@ from storeops.plans.sales import (
     weekday_hour_heatmap,
     year_over_year_monthly,
 )
+from storeops.plans.finance import monthly_profit_and_loss
+from storeops.plans.offers import customer_item_offers
+from storeops.plans.prices import item_price_history, price_change_impact, revenue_at_sale_price
 from storeops.plans.workforce import (
     hourly_staffing_vs_sales,
     hours_ranking,
     overlapping_shift_assignments,
     overtime,
+    peak_hour_staffing_gap,
     revenue_per_labor_hour,
     roster_vs_log_discrepancy,
     shared_shifts,
@@ -97,7 +101,7 @@ from storeops.plans.quality import (
 )
 from storeops.plans.audit import late_arrival_audit
 from storeops.plans.scheduling import shift_reallocation_plan
-from storeops.sources.tables import create_store_tables, load_tables, table_path
+from storeops.sources.tables import create_store_tables, load_tables, read_price_changes, table_path
 from storeops.streaming.ingest import ingest_available, line_table
 from storeops.streaming.revenue import hourly_revenue_stream, sliding_hour_revenue_stream
 from storeops.streaming.sessions import customer_visit_sessions
@@ -629,3 +633,33 @@ def run_shift_reallocation_plan(spark: SparkSession, base_dir: str) -> DataFrame
 def run_staff_no_show_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Planned shifts, logged shifts, no-shows and unplanned shifts per employee."""
     return staff_no_show_rate(load_tables(spark, base_dir))
+
+
+def run_peak_hour_staffing_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Till lines per rostered person by weekday and hour, and where people are missing."""
+    return peak_hour_staffing_gap(load_tables(spark, base_dir))
+
+
+def run_monthly_profit_and_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue less ingredient cost and wages."""
+    return monthly_profit_and_loss(load_tables(spark, base_dir))
+
+
+def run_customer_item_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three menu items per named customer that they have not bought yet."""
+    return customer_item_offers(load_tables(spark, base_dir))
+
+
+def run_item_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The periods in which each item had one price."""
+    return item_price_history(read_price_changes(spark, base_dir))
+
+
+def run_revenue_at_sale_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue per item at the price of the day of sale."""
+    return revenue_at_sale_price(load_tables(spark, base_dir).order_lines, read_price_changes(spark, base_dir))
+
+
+def run_price_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and revenue in the four weeks before and after each price change."""
+    return price_change_impact(load_tables(spark, base_dir).order_lines, read_price_changes(spark, base_dir))

@@ -94,6 +94,14 @@ SHIFT_LOG = _struct(
     ("staff_id", StringType()),
 )
 
+#: Prices as entered in the back office; the source schema declares no constraints for them.
+PRICE_CHANGES = _struct(
+    ("change_id", LongType()),
+    ("item_id", StringType()),
+    ("valid_from", DateType()),
+    ("new_price", DecimalType(5, 2)),
+)
+
 #: Table name -> declared raw schema, in the order the source schema defines them.
 SCHEMAS: dict[str, StructType] = {
     "ingredients": INGREDIENTS,

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeops.schemas import SCHEMAS, TABLE_NAMES
+from storeops.schemas import PRICE_CHANGES, SCHEMAS, TABLE_NAMES
 
 
 def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -64,6 +64,11 @@ def load_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet", option
     return StoreTables(**{name: read_table(spark, base_dir, name, fmt, options) for name in TABLE_NAMES})
 
 
+def read_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The back office's price entries, with their declared schema."""
+    return spark.read.schema(PRICE_CHANGES).parquet(table_path(base_dir, "price_changes"))
+
+
 def catalog_tables(spark: SparkSession, database: str) -> StoreTables:
     """The nine tables as previously published to ``database`` by :func:`create_store_tables`."""
     return StoreTables(**{name: spark.table(f"{database}.{name}") for name in TABLE_NAMES})

@@ -20,7 +20,7 @@ def data_dir(scale: str) -> str:
 def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     """Run reference SQL over the raw tables of ``base_dir``, registered as views."""
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "price_changes"):
         path = os.path.join(base_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)

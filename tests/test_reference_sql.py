@@ -22,6 +22,9 @@ MODULES = [
     "storeops.plans.sales",
     "storeops.plans.customers",
     "storeops.plans.menu",
+    "storeops.plans.prices",
+    "storeops.plans.offers",
+    "storeops.plans.finance",
     "storeops.plans.quality",
     "storeops.plans.jobs",
     "storeops.plans.audit",
@@ -45,7 +48,7 @@ CASES = _cases()
 
 
 def test_every_sql_has_a_report():
-    assert len(CASES) >= 78
+    assert len(CASES) >= 84
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
