@@ -31,6 +31,7 @@ BATCH = sorted(
 )
 # Reports whose cross join is the requested product or a join to a one-row aggregate.
 CROSS_JOIN_OK = {
+    "price_change_impact",
     "workload_rebalance",
     "lapsed_customers",
     "lapsed_named_customers",
