@@ -21,6 +21,8 @@ from storeops.llm.storage import written
 
 #: Pages of each host that its wrapper is inferred from, at most.
 SAMPLE = 16
+#: Share of the text outside menus and the like that the article's container must hold.
+NEARLY_ALL = 0.98
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
@@ -53,7 +55,7 @@ def tokens(html: str) -> Iterator[tuple[str, bool, str]]:
                     depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
                     del stack[depth or len(stack):]
                 else:
-                    name = " ".join(a or b or c for a, b, c in _NAME.findall(attributes))
+                    name = " ".join(a or b or c for a, b, c in _NAME.findall(attributes)).replace("/", "|")
                     _, path, outside = stack[-1]
                     stack.append((tag, f"{path}/{tag}{'.' + name if name else ''}", outside or tag in _OUTSIDE or bool(_ASIDE.search(name))))
             if tag not in _INLINE:
@@ -102,15 +104,22 @@ def infer_wrapper(pages: list[list[tuple[str, bool, str]]]) -> list[dict]:
 
 
 def article_path(wrapper: list[dict]) -> str | None:
-    """The container that holds the article: an ``article`` or ``main``, or else most slot text."""
+    """The container that holds the article: an ``article`` or ``main``, or else the lowest with nearly all text.
+
+    A list, table or figure is part of an article and never the whole of it.
+    """
     sizes: Counter[str] = Counter()
     for item in wrapper:
         if not item["outside"]:
             sizes[item["path"]] += item["size"] * (1 if item["text"] is None else 0.5)
     named = {path: n for path, n in sizes.items() if re.search(r"/(article|main)\b", path)}
     best = max(named or sizes, key=(named or sizes).get, default=None)
-    found = best and re.match(r".*?/(?:article|main)\b[^/]*", best)
-    return found[0] if found else best
+    if named:
+        return re.match(r".*?/(?:article|main)\b[^/]*", best)[0]
+    while best and (re.search(r"/(?:ul|ol|table|figure)\b[^/]*$", best) or sum(
+            n for path, n in sizes.items() if (path + "/").startswith(best + "/")) < NEARLY_ALL * sizes.total()):
+        best = best.rpartition("/")[0]
+    return best
 
 
 def main_text(html: str | None, path: str | None) -> str:

@@ -221,3 +221,15 @@ def test_main_text_leaves_out_all_but_the_article(spark):
             (3, "http://b.example/", plain), (4, None, None), (5, "not a url", ""), (6, "http://a.example/3", plain)]
     got = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: "A & B One two three", 2: "A & B One two 3", 3: "Only <this>", 4: "", 5: "", 6: "Only <this>"}
+
+
+def _main_text(html: str) -> str:
+    return page_text.main_text(html, page_text.article_path(page_text.infer_wrapper([page_text.blocks(html)])))
+
+
+@pytest.mark.parametrize("html", [
+    "<body><nav>Menu</nav><div class=content><p>short text</p><ul><li>a long list<li>of many words<li>and more</ul></div>",
+    "<body><nav>Menu</nav><div class=intro>short text</div><div class=w-1/2><p>a long list<p>of many words<p>and more</div>",
+    "<body><nav>Menu</nav><section id=a><p>short text</section><section id=b>a long list<p>of many words<p>and more</section>"])
+def test_main_text_joins_the_parts_of_an_article(html):
+    assert _main_text(html) == "short text a long list of many words and more"
