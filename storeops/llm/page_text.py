@@ -35,15 +35,19 @@ _ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|login|masthead"
     r"|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promotion|related|replies|responses|share|sharing"
     r"|sidebar|social|sponsored|sponsor|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Containers whose names describe the page's layout, not what they hold.
+_WHOLE = frozenset("html body main article".split())
+#: Names of the readers' replies, which may be longer than the article.
+_REPLIES = re.compile(r"(?:^|\s)(?:comments?(?:[_-]?(?:area|list|section|thread|wrapper))?|replies|responses|disqus[\w-]*)(?:$|\s)", re.I)
 
 
-def tokens(html: str) -> Iterator[tuple[str, bool, str]]:
-    """(path, outside, text) per run of text; an empty text ends a block.
+def tokens(html: str) -> Iterator[tuple[str, tuple[int, ...] | None, str]]:
+    """(path, doubts, text) per run of text; an empty text ends a block.
 
-    The path names the open containers; ``outside`` tells that one of them is a menu, form,
-    advert or the like.
+    The path names the open containers.  ``doubts`` is None inside a menu, form or the like;
+    otherwise it has the positions of the open containers that only their names call so.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    stack: list[tuple[str, str, tuple[int, ...] | None]] = [("", "", ())]
     for match in _TOKEN.finditer(html):
         _, closing, tag, attributes, text = match.groups()
         if text:
@@ -56,25 +60,38 @@ def tokens(html: str) -> Iterator[tuple[str, bool, str]]:
                     del stack[depth or len(stack):]
                 else:
                     name = " ".join(a or b or c for a, b, c in _NAME.findall(attributes)).replace("/", "|")
-                    _, path, outside = stack[-1]
-                    stack.append((tag, f"{path}/{tag}{'.' + name if name else ''}", outside or tag in _OUTSIDE or bool(_ASIDE.search(name))))
+                    _, path, doubts = stack[-1]
+                    if tag in _OUTSIDE or tag not in _WHOLE and _REPLIES.search(name):
+                        doubts = None
+                    elif doubts is not None and tag not in _WHOLE and _ASIDE.search(name):
+                        doubts += (match.start(),)
+                    stack.append((tag, f"{path}/{tag}{'.' + name if name else ''}", doubts))
             if tag not in _INLINE:
                 yield stack[-1][1], stack[-1][2], ""
 
 
 def blocks(html: str) -> list[tuple[str, bool, str]]:
-    """(path, outside, text) of each block, references decoded and white space made single."""
+    """(path, outside, text) of each block, references decoded and white space made single.
+
+    ``outside`` tells that the block is in a menu, form, advert or the like.  The name of a
+    container does not count if it holds most of the page's text.
+    """
     found, open_block = [], []
-    for path, outside, text in tokens(html):
+    for path, doubts, text in tokens(html):
         if text:
             open_block.append(text)
-            place = path, outside
+            place = path, doubts
         elif open_block:
             found.append((*place, " ".join(unescape("".join(open_block)).split())))
             open_block = []
     if open_block:
         found.append((*place, " ".join(unescape("".join(open_block)).split())))
-    return [b for b in found if b[2]]
+    sizes: Counter[int] = Counter()
+    for _, doubts, text in found:
+        for doubt in doubts or ():
+            sizes[doubt] += len(text)
+    most = sum(len(text) for _, _, text in found) / 2
+    return [(path, doubts is None or any(sizes[d] <= most for d in doubts), text) for path, doubts, text in found if text]
 
 
 def infer_wrapper(pages: list[list[tuple[str, bool, str]]]) -> list[dict]:

@@ -233,3 +233,12 @@ def _main_text(html: str) -> str:
     "<body><nav>Menu</nav><section id=a><p>short text</section><section id=b>a long list<p>of many words<p>and more</section>"])
 def test_main_text_joins_the_parts_of_an_article(html):
     assert _main_text(html) == "short text a long list of many words and more"
+
+
+@pytest.mark.parametrize("html", [
+    "<body class=right-sidebar><div class=sidebar>Links</div><div>The text of the page</div>",
+    "<body class='single has-comments'><article class='post comments-open'>The text of the page</article><div id=comments>First!</div>",
+    "<body><div class=menu>Menu</div><div class='page with-sidebar'><p>The text of the page<div class=sidebar>Links</div></div>",
+    "<body><div>The text of the page</div><div class=comments>A reply that is longer than the page's own text</div>"])
+def test_names_that_describe_the_layout_hide_no_text(html):
+    assert _main_text(html) == "The text of the page"
