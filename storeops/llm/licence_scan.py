@@ -3,8 +3,9 @@
 A sparse logistic regression over hashed words and word pairs tells the families and an
 unknown class apart.  It learns from stretches of the notices below and, for the unknown
 class, from a bounded sample of the corpus's own paragraphs.  Half the examples are held
-out to calibrate how sure it must be.  A paragraph counts only if the words it shares with
-a notice of the predicted family confirm it.  All of it runs on Spark's SQL and ML functions.
+out to calibrate how sure it must be.  A place counts only if the words it shares with a
+notice of the predicted family confirm it.  Line breaks do not matter, as notices are often
+wrapped.  All of it runs on Spark's SQL and ML functions.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ NOTICES = {
 UNKNOWN = "unknown"
 #: Documents whose paragraphs serve as examples of the unknown class, at most.
 SAMPLED = 300
-#: Share of a notice's word pairs that a paragraph must have.
+#: Share of a notice's word pairs that a place must have.
 CONFIRMED = 0.8
 FEATURES = 1 << 14
 
@@ -102,30 +103,49 @@ def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
     return model, max(0.5, min(0.9, highest))
 
 
+def _anchors(docs: DataFrame) -> list[tuple]:
+    """(word, offset, length, family, pairs) of the words by which each notice is looked up.
+
+    They are its longest words, as many as it takes for a text without any of them to lack
+    too many of the notice's word pairs.
+    """
+    found = []
+    for row in _notices(docs).withColumn("pairs", F.array_distinct(_pairs("words"))).collect():  # as many rows as there are notices
+        chosen: set[str] = set()
+        for word in sorted(set(row.words), key=lambda w: (-len(w), w)):
+            if sum(chosen.isdisjoint(pair.split(" ")) for pair in row.pairs) < CONFIRMED * len(row.pairs):
+                break
+            chosen.add(word)
+        found += [(word, offset, len(row.words), row.family, row.pairs) for offset, word in enumerate(row.words) if word in chosen]
+    return found
+
+
 def scan(docs: DataFrame, model: LogisticRegressionModel, least: float) -> DataFrame:
-    """Per paragraph with a confirmed notice: ``doc_id``, ``paragraph``, ``family``, ``score``."""
-    pairs = _notices(docs).withColumn("pairs", _pairs("words"))
-    known = {family: [r.pairs for r in rows] for family, rows in _by_family(pairs).items()}
+    """Places with a confirmed notice: ``doc_id``, ``row``, ``begin`` and ``end`` in words, ``family``, ``score``.
+
+    One notice can be found at several places that overlap.
+    """
+    anchors = _anchors(docs)
+    reach = 2 * max(length for _, _, length, _, _ in anchors) + 4
+    known = F.broadcast(docs.sparkSession.createDataFrame(anchors, "word string, offset int, length int, notice string, known array<string>"))
+    places = F.array_compact(F.transform("all", lambda word, at: F.when(word.isin(sorted({a[0] for a in anchors})), at)))
+    around = F.transform(places, lambda at: F.struct(
+        F.get("all", at).alias("word"), at.alias("at"), F.least(at, F.lit(reach)).alias("before"),
+        F.slice("all", F.greatest(at - reach, F.lit(0)) + 1, F.lit(2 * reach)).alias("around")))
+    # The outer form keeps Spark from looking for the places twice, to leave out documents without any.
+    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _words(F.col("text")).alias("all")).select(
+        "doc_id", "row", F.inline_outer(around)).join(known, "word")
+    # Words may be added to a notice, so its pairs are looked for a little beyond its length.
+    part = lambda slack: (f"slice(around, greatest(before - offset - {slack}, 0) + 1, "
+                          f"length + {slack} + least(before - offset, {slack}))")
+    found = found.withColumn("words", F.expr(part("(4 + length div 4)"))).withColumn("near", _pairs("words")).where(
+        F.size(F.array_intersect("near", "known")) >= CONFIRMED * F.size("known")).withColumn("words", F.expr(part("0")))
     families = F.array(*[F.lit(f) for f in [UNKNOWN, *NOTICES]])
-    # Only a paragraph that shares a word pair with a notice can be confirmed, so only those are classified.
-    every = F.array(*[F.lit(p) for p in sorted({p for notices in known.values() for notice in notices for p in notice})])
-    likely = _paragraphs(docs).where(F.arrays_overlap(_pairs("words"), every))
-    scored = model.transform(_features(likely).select("doc_id", "paragraph", "pairs", "features"))
-    scored = scored.select("doc_id", "paragraph", "pairs", F.element_at(families, F.col("prediction").cast("int") + 1).alias("family"),
-                           F.array_max(vector_to_array("probability")).alias("score"))
-    confirmed = F.lit(False)
-    for family, notices in known.items():
-        for notice in notices:
-            shared = F.size(F.array_intersect("pairs", F.array(*[F.lit(p) for p in notice])))
-            confirmed = confirmed | ((F.col("family") == family) & (shared >= CONFIRMED * len(set(notice))))
-    return scored.where((F.col("family") != UNKNOWN) & (F.col("score") >= least)).where(confirmed).drop("pairs")
-
-
-def _by_family(pairs: DataFrame) -> dict[str, list]:
-    found: dict[str, list] = {}
-    for row in pairs.select("family", "pairs").collect():  # as many rows as there are notices
-        found.setdefault(row.family, []).append(row)
-    return found
+    scored = model.transform(_features(found)).select(
+        "doc_id", "row", (F.col("at") - F.col("offset")).alias("begin"), (F.col("at") - F.col("offset") + F.col("length") - 1).alias("end"),
+        "notice", F.element_at(families, F.col("prediction").cast("int") + 1).alias("family"),
+        F.array_max(vector_to_array("probability")).alias("score"))
+    return scored.where((F.col("family") == F.col("notice")) & (F.col("score") >= least)).drop("notice")
 
 
 def document_licences(docs: DataFrame) -> DataFrame:
@@ -134,8 +154,13 @@ def document_licences(docs: DataFrame) -> DataFrame:
     Null and empty texts have none.  Rows with the same id are taken together.
     """
     model, least = train(docs)
-    found = scan(docs, model, least).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.array_sort(F.collect_set("family")).alias("licences"), F.count("*").alias("n_notices"), F.min("score").alias("score"))
+    apart = F.aggregate(
+        F.array_sort(F.collect_set(F.struct("begin", "end"))), F.struct(F.lit(0).alias("n"), F.lit(-1 << 30).alias("end")),
+        lambda seen, place: F.struct((seen.n + (place.begin > seen.end).cast("int")).alias("n"), F.greatest(seen.end, place.end).alias("end")),
+        lambda seen: seen.n)
+    notices = scan(docs, model, least).groupBy("doc_id", "row", "family").agg(apart.alias("n"), F.max("score").alias("score"))
+    found = notices.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.array_sort(F.collect_set("family")).alias("licences"), F.sum("n").alias("n_notices"), F.min("score").alias("score"))
     return docs.select("doc_id").distinct().join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
         "doc_id", F.coalesce("licences", F.array().cast("array<string>")).alias("licences"),
         F.coalesce("n_notices", F.lit(0)).alias("n_notices"), "score")

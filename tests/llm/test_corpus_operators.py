@@ -212,6 +212,20 @@ def test_licence_notices_are_found_and_others_are_not(docs):
     assert got == {1000: ["MIT"], 1001: ["CC"]}
 
 
+def test_wrapped_licence_notices_are_found(docs):
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n")
+    bsd = (" * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n"
+           " * are met:\n")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
+           "in the Software without restriction, including without limitation the rights\n")
+    rows = [(1000, gpl), (1001, "Some words.\n" + bsd), (1002, mit), (1003, mit.replace(" ", "\n")), (1004, bsd + gpl + bsd),
+            (1005, "Licensed under the MIT license.\nLicensed under the 3-clause BSD License.")]
+    asked = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: (r.licences, r.n_notices) for r in licence_scan.document_licences(asked).collect() if r.licences}
+    assert got == {1000: (["GPL"], 1), 1001: (["BSD"], 1), 1002: (["MIT"], 1), 1003: (["MIT"], 1), 1004: (["BSD", "GPL"], 3), 1005: (["BSD", "MIT"], 2)}
+
+
 def test_main_text_leaves_out_all_but_the_article(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div class='cookie notice'>We use</div>"
             "<div id=content><h1>A &amp;  B</h1><p>One <b>t</b>wo<br>three</p><form>Mail</form>"
