@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 BITS = 128
+#: Bits by which the fingerprints of near copies differ at most.
+NEAR = 11
 
 
 def fingerprint(text: str) -> bytes:
@@ -111,12 +114,20 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 3) -> Dat
     """Pairs of ``query`` and ``found`` fingerprints that differ in ``radius`` bits or fewer.
 
     Both tables have a hexadecimal ``fingerprint``; equal ones count once.  There are four
-    tables, each led by another block of 32 bits: within three bits one block is equal, so
-    each search reads only the rows with its own leading block, and compares all bits.
+    tables, each led by another block of 32 bits: one block differs by a quarter of the radius
+    at most.  So each query looks up its own leading block and those with so many bits
+    flipped, and compares all bits.  Up to 529 look-ups a table make this a search for few queries.
     """
-    if not 0 <= radius < 4:
-        raise ValueError("radius must be from 0 to 3")
+    if not 0 <= radius < 12:
+        raise ValueError("radius must be from 0 to 11")
+    flips = [sum(1 << bit for bit in bits) for n in range(radius // 4 + 1) for bits in combinations(range(32), n)]
     blocks = lambda df, name: df.select(F.col("fingerprint").alias(name)).distinct().select(
         name, F.posexplode(F.array(*[_half(F.col(name), 1 + 8 * b) for b in range(4)])).alias("table", "block"))
-    apart = sum((F.bit_count(_half(F.col("query"), 1 + 8 * b).bitwiseXOR(_half(F.col("found"), 1 + 8 * b))) for b in range(4)), F.lit(0))
-    return blocks(queries, "query").join(blocks(prints, "found"), ["table", "block"]).where(apart <= radius).select("query", "found").distinct()
+    asked = blocks(queries, "query").select("query", "table", "block", F.explode(F.array(*[F.lit(f).cast("long") for f in flips])).alias("flip")).select(
+        "query", "table", F.col("block").bitwiseXOR(F.col("flip")).alias("block"))
+    apart = [F.bit_count(_half(F.col("query"), 1 + 8 * b).bitwiseXOR(_half(F.col("found"), 1 + 8 * b))) for b in range(4)]
+    # A pair that meets in several tables counts in the first.
+    first = F.array_position(F.array(*[a <= radius // 4 for a in apart]), F.lit(True)) - 1
+    # Spark does not foresee how many rows the flips make, and would take them for small enough to broadcast.
+    return asked.hint("merge").join(blocks(prints, "found"), ["table", "block"]).where(
+        (sum(apart, F.lit(0)) <= radius) & (F.col("table") == first)).select("query", "found")

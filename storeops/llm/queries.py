@@ -67,11 +67,11 @@ def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's fingerprint, how an edit moves it, and for every 50th id how many
-    documents (itself included) have one within three bits."""
+    documents (itself included) have one within ``NEAR`` bits."""
     prints = written(fingerprints.edited_fingerprints(_documents(spark, base_dir)))
     asked = prints.where("doc_id % 50 = 0")
     times = prints.groupBy("fingerprint").agg(F.count("*").alias("times"))
-    found = fingerprints.within_radius(asked, prints).join(times, F.col("found") == F.col("fingerprint"))
+    found = fingerprints.within_radius(asked, prints, fingerprints.NEAR).join(times, F.col("found") == F.col("fingerprint"))
     near = found.groupBy("query").agg(F.sum("times").alias("n_near"))
     counted = asked.select("doc_id", "fingerprint").join(near, F.col("fingerprint") == F.col("query")).select(
         F.col("doc_id").alias("_id"), "n_near")

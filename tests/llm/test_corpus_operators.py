@@ -190,6 +190,16 @@ def test_block_tables_find_all_within_the_radius(spark):
     assert got == {(f"{a:032x}", f"{b:032x}") for a in prints for b in prints if (a ^ b).bit_count() <= 3}
 
 
+@pytest.mark.parametrize("radius", [7, 11])
+def test_wide_searches_find_each_near_print_once(spark, radius):
+    rng = random.Random(8)
+    prints = [rng.getrandbits(128) for _ in range(10)]
+    prints += [p ^ sum(1 << b for b in rng.sample(range(128), n)) for p in prints for n in (2, 6, 7, 8, 11, 12)]
+    df = spark.createDataFrame([(f"{p:032x}",) for p in prints], "fingerprint string")
+    got = sorted((r.query, r.found) for r in fingerprints.within_radius(df.limit(10), df, radius).collect())
+    assert got == sorted((f"{a:032x}", f"{b:032x}") for a in prints[:10] for b in prints if (a ^ b).bit_count() <= radius)
+
+
 def test_shards_hold_every_sequence_at_its_slot(docs, empty, tmp_path):
     rows = token_shards.write_shards(docs, str(tmp_path), VOCABULARY, length=64, shard_sequences=20).collect()
     assert sorted(r.slot for r in rows) == list(range(len(rows)))
