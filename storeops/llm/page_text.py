@@ -24,8 +24,12 @@ SAMPLE = 16
 #: Share of the text outside menus and the like that the article's container must hold.
 NEARLY_ALL = 0.98
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+#: Elements that are left out with all they hold, by the pattern of their end.
+_SKIPPED = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I)
+            for tag in "script style noscript template svg title select textarea button".split()}
+#: Those that last to the end of the page if they have no end tag; of the others only the tag is left out.
+_UNENDING = frozenset("script style textarea".split())
 _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol table dialog figure".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code em i kbd mark q s small span strong sub sup time u var font wbr".split())
@@ -41,19 +45,35 @@ _WHOLE = frozenset("html body main article".split())
 _REPLIES = re.compile(r"(?:^|\s)(?:comments?(?:[_-]?(?:area|list|section|thread|wrapper))?|replies|responses|disqus[\w-]*)(?:$|\s)", re.I)
 
 
+def _parts(html: str) -> Iterator[tuple[str, str, str, str]]:
+    """(slash, tag, attributes, text) of each tag and text outside skipped elements."""
+    at, unclosed = 0, set()
+    while at < len(html):
+        match = _TOKEN.match(html, at)
+        at = match.end()
+        tag = (match[2] or "").lower()
+        if tag not in _SKIPPED:
+            yield match[1], tag, match[3], match[4]
+        elif not match[1] and not match[3].endswith("/") and tag not in unclosed:
+            if end := _SKIPPED[tag].search(html, at):
+                at = end.end()
+            elif tag in _UNENDING:
+                return
+            else:
+                unclosed.add(tag)
+
+
 def tokens(html: str) -> Iterator[tuple[str, tuple[int, ...] | None, str]]:
     """(path, doubts, text) per run of text; an empty text ends a block.
 
     The path names the open containers.  ``doubts`` is None inside a menu, form or the like;
-    otherwise it has the positions of the open containers that only their names call so.
+    otherwise it has the numbers of the open containers that only their names call so.
     """
     stack: list[tuple[str, str, tuple[int, ...] | None]] = [("", "", ())]
-    for match in _TOKEN.finditer(html):
-        _, closing, tag, attributes, text = match.groups()
+    for number, (closing, tag, attributes, text) in enumerate(_parts(html)):
         if text:
             yield stack[-1][1], stack[-1][2], text
         elif tag:
-            tag = tag.lower()
             if tag in _CONTAINERS:
                 if closing:
                     depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
@@ -64,7 +84,7 @@ def tokens(html: str) -> Iterator[tuple[str, tuple[int, ...] | None, str]]:
                     if tag in _OUTSIDE or tag not in _WHOLE and _REPLIES.search(name):
                         doubts = None
                     elif doubts is not None and tag not in _WHOLE and _ASIDE.search(name):
-                        doubts += (match.start(),)
+                        doubts += (number,)
                     stack.append((tag, f"{path}/{tag}{'.' + name if name else ''}", doubts))
             if tag not in _INLINE:
                 yield stack[-1][1], stack[-1][2], ""

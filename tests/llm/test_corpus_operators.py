@@ -266,3 +266,11 @@ def test_main_text_joins_the_parts_of_an_article(html):
     "<body><div>The text of the page</div><div class=comments>A reply that is longer than the page's own text</div>"])
 def test_names_that_describe_the_layout_hide_no_text(html):
     assert _main_text(html) == "The text of the page"
+
+
+@pytest.mark.parametrize("html", [
+    "<html><head><title>t</title><meta charset=utf-8><body><p>The text of the page",
+    "<title>t</title><p>The text <svg viewBox='0 0 1 1'/>of the page<svg><text>x</text></svg>",
+    "<body><p>The text <button>of the page", "<body><p>The text of the page<script>var a = '<p>no';"])
+def test_elements_without_an_end_tag_hide_no_text(html):
+    assert _main_text(html) == "The text of the page"
