@@ -1,26 +1,31 @@
 """The main text of web pages, by wrappers inferred from the pages of each host.
 
 A page is a stream of tokens: container tags with their names, and texts.  Aligning the
-streams of some pages of a host, one after another, gives a wrapper without unions: tokens
+streams of a host's pages of one layout, one after another, gives a wrapper without unions: tokens
 that all pages share, optional ones that some lack, groups that repeat, and slots where
-the text differs.  The container whose slots hold most text is the host's article.
+the text differs.  The container that holds nearly all their text is the article.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
 from html import unescape
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from storeops.llm.storage import written
 
-#: Pages of each host that its wrapper is inferred from, at most.
-SAMPLE = 16
+#: Wrappers that a task holds before it passes them on.
+HELD = 2000
+#: Groups in which the wrappers of a layout are merged first.
+PARTS = 1024
 #: Share of the text outside menus and the like that the article's container must hold.
 NEARLY_ALL = 0.98
 _TOKEN = re.compile(
@@ -114,9 +119,41 @@ def blocks(html: str) -> list[tuple[str, bool, str]]:
     return [(path, doubts is None or any(sizes[d] <= most for d in doubts), text) for path, doubts, text in found if text]
 
 
+def layout(page: list[tuple[str, bool, str]]) -> str:
+    """A digest of the containers of a page's text, down to its article; lists, tables and figures do not count."""
+    paths = {re.sub(r"(/(?:article|main)\b|/(?:ul|ol|table|figure)\b).*", lambda m: m[0] if m[0].startswith(("/article", "/main")) else "", b[0])
+             for b in page if not b[1]}
+    return xxhash.xxh3_128_hexdigest("\n".join(sorted(paths)))
+
+
+def merge_wrappers(old: list[dict], new: list[dict]) -> list[dict]:
+    """The wrapper of the pages of both; a page's own items are a wrapper too.
+
+    Optional items of a container that came before count as its repetitions, so a wrapper
+    does not grow with the number of pages.
+    """
+    merged = []
+    match = SequenceMatcher(None, [w["path"] for w in old], [i["path"] for i in new], autojunk=False)
+    for kind, a, b, c, d in match.get_opcodes():
+        if kind == "equal":
+            for one, other in zip(old[a:b], new[c:d]):
+                merged.append(one | dict(text=one["text"] if one["text"] == other["text"] else None, optional=one["optional"] or other["optional"],
+                                         repeated=one["repeated"] or other["repeated"], size=one["size"] + other["size"]))
+        else:
+            merged += [w | dict(optional=True) for w in old[a:b] + new[c:d]]
+    wrapper, first = [], {}
+    for item in merged:
+        before = first.setdefault(item["path"], item)
+        if item["optional"] and before is not item:
+            before.update(repeated=True, text=None, size=before["size"] + item["size"])
+        else:
+            wrapper.append(item)
+    return wrapper
+
+
 def infer_wrapper(pages: list[list[tuple[str, bool, str]]]) -> list[dict]:
     """Items of the wrapper in page order: ``path``, ``text`` (None for a slot), ``optional``, ``repeated``, ``size``."""
-    wrapper: list[dict] | None = None
+    wrappers = []
     for page in pages:
         items: list[dict] = []
         for path, outside, text in page:
@@ -124,20 +161,8 @@ def infer_wrapper(pages: list[list[tuple[str, bool, str]]]) -> list[dict]:
                 items[-1].update(repeated=True, text=None, size=items[-1]["size"] + len(text))
             else:
                 items.append(dict(path=path, outside=outside, text=text, optional=False, repeated=False, size=len(text)))
-        if wrapper is None:
-            wrapper = items
-            continue
-        merged = []
-        match = SequenceMatcher(None, [w["path"] for w in wrapper], [i["path"] for i in items], autojunk=False)
-        for kind, a, b, c, d in match.get_opcodes():
-            if kind == "equal":
-                for old, new in zip(wrapper[a:b], items[c:d]):
-                    merged.append(old | dict(text=old["text"] if old["text"] == new["text"] else None,
-                                             repeated=old["repeated"] or new["repeated"], size=old["size"] + new["size"]))
-            else:
-                merged += [w | dict(optional=True) for w in wrapper[a:b] + items[c:d]]
-        wrapper = merged
-    return wrapper or []
+        wrappers.append(items)
+    return reduce(merge_wrappers, wrappers) if wrappers else []
 
 
 def article_path(wrapper: list[dict]) -> str | None:
@@ -159,35 +184,63 @@ def article_path(wrapper: list[dict]) -> str | None:
     return best
 
 
-def main_text(html: str | None, path: str | None) -> str:
-    """The text of the blocks in the article; of the page's own largest one if it has no ``path``."""
-    page = [b for b in blocks(html or "") if not b[1]]
-    inside = [b[2] for b in page if path is not None and (b[0] + "/").startswith(path + "/")]
+def main_text(page: list[tuple[str, bool, str]], path: str | None) -> str:
+    """The text of the blocks in the article; of the page's own article if it has no ``path``."""
+    page = [b for b in page if not b[1]]
+    inside = [b for b in page if path is not None and (b[0] + "/").startswith(path + "/")]
     if not inside and page:
         own = article_path(infer_wrapper([page]))
-        inside = [b[2] for b in page if (b[0] + "/").startswith(own + "/")]
-    return " ".join(inside)
+        inside = [b for b in page if (b[0] + "/").startswith(own + "/")]
+    return " ".join(b[2] for b in inside)
+
+
+def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The wrappers of the pages of one task, by host and layout."""
+    found: dict[tuple[str, str], list[dict]] = {}
+    frame = lambda: pd.DataFrame([(*key, json.dumps(w)) for key, w in found.items()], columns=["_host", "_layout", "wrapper"])
+    for rows in batches:
+        for host, kind, paths, texts in zip(rows["host"], rows["layout"], rows["paths"], rows["texts"]):
+            items = infer_wrapper([[(p, False, t) for p, t in zip(paths, texts)]])
+            found[host, kind] = merge_wrappers(found[host, kind], items) if (host, kind) in found else items
+        if len(found) > HELD:
+            yield frame()
+            found.clear()
+    yield frame()
+
+
+def _merge(rows: pd.DataFrame) -> pd.DataFrame:
+    wrapper = reduce(merge_wrappers, map(json.loads, sorted(rows["wrapper"])))
+    return rows.head(1)[["_host", "_layout"]].assign(wrapper=json.dumps(wrapper))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of each page; the text is empty if there is none.
 
-    The wrapper of a host comes from up to ``SAMPLE`` of its pages, chosen by a hash of
-    their ids; it is applied to all.  Pages without a usable address share one wrapper.
+    Each layout of a host has a wrapper of its own, inferred from all its pages: within each
+    task first, then from those wrappers in two steps.  Pages without a usable address count
+    as one host.
     """
-    hosts = pages.select("page_id", "url", "html", F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")).alias("host"))
-    chosen = hosts.groupBy("host", F.pmod(F.xxhash64("page_id"), F.lit(SAMPLE)).alias("slot")).agg(F.min("page_id").alias("_id"))
-    sample = hosts.join(written(chosen.select("_id").where("_id IS NOT NULL").distinct(), "sampled-pages"), F.col("page_id") == F.col("_id"), "left_semi")
-
-    def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("page_id").head(SAMPLE)
-        return pd.DataFrame({"_host": rows["host"].head(1), "_path": [article_path(infer_wrapper([blocks(h or "") for h in rows["html"]]))]})
+    @F.pandas_udf("layout string, paths array<string>, texts array<string>")
+    def parse(html: pd.Series) -> pd.DataFrame:
+        found = [[b for b in blocks(h or "") if not b[1]] for h in html]
+        return pd.DataFrame({"layout": [layout(p) for p in found], "paths": [[b[0] for b in p] for p in found],
+                             "texts": [[b[2] for b in p] for p in found]})
+
+    host = F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")).alias("host")
+    parsed = written(pages.select("page_id", "url", host, parse("html").alias("page")), "parsed-pages")
+    schema = "_host string, _layout string, wrapper string"
+    wrappers = parsed.select("host", "page.*").mapInPandas(_learn, schema)
+    wrappers = wrappers.groupBy("_host", "_layout", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS))).applyInPandas(
+        lambda key, rows: _merge(rows), schema).groupBy("_host", "_layout").applyInPandas(_merge, schema)
 
-    wrappers = written(sample.select("host", "page_id", "html").groupBy("host").applyInPandas(learn, "_host string, _path string"), "wrappers")
+    @F.pandas_udf("string")
+    def path(wrapper: pd.Series) -> pd.Series:
+        return pd.Series([article_path(json.loads(w)) for w in wrapper], dtype=object)
 
     @F.pandas_udf("string")
-    def text(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for html, path in parts:
-            yield pd.Series([main_text(h, p) for h, p in zip(html, path)], dtype=object)
+    def text(paths: pd.Series, texts: pd.Series, path: pd.Series) -> pd.Series:
+        return pd.Series([main_text([(p, False, t) for p, t in zip(*page)], at) for *page, at in zip(paths, texts, path)], dtype=object)
 
-    return hosts.join(wrappers, F.col("host") == F.col("_host"), "left").select("page_id", "url", text("html", "_path").alias("text"))
+    known = written(wrappers.select("_host", "_layout", path("wrapper").alias("_path")), "wrappers")
+    return parsed.join(known, (F.col("host") == F.col("_host")) & (F.col("page.layout") == F.col("_layout")), "left").select(
+        "page_id", "url", text("page.paths", "page.texts", "_path").alias("text"))

@@ -248,7 +248,7 @@ def test_main_text_leaves_out_all_but_the_article(spark):
 
 
 def _main_text(html: str) -> str:
-    return page_text.main_text(html, page_text.article_path(page_text.infer_wrapper([page_text.blocks(html)])))
+    return page_text.main_text(page_text.blocks(html), page_text.article_path(page_text.infer_wrapper([page_text.blocks(html)])))
 
 
 @pytest.mark.parametrize("html", [
@@ -274,3 +274,11 @@ def test_names_that_describe_the_layout_hide_no_text(html):
     "<body><p>The text <button>of the page", "<body><p>The text of the page<script>var a = '<p>no';"])
 def test_elements_without_an_end_tag_hide_no_text(html):
     assert _main_text(html) == "The text of the page"
+
+
+def test_each_layout_of_a_host_has_its_own_article(spark):
+    old = "<body><div class=story><p>Old {0}<p>text {0}</div>"
+    new = "<body><div class=text><p>New {0}<p>text {0}</div><div class=story>and {0}</div>"
+    rows = [(i, f"http://a.example/{i}", (old if i < 40 else new).format(i)) for i in range(50)]
+    got = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Old {i} text {i}" if i < 40 else f"New {i} text {i} and {i}" for i in range(50)}
