@@ -11,10 +11,11 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 from functools import reduce
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 import xxhash
@@ -26,6 +27,8 @@ from storeops.llm.storage import written
 HELD = 2000
 #: Groups in which the wrappers of a layout are merged first.
 PARTS = 1024
+#: Pages that must share a text before it counts as part of the layout.
+FEWEST = 3
 #: Share of the text outside menus and the like that the article's container must hold.
 NEARLY_ALL = 0.98
 _TOKEN = re.compile(
@@ -138,33 +141,42 @@ def merge_wrappers(old: list[dict], new: list[dict]) -> list[dict]:
         if kind == "equal":
             for one, other in zip(old[a:b], new[c:d]):
                 merged.append(one | dict(text=one["text"] if one["text"] == other["text"] else None, optional=one["optional"] or other["optional"],
-                                         repeated=one["repeated"] or other["repeated"], size=one["size"] + other["size"]))
+                                         repeated=one["repeated"] or other["repeated"], size=one["size"] + other["size"],
+                                         pages=one["pages"] + other["pages"]))
         else:
             merged += [w | dict(optional=True) for w in old[a:b] + new[c:d]]
     wrapper, first = [], {}
     for item in merged:
         before = first.setdefault(item["path"], item)
         if item["optional"] and before is not item:
-            before.update(repeated=True, text=None, size=before["size"] + item["size"])
+            before.update(repeated=True, text=None, size=before["size"] + item["size"], pages=before["pages"] + item["pages"])
         else:
             wrapper.append(item)
     return wrapper
 
 
+def runs(page: list[tuple[str, bool, str]]) -> list[tuple[str, bool, str]]:
+    """The blocks of ``page``, with neighbours in the same container joined."""
+    return [(*place, " ".join(b[2] for b in part)) for place, part in groupby(page, key=lambda b: b[:2])]
+
+
 def infer_wrapper(pages: list[list[tuple[str, bool, str]]]) -> list[dict]:
-    """Items of the wrapper in page order: ``path``, ``text`` (None for a slot), ``optional``, ``repeated``, ``size``."""
-    wrappers = []
-    for page in pages:
-        items: list[dict] = []
-        for path, outside, text in page:
-            if items and items[-1]["path"] == path:
-                items[-1].update(repeated=True, text=None, size=items[-1]["size"] + len(text))
-            else:
-                items.append(dict(path=path, outside=outside, text=text, optional=False, repeated=False, size=len(text)))
-        wrappers.append(items)
+    """Items of the wrapper in page order: ``path``, ``text`` (a digest; None for a slot), ``optional``, ``repeated``, ``size``, ``pages``."""
+    wrappers = [[dict(path=path, outside=outside, text=xxhash.xxh3_64_hexdigest(text), optional=False, repeated=False, size=len(text), pages=1)
+                 for path, outside, text in runs(page)] for page in pages]
     return reduce(merge_wrappers, wrappers) if wrappers else []
 
 
+def fixed_texts(wrapper: list[dict], path: str | None) -> list[str]:
+    """Digests, after their paths, of the texts in the article that all pages with their container share.
+
+    There are none where they would be most of the text: those pages are copies of one article.
+    """
+    inside = [w for w in wrapper if not w["outside"] and path is not None and (w["path"] + "/").startswith(path + "/")]
+    fixed = [w for w in inside if w["text"] is not None and w["pages"] >= FEWEST]
+    return [f"{w['path']} {w['text']}" for w in fixed] if 2 * sum(w["size"] for w in fixed) < sum(w["size"] for w in inside) else []
+
+
 def article_path(wrapper: list[dict]) -> str | None:
     """The container that holds the article: an ``article`` or ``main``, or else the lowest with nearly all text.
 
@@ -184,14 +196,15 @@ def article_path(wrapper: list[dict]) -> str | None:
     return best
 
 
-def main_text(page: list[tuple[str, bool, str]], path: str | None) -> str:
-    """The text of the blocks in the article; of the page's own article if it has no ``path``."""
-    page = [b for b in page if not b[1]]
+def main_text(page: list[tuple[str, bool, str]], path: str | None, fixed: Collection[str] = ()) -> str:
+    """The text of the blocks in the article, less the ``fixed`` ones; of the page's own article if it has no ``path``."""
+    page = runs([b for b in page if not b[1]])
     inside = [b for b in page if path is not None and (b[0] + "/").startswith(path + "/")]
     if not inside and page:
         own = article_path(infer_wrapper([page]))
         inside = [b for b in page if (b[0] + "/").startswith(own + "/")]
-    return " ".join(b[2] for b in inside)
+    own = [b for b in inside if f"{b[0]} {xxhash.xxh3_64_hexdigest(b[2])}" not in fixed] if len(fixed) else inside
+    return " ".join(b[2] for b in own or inside)
 
 
 def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -233,14 +246,16 @@ def extract(pages: DataFrame) -> DataFrame:
     wrappers = wrappers.groupBy("_host", "_layout", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS))).applyInPandas(
         lambda key, rows: _merge(rows), schema).groupBy("_host", "_layout").applyInPandas(_merge, schema)
 
-    @F.pandas_udf("string")
-    def path(wrapper: pd.Series) -> pd.Series:
-        return pd.Series([article_path(json.loads(w)) for w in wrapper], dtype=object)
+    @F.pandas_udf("path string, fixed array<string>")
+    def article(wrapper: pd.Series) -> pd.DataFrame:
+        found = [(w, article_path(w)) for w in map(json.loads, wrapper)]
+        return pd.DataFrame({"path": [p for _, p in found], "fixed": [fixed_texts(w, p) for w, p in found]})
 
     @F.pandas_udf("string")
-    def text(paths: pd.Series, texts: pd.Series, path: pd.Series) -> pd.Series:
-        return pd.Series([main_text([(p, False, t) for p, t in zip(*page)], at) for *page, at in zip(paths, texts, path)], dtype=object)
+    def text(paths: pd.Series, texts: pd.Series, path: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([main_text([(p, False, t) for p, t in zip(*page)], at, () if known is None else known)
+                          for *page, at, known in zip(paths, texts, path, fixed)], dtype=object)
 
-    known = written(wrappers.select("_host", "_layout", path("wrapper").alias("_path")), "wrappers")
+    known = written(wrappers.select("_host", "_layout", article("wrapper").alias("_article")), "wrappers")
     return parsed.join(known, (F.col("host") == F.col("_host")) & (F.col("page.layout") == F.col("_layout")), "left").select(
-        "page_id", "url", text("page.paths", "page.texts", "_path").alias("text"))
+        "page_id", "url", text("page.paths", "page.texts", "_article.path", "_article.fixed").alias("text"))

@@ -282,3 +282,11 @@ def test_each_layout_of_a_host_has_its_own_article(spark):
     rows = [(i, f"http://a.example/{i}", (old if i < 40 else new).format(i)) for i in range(50)]
     got = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Old {i} text {i}" if i < 40 else f"New {i} text {i} and {i}" for i in range(50)}
+
+
+def test_texts_that_all_pages_share_are_left_out(spark):
+    page = "<body><article><h1>News</h1><p>Text of page {0}, told at length<div class=box7><p>Get our<p>letter</div><p>and its end {0}</article>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(9)] + [(9, "http://b.example/", page.format(9))]
+    rows += [(i, "http://c.example/", page.format(0)) for i in range(10, 14)]
+    got = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"News Text of page {n}, told at length {'Get our letter ' * (i > 8)}and its end {n}" for i in range(14) for n in [i if i < 10 else 0]}
