@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storeops.llm import (
-    fingerprints, language_id, licence_scan, packing, page_text, quality_rules, repeated_passages, simhash_dedup,
-    source_mixing, token_shards,
+    fingerprints, language_id, licence_scan, minhash_dedup, packing, page_text, quality_rules, repeated_passages,
+    simhash_dedup, source_mixing, token_shards,
 )
 from storeops.llm.storage import new_folder, written
 
@@ -91,3 +91,9 @@ def training_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licence families that each document's notices name."""
     return licence_scan.document_licences(_documents(spark, base_dir).select("doc_id", "text"))
+
+
+def similar_document_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate class of each document by its distinct word pairs, and whether it is the one to keep."""
+    classes = minhash_dedup.near_duplicates(_documents(spark, base_dir), shingle=2)
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
