@@ -1,11 +1,10 @@
 """Near-duplicate classes by the Jaccard similarity of word shingles, with bottom-k sketches.
 
 One hash function orders the shingles; a sketch keeps the ``SKETCH`` smallest values of a set.
-Two similar sets share most of what they keep, so inverted lists of kept values lead to all
-similar pairs: rare values first, a sketch only needs to be listed under so many values that
-fewer than the least overlap remain.  That keeps common phrases out of the lists.  What the
-union of two sketches says about their similarity drops most pairs; the others are confirmed
-on the full sets.
+Two similar sets share most of what they keep, so somewhere they keep the same two values in a
+row.  Inverted lists of such neighbours lead to all similar pairs, and rarely bring together
+texts that only have common phrases in common.  What the union of two sketches says about
+their similarity drops most pairs; the others are confirmed on the full sets.
 
 Copies count once.  In each list all sets first meet the smallest one only, which connects
 tight groups in a number of steps that grows with their size, not its square.  Then only sets
@@ -25,8 +24,11 @@ from storeops.llm.components import components
 from storeops.llm.storage import written
 
 SKETCH = 64
-#: Sketches of sets that are 80 % alike share this many values; the odds of fewer are 1 in 10 billion.
-OVERLAP = 26
+#: So many of the smallest values are listed, two by two.  Sets of which 80 % is shared have no two in common
+#: with odds of about 1 in 3 billion; small sets, which are listed whole, always do.
+LISTED = 33
+#: Percent of the union's sketch that is shared at least where the sets are 80 % alike; the odds of less are 1 in 10 billion.
+LIKELY = 40
 #: Most sets on either side of one comparison of blocks.
 BLOCK = 256
 #: Distinct words whose hashes a task remembers.
@@ -80,39 +82,32 @@ def _sets(docs: DataFrame, size: int, most: int | None) -> DataFrame:
 
 
 def _grouped(sketches: DataFrame) -> DataFrame:
-    """Pairs of a ``pivot`` and a ``node`` listed under one value; similar sets share a pivot or one is it."""
-    kept = sketches.select("node", "n", F.explode("values").alias("value"))
-    times = kept.groupBy("value").agg(F.count("*").alias("times")).where("times > 1")
-    # Sets up to this size, and any set like them, are kept whole: their overlap is known exactly.
-    whole = SKETCH * 4 // 5
-    needed = F.when(F.col("n") <= whole, F.ceil(F.col("n") * 4 / 5)).otherwise(OVERLAP)
-    ranked = kept.join(times, "value").groupBy("node", needed.alias("needed")).agg(
-        F.array_sort(F.collect_list(F.struct("times", "value"))).alias("shared")).where("size(shared) >= needed")
-    listed = written(ranked.select("node", F.explode(F.expr("slice(shared.value, 1, int(size(shared) - needed + 1))")).alias("value")))
-    pivots = listed.groupBy("value").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return written(listed.join(pivots, "value").where("node > pivot").select("pivot", "node").distinct())
+    """Pairs of a ``pivot`` and a ``node`` on one list; similar sets share a pivot or one is it."""
+    neighbours = F.expr(f"transform(sequence(0, least(size(values), {LISTED}) - 2), i -> xxhash64(values[i], values[i + 1]))")
+    listed = sketches.where("n > 1").select("node", F.explode(neighbours).alias("list"))
+    pivots = listed.groupBy("list").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last").drop("last")
+    return written(listed.join(pivots, "list").where("node > pivot").select("pivot", "node").distinct())
 
 
-def _alike(shared, union, least: int):
-    return 100 * shared >= least * union
+def _alike(shared, both, share: float):
+    """Whether ``shared`` is ``share`` percent of the union or more; ``both`` is the sum of the two sets' sizes."""
+    return (100 + share) * shared >= share * both
 
 
 def _star_links(pairs: DataFrame, sketches: DataFrame, sets, least: int) -> DataFrame:
     """The pairs of a pivot and a node that are similar, as ``a`` and ``b``."""
     def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        of = lambda name: sets.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("values").alias(f"{name}_values"))
+        of = lambda name: sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in sets.columns if c != "node"])
         shared = F.size(F.array_intersect("a_values", "b_values"))
         return pairs.join(of("a"), "a").join(of("b"), "b").withColumn("shared", shared)
 
-    near = compared(pairs.select(F.col("pivot").alias("a"), F.col("node").alias("b")), sketches)
-    # Below the lesser of two sketches' largest values both are complete, so the union is known there.
-    limit = F.least(*[F.when(F.col(f"{x}_n") > SKETCH, F.array_max(f"{x}_values")).otherwise((1 << 63) - 1) for x in "ab"])
-    seen = [F.size(F.filter(F.col(f"{x}_values"), lambda v: v <= F.col("limit"))) for x in "ab"]
-    likely = written(near.withColumn("limit", limit).withColumn("union", seen[0] + seen[1] - F.col("shared")).where(
-        F.col("shared") * SKETCH >= OVERLAP * F.col("union")).select("a", "b"))
+    whole = F.when(F.col("n") > SKETCH, F.element_at("values", -1)).otherwise((1 << 63) - 1)
+    near = compared(pairs.select(F.col("pivot").alias("a"), F.col("node").alias("b")), sketches.select("node", "values", whole.alias("whole")))
+    # Up to the lesser of two sketches' last values both are complete, so the union is known there.
+    seen = [F.size(F.filter(F.col(f"{x}_values"), lambda v: (v <= F.col("a_whole")) & (v <= F.col("b_whole")))) for x in "ab"]
+    likely = written(near.where(_alike(F.col("shared"), seen[0] + seen[1], LIKELY)).select("a", "b"))
     full = sets(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    return written(compared(likely, full).where(
-        _alike(F.col("shared"), F.col("a_n") + F.col("b_n") - F.col("shared"), least)).select("a", "b"))
+    return written(compared(likely, full).where(_alike(F.col("shared"), F.col("a_n") + F.col("b_n"), least)).select("a", "b"))
 
 
 def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -164,12 +159,12 @@ def _block_links(groups: DataFrame, roots: DataFrame, sketches: DataFrame, sets,
             sizes = [np.array([r[6] for r in side]) for side in sides]
             apart = np.array([r[2] for r in sides[0]])[:, None] != np.array([r[2] for r in sides[1]])
             if final:
-                found = _alike(shared, sizes[0][:, None] + sizes[1] - shared, least) & apart
+                found = _alike(shared, sizes[0][:, None] + sizes[1], least) & apart
                 return [(sides[0][i][1], sides[1][j][1]) for i, j in _forest(found)]
             ends = [np.array([v[-1] if n > SKETCH else (1 << 63) - 1 for v, n in zip(vs, ns)]) for vs, ns in zip(values, sizes)]
             seen = np.array([np.searchsorted(v, np.minimum(end, ends[1]), "right") for v, end in zip(values[0], ends[0])])
             seen += np.array([np.searchsorted(v, np.minimum(end, ends[0]), "right") for v, end in zip(values[1], ends[1])]).T
-            likely = (shared * SKETCH >= OVERLAP * (seen - shared)) & apart
+            likely = _alike(shared, seen, LIKELY) & apart
             return [r[:6] for side, some in zip(sides, (likely.any(1), likely.any(0))) for r, keep in zip(side, some) if keep]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
