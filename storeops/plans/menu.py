@@ -141,12 +141,13 @@ def item_combos(t: StoreTables, min_frequency: int = 1) -> DataFrame:
 
     Combinations are of lines with strictly increasing item ids (binary order), so
     repeated lines multiply counts (``n_a * n_b [* n_c]``) and equal ids never combine.
+    A combination with an unnamed item has no label.
     """
     b = _basket_items(t)
     a1, a2, a3 = b.alias("a1"), b.alias("a2"), b.alias("a3")
     pairs = a1.join(a2, (F.col("a1.order_id") == F.col("a2.order_id")) & (F.col("a1.item_id") < F.col("a2.item_id")))
     pair_rows = pairs.select(
-        F.concat_ws("->", "a1.item_name", "a2.item_name").alias("item_chain"),
+        F.concat("a1.item_name", F.lit("->"), "a2.item_name").alias("item_chain"),
         (F.col("a1.n") * F.col("a2.n")).alias("w"),
         F.lit(2).alias("chain_length"),
     )
@@ -154,7 +155,7 @@ def item_combos(t: StoreTables, min_frequency: int = 1) -> DataFrame:
         a3, (F.col("a2.order_id") == F.col("a3.order_id")) & (F.col("a2.item_id") < F.col("a3.item_id"))
     )
     triple_rows = triples.select(
-        F.concat_ws("->", "a1.item_name", "a2.item_name", "a3.item_name").alias("item_chain"),
+        F.concat("a1.item_name", F.lit("->"), "a2.item_name", F.lit("->"), "a3.item_name").alias("item_chain"),
         (F.col("a1.n") * F.col("a2.n") * F.col("a3.n")).alias("w"),
         F.lit(3).alias("chain_length"),
     )

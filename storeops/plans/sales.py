@@ -133,12 +133,14 @@ def category_revenue(t: StoreTables) -> DataFrame:
     """Units, revenue and share of total revenue for every menu category, sold or not."""
     per_cat = _priced(t).groupBy("item_cat").agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
     cats = t.menu_items.select("item_cat").distinct()
+    same_cat = cats["item_cat"].eqNullSafe(per_cat["item_cat"])
     # One row per category: the grand total is a window over that small result.
     total = F.sum("revenue").over(Window.partitionBy())
     revenue = F.coalesce("revenue", F.lit(0))
     share = F.when(F.col("total") != 0, F.round(revenue / F.col("total"), 4)).cast("double")
     return (
-        cats.join(per_cat, "item_cat", "left")
+        cats.join(per_cat, same_cat, "left")
+        .drop(per_cat["item_cat"])
         .withColumn("total", total)
         .select(
             "item_cat",
@@ -403,7 +405,7 @@ SELECT m.item_cat, CAST(coalesce(c.units, 0) AS BIGINT) AS units, CAST(coalesce(
          // (2 * CAST(t.total * 100 AS HUGEINT))
     ELSE -((-2 * CAST(coalesce(c.revenue, 0) * 100 AS HUGEINT) * 10000 + CAST(t.total * 100 AS HUGEINT))
          // (2 * CAST(t.total * 100 AS HUGEINT))) END AS DOUBLE) / 10000 END AS revenue_share
-FROM (SELECT DISTINCT item_cat FROM menu_items) m LEFT JOIN c USING (item_cat), t"""
+FROM (SELECT DISTINCT item_cat FROM menu_items) m LEFT JOIN c ON c.item_cat IS NOT DISTINCT FROM m.item_cat, t"""
 
 WEEKDAY_HOUR_HEATMAP_SQL = f"""{_TIMED_WITH},
 d AS (SELECT dayofweek(created_at) AS wd, count(DISTINCT CAST(created_at AS DATE)) AS trading_days FROM timed GROUP BY 1)

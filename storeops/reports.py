@@ -68,8 +68,13 @@ from storeops.plans.sales import (
     year_over_year_monthly,
 )
 from storeops.plans.finance import monthly_profit_and_loss
+from storeops.plans.baskets import item_groups_bought_together
+from storeops.plans.demand import item_demand_levels, item_price_elasticity
+from storeops.plans.loyalty import build_customer_register, customer_survival_curve, regulars_next_purchase
 from storeops.plans.offers import customer_item_offers
+from storeops.plans.periods import any_period_customer_figures
 from storeops.plans.prices import item_price_history, price_change_impact, revenue_at_sale_price
+from storeops.plans.totals import sales_totals_all_levels
 from storeops.plans.workforce import (
     hourly_staffing_vs_sales,
     hours_ranking,
@@ -102,6 +107,7 @@ from storeops.plans.quality import (
 from storeops.plans.audit import late_arrival_audit
 from storeops.plans.scheduling import shift_reallocation_plan
 from storeops.sources.tables import create_store_tables, load_tables, read_price_changes, table_path
+from storeops.streaming.alerts import live_no_show_alerts, live_stock_alerts
 from storeops.streaming.ingest import ingest_available, line_table
 from storeops.streaming.revenue import hourly_revenue_stream, sliding_hour_revenue_stream
 from storeops.streaming.sessions import customer_visit_sessions
@@ -590,9 +596,13 @@ def run_run_store_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _table_files(base_dir: str, name: str) -> str:
+    # A glob naming the table's file(s); a streaming file source needs a directory or a pattern.
+    return table_path(base_dir, name)[:-1] + "[t]"
+
+
 def _line_files(base_dir: str) -> str:
-    # A glob naming the order-line file(s); a streaming file source needs a directory or a pattern.
-    return table_path(base_dir, "order_lines")[:-1] + "[t]"
+    return _table_files(base_dir, "order_lines")
 
 
 def run_late_arrival_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -663,3 +673,54 @@ def run_revenue_at_sale_price(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_price_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units and revenue in the four weeks before and after each price change."""
     return price_change_impact(load_tables(spark, base_dir).order_lines, read_price_changes(spark, base_dir))
+
+
+def run_live_stock_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingredients that ran low or out, from the till stream, recipes and stock."""
+    return live_stock_alerts(spark, _table_files(base_dir, "order_lines"), load_tables(spark, base_dir), new_run_folder(spark, "stock-alerts"))
+
+
+def run_live_no_show_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned shifts that nobody has logged, after the roster and the log have been read."""
+    rota, log = _table_files(base_dir, "rota"), _table_files(base_dir, "shift_log")
+    return live_no_show_alerts(spark, rota, log, load_tables(spark, base_dir).shift, new_run_folder(spark, "no-show-alerts"))
+
+
+def run_sales_totals_all_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units, revenue and orders at every level of products and periods."""
+    return sales_totals_all_levels(load_tables(spark, base_dir))
+
+
+def run_any_period_customer_figures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct customers and order values of every run of months, from stored daily summaries."""
+    return any_period_customer_figures(spark, load_tables(spark, base_dir), new_run_folder(spark, "daily-summaries"))
+
+
+def run_item_price_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each item's sales react to its price, tested on the last three months."""
+    return item_price_elasticity(load_tables(spark, base_dir).order_lines, read_price_changes(spark, base_dir))
+
+
+def run_item_demand_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The levels of weekly demand that each item went through."""
+    return item_demand_levels(load_tables(spark, base_dir))
+
+
+def run_regulars_next_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item sequences that recur over regular customers' successive visits."""
+    return regulars_next_purchase(spark, load_tables(spark, base_dir), new_run_folder(spark, "visits"))
+
+
+def run_customer_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of customers still active after so many days."""
+    return customer_survival_curve(load_tables(spark, base_dir), as_of="2026-01-01")
+
+
+def run_build_customer_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per customer, misspelt names joined to the customer they mean."""
+    return build_customer_register(spark, load_tables(spark, base_dir), new_run_folder(spark, "customers"))
+
+
+def run_item_groups_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of menu items that sell together."""
+    return item_groups_bought_together(load_tables(spark, base_dir))

@@ -22,6 +22,8 @@ def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in (*TABLE_NAMES, "price_changes"):
         path = os.path.join(base_dir, f"{name}.parquet")
+        if not os.path.exists(path):  # small made-up exports have only the tables they need
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     cols = list(rel.columns)

@@ -7,9 +7,12 @@ All names, ids and times below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
+import pytest
 from builders import line, tables
+from pyspark.sql import functions as F
 
 from storeops.operators.cleaning import clean_order_lines, clean_shift_log, clean_shift_templates
 from storeops.plans import customers, menu, quality, sales, workforce
@@ -337,3 +340,22 @@ def test_tables_round_trip_through_other_formats(spark, scratch):
             a, b = getattr(t, name), getattr(back, name)
             assert a.schema == b.schema
             assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (fmt, name)
+
+
+def test_items_without_a_category_keep_their_sales(spark):
+    items = [("It1", "S1", "A", None, "M", D("3.00")), ("It2", "S2", "B", "Tea", "M", D("1.00"))]
+    lines = [line(1, "O1", "2024-03-01 08:00:00", "It1", 2), line(2, "O1", "2024-03-01 08:00:00", "It2", 2)]
+    got = {r.item_cat: (r.units, r.revenue, r.revenue_share) for r in sales.category_revenue(tables(spark, order_lines=lines, menu_items=items)).collect()}
+    assert got == {None: (2, D("6.00"), 0.75), "Tea": (2, D("2.00"), 0.25)}
+
+
+def test_unnamed_items_have_no_combination_label(spark):
+    items = [("It1", "S1", None, "C", "M", D("3.00")), ("It2", "S2", "B", "C", "M", D("1.00"))]
+    lines = [line(1, "O1", "2024-03-01 08:00:00", "It1"), line(2, "O1", "2024-03-01 08:00:00", "It2")]
+    assert [tuple(r) for r in menu.item_combos(tables(spark, order_lines=lines, menu_items=items)).collect()] == [(None, 1, 2)]
+
+
+def test_spend_feature_grows_with_spend(spark):
+    spends = [-3.0, -1.0, -0.6, -0.1, 0.0, 0.1, 1.0]
+    values = [r[0] for r in spark.createDataFrame([(x,) for x in spends], "x double").select(customers._log_feature(F.col("x"))).collect()]
+    assert values == sorted(values) and values[2] == pytest.approx(-math.log(1.6))

@@ -24,10 +24,13 @@ MODULES = [
     "storeops.plans.menu",
     "storeops.plans.prices",
     "storeops.plans.offers",
+    "storeops.plans.totals",
+    "storeops.plans.loyalty",
     "storeops.plans.finance",
     "storeops.plans.quality",
     "storeops.plans.jobs",
     "storeops.plans.audit",
+    "storeops.streaming.alerts",
     "storeops.streaming.ingest",
     "storeops.streaming.revenue",
     "storeops.streaming.sessions",
@@ -48,7 +51,7 @@ CASES = _cases()
 
 
 def test_every_sql_has_a_report():
-    assert len(CASES) >= 84
+    assert len(CASES) >= 89
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
