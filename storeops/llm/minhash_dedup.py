@@ -30,7 +30,7 @@ LISTED = 33
 #: Percent of the union's sketch that is shared at least where the sets are 80 % alike; the odds of less are 1 in 10 billion.
 LIKELY = 40
 #: Most sets on either side of one comparison of blocks.
-BLOCK = 256
+BLOCK = 1024
 #: Distinct words whose hashes a task remembers.
 MOST_KEPT = 500_000
 
@@ -114,8 +114,8 @@ def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
     """How many values each of ``left`` has in common with each of ``right``; all are ascending."""
     common = np.intersect1d(np.concatenate(left), np.concatenate(right))
     counts = np.zeros((len(left), len(right)), dtype=np.float32)
-    for start in range(0, len(common), 1 << 14):
-        part = common[start:start + (1 << 14)]
+    for start in range(0, len(common), 1 << 13):
+        part = common[start:start + (1 << 13)]
         found = []
         for side in (left, right):
             has = np.zeros((len(side), len(part)), dtype=np.float32)
