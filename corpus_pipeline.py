@@ -15,10 +15,7 @@ from storeops.llm.storage import written
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the quality rules; cutoffs come from the labelled ones."""
-    measured = quality_rules.measure(docs, "_measured")
-    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    cutoffs = quality_rules.fit_cutoffs(measured, labels, into="_measured")
-    return quality_rules.judge(measured, cutoffs, "_measured", "_kept").where("_kept").select(docs.columns)
+    return quality_rules.keep_good(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -33,7 +30,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents repeated so that small sources count for more, in random order."""
-    return source_mixing.mix(docs, source_mixing.target_rates(docs)).select(docs.columns)
+    mixed = source_mixing.mix(docs, source_mixing.target_rates(docs))
+    return mixed.select(*[f"`{name}`" for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from storeops.llm.columns import setting_aside_others
 from storeops.llm.storage import written
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -172,6 +173,16 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.02, err
     return measured.sparkSession.createDataFrame(chosen, "stratum string, " + ", ".join(f"{m} double" for m in MEASURES))
 
 
+@setting_aside_others("doc_id", "text", "lang")
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that the rules reject; the cutoffs come from the labelled ones.
+
+    Texts are measured once and kept with their measures, as the cutoffs need them first.
+    """
+    measured = written(measure(docs))
+    return judge(measured, fit_cutoffs(measured, labels)).where("kept").select(docs.columns)
+
+
 def judge(measured: DataFrame, cutoffs: DataFrame, into: str = "measured", verdict: str = "kept") -> DataFrame:
     """``measured`` with a boolean ``verdict``: false if the base rules or a cutoff reject."""
     cuts = cutoffs.select(F.col("stratum").alias("_stratum"), F.struct(*MEASURES).alias("_cut"))

@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
+from storeops.llm.columns import setting_aside_others
 from storeops.llm.storage import written
 from storeops.llm.suffix_merge import WORD, repeated_windows
 
@@ -261,6 +262,7 @@ def mark_repeats(docs: DataFrame, size: int = 200, into: str = "repeats") -> Dat
     return joined.withColumn(into, cut("text", "_runs.begin", "_runs.end")).drop("_key_a", "_key_b", "_a", "_b", "_runs")
 
 
+@setting_aside_others("doc_id", "text")
 def drop_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
     """``docs`` without the repeated passages in ``text``.
 

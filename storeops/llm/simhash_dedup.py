@@ -20,6 +20,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
+from storeops.llm.columns import setting_aside_others
 from storeops.llm.components import components
 from storeops.llm.storage import written
 
@@ -100,6 +101,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return printed.join(classes, "fp").select("doc_id", "fp", "component_id")
 
 
+@setting_aside_others("doc_id", "text")
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate class: that of its smallest ``doc_id``.
 

@@ -15,6 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from storeops.llm.columns import setting_aside_others
+
 
 def poisson_steps(rate: float) -> np.ndarray:
     """P(X <= k) for k = 0, 1, ... until the rest is below what a double can tell from 1."""
@@ -45,6 +47,7 @@ def target_rates(docs: DataFrame, weights: DataFrame | None = None, power: float
     return weighted.select("source", "size", rate.alias("rate"))
 
 
+@setting_aside_others("doc_id", "text", "source", "copy")
 def mix(docs: DataFrame, rates: DataFrame, seed: int = 42) -> DataFrame:
     """``docs`` repeated at their source's rate, in random order, with the number of the ``copy``.
 
