@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,6 @@ LONGEST_GRAM = 3
 #: Characters scored at once.
 PART = 1 << 20
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -70,7 +68,7 @@ def predict(text: Column | str, model: tuple[list[str], np.ndarray]) -> Column:
 
     def one(text: str | None) -> tuple[str, float]:
         languages, logs = shared.value
-        if not languages or not text or not _LETTER.search(text):
+        if not languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         score = logs[-1].astype(float)
         for buckets in gram_buckets(text):

@@ -57,9 +57,12 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each document's predicted language; a third of the documents take no part in training."""
+    """Each document's predicted language; a third of the documents take no part in training.
+
+    A document without an id is not held out.
+    """
     docs = _documents(spark, base_dir).select("doc_id", "text", "lang")
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)).alias("held_out")
     model = language_id.train(docs.where(~held_out))
     found = docs.select("doc_id", held_out, language_id.predict("text", model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
@@ -73,9 +76,7 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     times = prints.groupBy("fingerprint").agg(F.count("*").alias("times"))
     found = fingerprints.within_radius(asked, prints, fingerprints.NEAR).join(times, F.col("found") == F.col("fingerprint"))
     near = found.groupBy("query").agg(F.sum("times").alias("n_near"))
-    counted = asked.select("doc_id", "fingerprint").join(near, F.col("fingerprint") == F.col("query")).select(
-        F.col("doc_id").alias("_id"), "n_near")
-    return prints.join(counted, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    return prints.join(near, (F.col("fingerprint") == F.col("query")) & (F.col("doc_id") % 50 == 0), "left").drop("query")
 
 
 def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
