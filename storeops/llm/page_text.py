@@ -40,7 +40,9 @@ _SKIPPED = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I)
 _UNENDING = frozenset("script style textarea".split())
 _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol table dialog figure".split())
-_INLINE = frozenset("a abbr b bdi bdo cite code em i kbd mark q s small span strong sub sup time u var font wbr".split())
+_INLINE = frozenset(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong"
+    " sub sup time tt u var wbr".split())
 _OUTSIDE = frozenset("nav header footer aside form dialog".split())
 #: Words in the names of containers that hold no article text.
 _ASIDE = re.compile(

@@ -290,3 +290,9 @@ def test_texts_that_all_pages_share_are_left_out(spark):
     rows += [(i, "http://c.example/", page.format(0)) for i in range(10, 14)]
     got = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"News Text of page {n}, told at length {'Get our letter ' * (i > 8)}and its end {n}" for i in range(14) for n in [i if i < 10 else 0]}
+
+
+def test_inline_elements_do_not_split_words(spark):
+    html = "<body><article><p>H<ins>2</ins>O and <del>CO</del>2, <label>un</label>it<img src=x>s</p></article></body>"
+    page = spark.createDataFrame([(1, "http://made-up.example/a", html)], "page_id long, url string, html string")
+    assert page_text.extract(page).first().text == "H2O and CO2, units"
