@@ -4,36 +4,58 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeops.functions.dates import SALE_TIME_PATTERN
 from storeops.plans import customers, menu, sales, workforce
 from storeops.sources.tables import StoreTables, save_table
 
-#: The reports published as named SQL views for management reporting.
-VIEW_REPORTS: dict[str, Callable[[StoreTables], DataFrame]] = {
-    "monthly_kpis": sales.monthly_kpis,
-    "category_revenue": sales.category_revenue,
-    "customer_segments": customers.customer_segments,
+#: The views' definitions in Spark SQL, over the relations ``{order_lines}`` and ``{menu_items}``.
+_PRICED_VIEW = """WITH priced AS (
+  SELECT l.order_id, l.cust_name, l.quantity, m.item_cat, CAST(l.quantity * m.item_price AS DECIMAL(16,2)) AS revenue,
+    CASE WHEN l.created_at RLIKE r'{sale_time}' THEN try_cast(l.created_at AS TIMESTAMP_NTZ) END AS created_at
+  FROM {order_lines} l JOIN {menu_items} m ON l.item_id = m.item_id)"""
+
+VIEW_DEFINITIONS = {
+    "monthly_kpis": _PRICED_VIEW + """
+SELECT month(created_at) AS month, sum(revenue) AS revenue_per_month, sum(quantity) AS orders_per_month,
+  CAST(round(try_divide(sum(revenue), count(DISTINCT order_id)), 2) AS DECIMAL(27,2)) AS avg_order_value
+FROM priced GROUP BY month(created_at)""",
+    "category_revenue": _PRICED_VIEW + """,
+sold AS (SELECT item_cat, sum(quantity) AS units, sum(revenue) AS revenue FROM priced GROUP BY item_cat),
+cats AS (SELECT DISTINCT item_cat FROM {menu_items})
+SELECT c.item_cat, coalesce(s.units, 0L) AS units, CAST(coalesce(s.revenue, 0) AS DECIMAL(26,2)) AS revenue,
+  CAST(round(try_divide(coalesce(s.revenue, 0), sum(s.revenue) OVER ()), 4) AS DOUBLE) AS revenue_share
+FROM cats c LEFT JOIN sold s ON c.item_cat <=> s.item_cat""",
+    "customer_segments": _PRICED_VIEW + """,
+named AS (SELECT cust_name, count(DISTINCT order_id) AS orders, sum(revenue) AS spend
+  FROM priced WHERE cust_name IS NOT NULL GROUP BY cust_name)
+SELECT cust_name, orders, spend, CASE WHEN orders >= 10 AND spend >= 400 THEN 'Core' WHEN orders >= 10 THEN 'Frequent'
+  WHEN spend >= 400 THEN 'Big Spender' ELSE 'Occasional' END AS segment
+FROM named""",
 }
 
 
-def publish_report_views(spark: SparkSession, t: StoreTables) -> DataFrame:
-    """Register ``monthly_kpis``, ``category_revenue`` and ``customer_segments`` as session views.
+def publish_report_views(spark: SparkSession, order_lines: str, menu_items: str, database: str = "default") -> DataFrame:
+    """Create the lasting views ``monthly_kpis``, ``category_revenue`` and ``customer_segments`` of ``database``.
 
-    A view stores the report's plan and computes nothing until read; each read runs the
-    plan over the tables as they are then.  Returns one row per view with the row
-    count a read returns (one small aggregate per view, unioned).
+    ``order_lines`` and ``menu_items`` name the raw tables as SQL does: a catalog table
+    (``store.order_lines``) or a folder of files (``parquet.`/data/lines` ``).  The catalog
+    keeps only the views' text, so each read finds the rows that are there then, and other
+    sessions of the catalog can read them.  Returns one row per view with the row count a
+    read returns (one small aggregate per view, unioned).
     """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     counts = []
-    for name, report in VIEW_REPORTS.items():
-        report(t).createOrReplaceTempView(name)
-        counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    for name, definition in VIEW_DEFINITIONS.items():
+        query = definition.format(order_lines=order_lines, menu_items=menu_items, sale_time=SALE_TIME_PATTERN)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+        rows = spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        counts.append(rows.select(F.lit(name).alias("view_name"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 #: The 22 standard store reports with their standard parameters, in the order they are run.
@@ -132,5 +154,5 @@ def _counts_sql(names: list[str], label: str) -> str:
     return "\nUNION ALL\n".join(f"SELECT '{n}' AS {label}, count(*) AS row_count FROM ({found[n]})" for n in names)
 
 
-PUBLISH_REPORT_VIEWS_SQL = _counts_sql(list(VIEW_REPORTS), "view_name")
+PUBLISH_REPORT_VIEWS_SQL = _counts_sql(list(VIEW_DEFINITIONS), "view_name")
 RUN_STORE_REPORTS_SQL = _counts_sql(list(STORE_REPORTS), "report_name")

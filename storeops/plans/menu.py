@@ -517,16 +517,16 @@ _TERM = """CASE WHEN r.quantity * CAST(g.ing_price * 100 AS HUGEINT) >= 0
   THEN (2 * r.quantity * CAST(g.ing_price * 100 AS HUGEINT) * 100 + g.ing_weight) // (2 * g.ing_weight)
   ELSE -((-2 * r.quantity * CAST(g.ing_price * 100 AS HUGEINT) * 100 + g.ing_weight) // (2 * g.ing_weight)) END"""
 
-_RECIPE_COSTS = f"""rc AS (SELECT r.recipe_id, count(*) AS ingredient_rows,
+RECIPE_COSTS_CTE = f"""rc AS (SELECT r.recipe_id, count(*) AS ingredient_rows,
   bool_and(g.ing_id IS NOT NULL AND g.ing_price IS NOT NULL AND g.ing_weight <> 0) AS complete,
   sum(CASE WHEN g.ing_id IS NOT NULL AND g.ing_price IS NOT NULL AND g.ing_weight <> 0 THEN {_TERM} END) AS cost4
   FROM recipe r LEFT JOIN ingredients g ON r.ing_id = g.ing_id GROUP BY 1)"""
 
-RECIPE_UNIT_COST_SQL = f"""WITH {_RECIPE_COSTS}
+RECIPE_UNIT_COST_SQL = f"""WITH {RECIPE_COSTS_CTE}
 SELECT recipe_id, ingredient_rows, complete, CASE WHEN complete THEN CAST(cost4 / 10000 AS DECIMAL(20,4)) END AS unit_cost,
   EXISTS (SELECT 1 FROM menu_items m WHERE m.sku = rc.recipe_id) AS on_menu FROM rc"""
 
-ITEM_PROFIT_SQL = f"""{_PRICED_WITH}, {_RECIPE_COSTS},
+ITEM_PROFIT_SQL = f"""{_PRICED_WITH}, {RECIPE_COSTS_CTE},
 s AS (SELECT item_id, item_name, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(revenue) AS DECIMAL(26,2)) AS revenue
       FROM priced GROUP BY 1, 2),
 k AS (SELECT item_id, min(sku) AS sku FROM menu_items GROUP BY 1),

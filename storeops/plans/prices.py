@@ -127,7 +127,7 @@ def price_change_impact(order_lines: DataFrame, price_changes: DataFrame, window
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what each report returns; tests compare.
 # ---------------------------------------------------------------------------
-_HISTORY_CTE = """entries AS (
+PRICE_HISTORY_CTE = """entries AS (
   SELECT item_id, valid_from, arg_max(new_price, change_id) AS price FROM price_changes
   WHERE item_id IS NOT NULL AND valid_from IS NOT NULL AND new_price IS NOT NULL GROUP BY ALL),
 marked AS (SELECT *, lag(price) OVER (PARTITION BY item_id ORDER BY valid_from) AS previous FROM entries),
@@ -143,15 +143,15 @@ _SOLD_CTE = """sold AS (
     AND CAST(l.created_at AS DATE) BETWEEN h.valid_from AND coalesce(h.valid_to, DATE '9999-12-31')
   WHERE l.created_at IS NOT NULL)"""
 
-ITEM_PRICE_HISTORY_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM history"
+ITEM_PRICE_HISTORY_SQL = f"WITH {PRICE_HISTORY_CTE} SELECT * FROM history"
 
-REVENUE_AT_SALE_PRICE_SQL = f"""WITH {CLEAN_LINES_CTE}, {_HISTORY_CTE}, {_SOLD_CTE}
+REVENUE_AT_SALE_PRICE_SQL = f"""WITH {CLEAN_LINES_CTE}, {PRICE_HISTORY_CTE}, {_SOLD_CTE}
 SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month_start, item_id, count(*) AS lines,
   count(*) FILTER (WHERE price IS NULL) AS unpriced_lines, CAST(sum(quantity) AS BIGINT) AS units,
   CAST(coalesce(sum(quantity * price), 0) AS DECIMAL(26,2)) AS revenue
 FROM sold WHERE item_id IS NOT NULL GROUP BY 1, 2"""
 
-PRICE_CHANGE_IMPACT_SQL = f"""WITH {CLEAN_LINES_CTE}, {_HISTORY_CTE}, {_SOLD_CTE},
+PRICE_CHANGE_IMPACT_SQL = f"""WITH {CLEAN_LINES_CTE}, {PRICE_HISTORY_CTE}, {_SOLD_CTE},
 changes AS (
   SELECT * FROM history WHERE price_change IS NOT NULL
     AND valid_from - 28 >= (SELECT min(sale_date) FROM sold) AND valid_from + 27 <= (SELECT max(sale_date) FROM sold)),

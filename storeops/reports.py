@@ -105,6 +105,7 @@ from storeops.plans.quality import (
     write_validation_summary,
 )
 from storeops.plans.audit import late_arrival_audit
+from storeops.plans.sales_table import build_sales_table
 from storeops.plans.scheduling import shift_reallocation_plan
 from storeops.sources.tables import create_store_tables, load_tables, read_price_changes, table_path
 from storeops.streaming.alerts import live_no_show_alerts, live_stock_alerts
@@ -573,7 +574,17 @@ def run_merge_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_publish_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the monthly KPI, category revenue and customer segment views; rows per view."""
-    return publish_report_views(spark, load_tables(spark, base_dir))
+    lines, menu = (f"parquet.`{table_path(base_dir, name)}`" for name in ("order_lines", "menu_items"))
+    return publish_report_views(spark, lines, menu)
+
+
+def run_build_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wide sales table of every accepted till line, written as one catalog table."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {STORE_DATABASE}")
+    return build_sales_table(
+        spark, load_tables(spark, base_dir), read_price_changes(spark, base_dir), f"{STORE_DATABASE}.sales",
+        new_run_folder(spark, "warehouse"),
+    )
 
 
 def run_run_store_reports(spark: SparkSession, base_dir: str) -> DataFrame:

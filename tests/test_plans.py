@@ -20,6 +20,7 @@ BATCH = sorted(
         "quarantine_order_lines",
         "merge_order_lines",
         "publish_report_views",
+        "build_sales_table",
         "run_store_reports",
         "stream_order_lines_ingest",
         "hourly_revenue_stream",

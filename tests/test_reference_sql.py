@@ -20,6 +20,7 @@ MODULES = [
     "storeops.operators.cleaning",
     "storeops.plans.workforce",
     "storeops.plans.sales",
+    "storeops.plans.sales_table",
     "storeops.plans.customers",
     "storeops.plans.menu",
     "storeops.plans.prices",
