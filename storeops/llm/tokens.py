@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words longer than this are encoded each time; the others are remembered.
 LONGEST_KEPT = 64
 #: The memory starts anew beyond this many words.
 MOST_KEPT = 500_000
-#: Where a stop after a word can be a word of its own without changing any id.
-_STOP = re.compile(r"(?<=[a-zà-öø-ÿ])(?=[,.](?:[ \n]|\Z))")
+#: Where the signs that end a word can be a word of their own without changing any id.
+_SIGNS = re.compile(r"([!#$%&*,.:;?])(?<=[a-zß-öø-ÿ].)(?=[!#$%&*,.:;?]*(?:[ \n]|\Z))")
 #: Texts with these are not lower-cased beforehand: special tokens, and letters whose lower case depends on others.
-_CASED = re.compile(r"<\||[ΣİK]")
+_CASED = ("<|", "Σ", "İ", "\u212a")
 
 
 class WordTokenizer:
@@ -29,6 +30,10 @@ class WordTokenizer:
 
     def __init__(self, file: str, folder: str | None = None):
         self._tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
+        # Whole words of lower-case letters need no rules for case, forms and word limits.
+        self._letters = Tokenizer(self._tokenizer.model)
+        self._letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self._ids: dict[str, bytes] = {"": b""}
         vocabulary = self._tokenizer.get_vocab()
         self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -44,7 +49,10 @@ class WordTokenizer:
 
     def _encode_letters(self, words: list[str]) -> list[bytes]:
         """As one text, which is faster; each word of letters has one piece that ends it."""
-        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
+        text = " ".join(words)
+        plain = text == text.lower() and unicodedata.is_normalized("NFC", text)
+        made = (self._letters if plain else self._tokenizer).encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(made[0].ids, dtype="<u4")
         ends = np.flatnonzero(self._ends[ids]) + 1
         if len(ends) != len(words):
             return self._encode_each(words)
@@ -53,8 +61,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null."""
-        plain = [t if t is None or _CASED.search(t) else t.lower() for t in texts]
-        split = [_STOP.sub(" ", text or "").replace("\n", " ").split(" ") for text in plain]
+        plain = [t if any(sign in t for sign in _CASED) else t.lower() for t in (text or "" for text in texts)]
+        split = [_SIGNS.sub(r" \1", text).replace("\n", " ").split(" ") for text in plain]
         if len(self._ids) > MOST_KEPT:
             self._ids = {"": b""}
         known, passing = self._ids, {}
