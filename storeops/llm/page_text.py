@@ -27,7 +27,7 @@ from storeops.llm.storage import written
 HELD = 2000
 #: Groups in which the wrappers of a layout are merged first.
 PARTS = 1024
-#: Pages that must share a text before it counts as part of the layout.
+#: Pages a layout must have before a text that all of them share counts as part of it.
 FEWEST = 3
 #: Share of the text outside menus and the like that the article's container must hold.
 NEARLY_ALL = 0.98
@@ -44,17 +44,34 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong"
     " sub sup time tt u var wbr".split())
 _OUTSIDE = frozenset("nav header footer aside form dialog".split())
-#: Words in the names of containers that hold no article text.
-_ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|login|masthead"
-    r"|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promotion|related|replies|responses|share|sharing"
-    r"|sidebar|social|sponsored|sponsor|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Words for containers that hold no article text.
+_ASIDE = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header login"
+    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion related replies responses share sharing"
+    " sidebar social sponsored sponsor subscribe toolbar widget".split())
+#: Words that may stand beside them in a name, as they only say where or what kind of container it is.
+_BESIDE = frozenset(
+    "area articles bar block bottom box btn button buttons container content count dialog first fixed footer form global google home icons"
+    " inner items last left link links list main media mobile outer overlay page panel posts primary right row secondary section signup site"
+    " slot small sticky stories text thread top unit wrap wrapper".split())
 #: Containers whose names describe the page's layout, not what they hold.
 _WHOLE = frozenset("html body main article".split())
 #: Names of the readers' replies, which may be longer than the article.
 _REPLIES = re.compile(r"(?:^|\s)(?:comments?(?:[_-]?(?:area|list|section|thread|wrapper))?|replies|responses|disqus[\w-]*)(?:$|\s)", re.I)
 
 
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role calls its container a menu, advert or the like.
+
+    All words of one name must say so: ``related-posts`` does, ``related-work`` does not.
+    """
+    for one in name.split():
+        words = {w for w in re.split(r"[\W\d_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", one).lower()) if w}
+        if words & _ASIDE and words <= _ASIDE | _BESIDE:
+            return True
+    return False
+
+
 def _parts(html: str) -> Iterator[tuple[str, str, str, str]]:
     """(slash, tag, attributes, text) of each tag and text outside skipped elements."""
     at, unclosed = 0, set()
@@ -93,7 +110,7 @@ def tokens(html: str) -> Iterator[tuple[str, tuple[int, ...] | None, str]]:
                     _, path, doubts = stack[-1]
                     if tag in _OUTSIDE or tag not in _WHOLE and _REPLIES.search(name):
                         doubts = None
-                    elif doubts is not None and tag not in _WHOLE and _ASIDE.search(name):
+                    elif doubts is not None and tag not in _WHOLE and names_aside(name):
                         doubts += (number,)
                     stack.append((tag, f"{path}/{tag}{'.' + name if name else ''}", doubts))
             if tag not in _INLINE:
@@ -170,12 +187,13 @@ def infer_wrapper(pages: list[list[tuple[str, bool, str]]]) -> list[dict]:
 
 
 def fixed_texts(wrapper: list[dict], path: str | None) -> list[str]:
-    """Digests, after their paths, of the texts in the article that all pages with their container share.
+    """Digests, after their paths, of the texts in the article that all pages of the layout have.
 
-    There are none where they would be most of the text: those pages are copies of one article.
+    A text that some pages lack is the authors' choice and stays.  There are no such texts where
+    they would be most of the article: those pages are copies of one.
     """
     inside = [w for w in wrapper if not w["outside"] and path is not None and (w["path"] + "/").startswith(path + "/")]
-    fixed = [w for w in inside if w["text"] is not None and w["pages"] >= FEWEST]
+    fixed = [w for w in inside if w["text"] is not None and not w["optional"] and w["pages"] >= FEWEST]
     return [f"{w['path']} {w['text']}" for w in fixed] if 2 * sum(w["size"] for w in fixed) < sum(w["size"] for w in inside) else []
 
 

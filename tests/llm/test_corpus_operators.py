@@ -296,3 +296,21 @@ def test_inline_elements_do_not_split_words(spark):
     html = "<body><article><p>H<ins>2</ins>O and <del>CO</del>2, <label>un</label>it<img src=x>s</p></article></body>"
     page = spark.createDataFrame([(1, "http://made-up.example/a", html)], "page_id long, url string, html string")
     assert page_text.extract(page).first().text == "H2O and CO2, units"
+
+
+def test_only_whole_names_mark_menus_and_adverts(spark):
+    for name in ("ad", "ad-slot-3", "relatedPosts", "site_nav", "x cookie-consent", "newsletter-signup", "SIDEBAR"):
+        assert page_text.names_aside(name)
+    for name in ("related-work", "share-prices", "social-policy", "menu-planning", "header-files", "adhoc", "content", ""):
+        assert not page_text.names_aside(name)
+    sections = "".join(f"<section class={name}><p>About {name}.</p></section>" for name in ("related-work", "share-prices", "social-policy"))
+    html = f"<article><p>Start.</p>{sections}<div class='share-buttons'>Post this</div></article>"
+    page = spark.createDataFrame([(1, "http://a.example/1", html)], "page_id long, url string, html string")
+    assert page_text.extract(page).first().text == "Start. About related-work. About share-prices. About social-policy."
+
+
+def test_texts_that_only_some_pages_share_stay(spark):
+    page = "<body><article><h1>News</h1><p>Text of page {0}, told at length{1}</article>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, "<section class=by>Staff report</section>" if i < 5 else "")) for i in range(9)]
+    got = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"News Text of page {i}, told at length{' Staff report' * (i < 5)}" for i in range(9)}
