@@ -143,7 +143,7 @@ def blocks(html: str) -> list[tuple[str, bool, str]]:
 
 def layout(page: list[tuple[str, bool, str]]) -> str:
     """A digest of the containers of a page's text, down to its article; lists, tables and figures do not count."""
-    paths = {re.sub(r"(/(?:article|main)\b|/(?:ul|ol|table|figure)\b).*", lambda m: m[0] if m[0].startswith(("/article", "/main")) else "", b[0])
+    paths = {re.sub(r"(/(?:article|main)\b|/(?:ul|ol|table|figure)\b).*", lambda m: m[1] if m[1] in ("/article", "/main") else "", b[0])
              for b in page if not b[1]}
     return xxhash.xxh3_128_hexdigest("\n".join(sorted(paths)))
 
