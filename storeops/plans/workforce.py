@@ -135,10 +135,12 @@ def workload_rebalance(t: StoreTables, target_hours: int = 25) -> DataFrame:
     )
 
 
-def _slot_names(t: StoreTables) -> DataFrame:
-    rows = matched_log_rows(t.staff, t.shift_log, t.shift)
+_SLOT = ("shift_id", "date", "start_time", "end_time")
+
+
+def _slot_names(rows: DataFrame) -> DataFrame:
     names = F.array_sort(F.collect_list(full_name("first_name", "last_name")))
-    return rows.groupBy("shift_id", "date", "start_time", "end_time").agg(
+    return rows.groupBy(*_SLOT).agg(
         F.when(F.size(names) > 0, F.array_join(names, " | ")).alias("employees"),
         F.count(F.lit(1)).alias("employees_count"),
     )
@@ -150,12 +152,19 @@ def shared_shifts(t: StoreTables) -> DataFrame:
     No time intervals are compared: this finds people sharing one slot.  A name with
     a NULL part is left out of the list but its row still counts.
     """
-    return _slot_names(t).where(F.col("employees_count") > 1).orderBy("date", "shift_id")
+    rows = matched_log_rows(t.staff, t.shift_log, t.shift)
+    return _slot_names(rows).where(F.col("employees_count") > 1).orderBy("date", "shift_id")
 
 
 def understaffed_shifts(t: StoreTables, max_staff: int = 1) -> DataFrame:
-    """Slots with at most ``max_staff`` matched log rows; slots nobody logged never appear."""
-    return _slot_names(t).where(F.col("employees_count") <= max_staff).orderBy("date", "shift_id")
+    """Slots with at most ``max_staff`` matched log rows; slots nobody logged never appear.
+
+    Rows are counted before names are gathered, so a well-staffed slot never builds a list;
+    both steps share one shuffle.
+    """
+    rows = matched_log_rows(t.staff, t.shift_log, t.shift)
+    few = rows.withColumn("slot_rows", F.count(F.lit(1)).over(Window.partitionBy(*_SLOT))).where(F.col("slot_rows") <= max_staff)
+    return _slot_names(few).orderBy("date", "shift_id")
 
 
 def shifts_worked(t: StoreTables, since: str | _dt.date = "2024-01-01") -> DataFrame:
