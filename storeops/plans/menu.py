@@ -122,45 +122,49 @@ def low_stock(t: StoreTables, threshold: int = 5) -> DataFrame:
     )
 
 
-def _basket_items(t: StoreTables) -> DataFrame:
-    """(order_id, item_id, item_name, n): each order compressed to its priced items.
+def item_combos(t: StoreTables, min_frequency: int = 1) -> DataFrame:
+    """Frequency of item pairs and triples within one order, labelled ``name->name[->name]``.
 
-    ``n`` is the number of lines of that id in the order; an id with two menu rows
-    yields two rows (one per name), as pairing lines with menu rows does.
+    Combinations are of lines with strictly increasing item ids (binary order), so
+    repeated lines multiply counts (``n_a * n_b [* n_c]``) and equal ids never combine.
+    A combination with an unnamed item has no label.  Orders are shuffled once; their items
+    are combined inside the order's row.
     """
     counts = (
         t.order_lines.where(F.col("order_id").isNotNull() & F.col("item_id").isNotNull())
+        .select("order_id", "item_id")
+        .repartition("order_id")  # the order's items are counted, listed and combined where they arrive
         .groupBy("order_id", "item_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return counts.join(t.menu_items.select("item_id", "item_name"), "item_id")
-
-
-def item_combos(t: StoreTables, min_frequency: int = 1) -> DataFrame:
-    """Frequency of item pairs and triples within one order, labelled ``name->name[->name]``.
+    item = F.struct("item_id", "item_name", "n")
+    baskets = (
+        counts.join(t.menu_items.select("item_id", "item_name"), "item_id")
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_list(item)).alias("items"))
+        .where(F.size("items") > 1)
+    )
 
-    Combinations are of lines with strictly increasing item ids (binary order), so
-    repeated lines multiply counts (``n_a * n_b [* n_c]``) and equal ids never combine.
-    A combination with an unnamed item has no label.
-    """
-    b = _basket_items(t)
-    a1, a2, a3 = b.alias("a1"), b.alias("a2"), b.alias("a3")
-    pairs = a1.join(a2, (F.col("a1.order_id") == F.col("a2.order_id")) & (F.col("a1.item_id") < F.col("a2.item_id")))
-    pair_rows = pairs.select(
-        F.concat("a1.item_name", F.lit("->"), "a2.item_name").alias("item_chain"),
-        (F.col("a1.n") * F.col("a2.n")).alias("w"),
-        F.lit(2).alias("chain_length"),
-    )
-    triples = pairs.join(
-        a3, (F.col("a2.order_id") == F.col("a3.order_id")) & (F.col("a2.item_id") < F.col("a3.item_id"))
-    )
-    triple_rows = triples.select(
-        F.concat("a1.item_name", F.lit("->"), "a2.item_name", F.lit("->"), "a3.item_name").alias("item_chain"),
-        (F.col("a1.n") * F.col("a2.n") * F.col("a3.n")).alias("w"),
-        F.lit(3).alias("chain_length"),
+    later = lambda last: F.filter("items", lambda i: i.item_id > last)
+    pairs = (
+        baskets.select("items", F.explode("items").alias("a"))
+        .select("items", "a", F.explode(later(F.col("a.item_id"))).alias("b"))
+        .select(
+            F.concat("a.item_name", F.lit("->"), "b.item_name").alias("item_chain"),
+            (F.col("a.n") * F.col("b.n")).alias("w"),
+            later(F.col("b.item_id")).alias("thirds"),
+        )
+    )
+    # A pair is listed itself and, once per later item, as a triple.
+    nothing = F.struct(F.lit(None).cast("string").alias("item_name"), F.lit(1).cast("long").alias("n"), F.lit(False).alias("third"))
+    thirds = F.transform("thirds", lambda i: F.struct(i.item_name.alias("item_name"), i.n.alias("n"), F.lit(True).alias("third")))
+    chains = pairs.select("item_chain", "w", F.explode(F.concat(F.array(nothing), thirds)).alias("i")).select(
+        F.when(F.col("i.third"), F.concat("item_chain", F.lit("->"), "i.item_name")).otherwise(F.col("item_chain")).alias("item_chain"),
+        (F.col("w") * F.col("i.n")).alias("w"),
+        F.when(F.col("i.third"), 3).otherwise(2).alias("chain_length"),
     )
     return (
-        pair_rows.unionByName(triple_rows)
+        chains
         .groupBy("item_chain", "chain_length")
         .agg(F.sum("w").alias("frequency"))
         .where(F.col("frequency") >= min_frequency)
