@@ -62,6 +62,15 @@ def test_ingest_drops_copies_and_resumes(spark, scratch):
     assert sorted(r.row_id for r in line_table(spark, root).collect()) == sorted(ids)
 
 
+def test_a_backlog_is_one_batch(spark, scratch):
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "lines")
+    for i, rows in enumerate(ARRIVALS):
+        _write_arrival(spark, src, i, rows)
+    ingest_available(spark, src + "/*", root, os.path.join(scratch, "ckpt"))
+    assert list(BatchFolder(spark, root).committed()) == [0]
+    assert sorted(r.row_id for r in line_table(spark, root).collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_uncommitted_attempt_is_ignored(spark, scratch):
     root = os.path.join(scratch, "lines")
     spark.range(3).write.parquet(os.path.join(root, "batch_id=0", "attempt=zzz"))
