@@ -97,6 +97,14 @@ def test_window_revenue_equals_batch(spark, scratch):
     assert hourly[8] == Decimal("9.00")  # 2 x 2.50 plus one line priced on both menu rows of It2
 
 
+def test_hourly_revenue_of_a_backlog_is_one_batch(spark, scratch):
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "job")
+    for i, rows in enumerate(ARRIVALS):
+        _write_arrival(spark, src, i, rows)
+    hourly_revenue_stream(spark, src + "/*", tables(spark, menu_items=MENU).menu_items, root)
+    assert list(BatchFolder(spark, root + "/partials").committed()) == [0]
+
+
 def test_sessions_cross_midnight_and_match_stream(spark, scratch):
     src = os.path.join(scratch, "src")
     for i, rows in enumerate(ARRIVALS):
