@@ -113,6 +113,14 @@ def test_sliding_revenue_of_a_backlog_is_one_batch(spark, scratch):
     assert list(BatchFolder(spark, root + "/partials").committed()) == [0]
 
 
+def test_visits_of_a_backlog_are_one_batch(spark, scratch):
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "job")
+    for i, rows in enumerate(ARRIVALS):
+        _write_arrival(spark, src, i, rows)
+    customer_visit_sessions(spark, src + "/*", tables(spark, menu_items=MENU).menu_items, root)
+    assert list(BatchFolder(spark, root + "/lines").committed()) == [0]
+
+
 def test_sessions_cross_midnight_and_match_stream(spark, scratch):
     src = os.path.join(scratch, "src")
     for i, rows in enumerate(ARRIVALS):
