@@ -49,6 +49,15 @@ def test_frequent_itemsets_equal_brute_force(spark):
                 assert got[sub] >= n
 
 
+def test_clusters_are_settled_without_starting_again(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+
+    fits, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, *given: fits.append(self) or fit(self, *given))
+    rows = customers.customer_segment_clusters(load_tables(spark, data_dir("sf0.001")), max_iter=1).collect()
+    assert len(fits) == 1 and {r.cluster for r in rows} == {0, 1, 2, 3}
+
+
 def test_clusters_form_a_kmeans_fixed_point(spark):
     t = load_tables(spark, data_dir("sf0.001"))
     rows = customers.customer_segment_clusters(t).collect()
