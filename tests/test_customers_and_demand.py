@@ -154,6 +154,18 @@ def test_item_groups_can_not_be_improved_by_one_step(spark, folder):
     assert firsts == sorted(firsts) and sorted(groups) == list(range(1, len(groups) + 1))
 
 
+def test_only_frequent_sequences_are_kept_between_rounds(spark, scratch):
+    from decimal import Decimal
+
+    # Made-up visits: everyone buys It1 and then It2, and only Ann once buys It3 in between.
+    rows = [line(k, f"{who}{k}", f"2024-03-{k % 12 + 1:02d} 08:00:00", "It3" if (who, k % 12) == ("Ann", 5) else f"It{k % 2 + 1}", 1, who)
+            for n, who in enumerate(("Ann", "Bo")) for k in range(12 * n, 12 * n + 12)]
+    t = tables(spark, order_lines=rows, menu_items=[(f"It{k}", f"S{k}", f"N{k}", "C", "M", Decimal(1)) for k in (1, 2, 3)])
+    loyalty.regulars_next_purchase(spark, t, f"{scratch}/x", 0.2)
+    kept = {tuple(r["items"]) for r in spark.read.parquet(f"{scratch}/x/runs-2").collect()}
+    assert kept == {("It1", "It2"), ("It2", "It1")}
+
+
 def test_two_triangles_are_two_groups():
     edges = {("a", "b"): 5, ("a", "c"): 5, ("b", "c"): 5, ("d", "e"): 5, ("d", "f"): 5, ("e", "f"): 5, ("c", "d"): 1}
     group = baskets.divide(edges)
