@@ -131,16 +131,15 @@ def busiest_weekdays(t: StoreTables) -> DataFrame:
 
 def category_revenue(t: StoreTables) -> DataFrame:
     """Units, revenue and share of total revenue for every menu category, sold or not."""
-    per_cat = _priced(t).groupBy("item_cat").agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
+    per_cat = _priced(t).groupBy(F.col("item_cat").alias("sold_cat")).agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
     cats = t.menu_items.select("item_cat").distinct()
-    same_cat = cats["item_cat"].eqNullSafe(per_cat["item_cat"])
+    same_cat = F.col("item_cat").eqNullSafe(F.col("sold_cat"))
     # One row per category: the grand total is a window over that small result.
     total = F.sum("revenue").over(Window.partitionBy())
     revenue = F.coalesce("revenue", F.lit(0))
     share = F.when(F.col("total") != 0, F.round(revenue / F.col("total"), 4)).cast("double")
     return (
         cats.join(per_cat, same_cat, "left")
-        .drop(per_cat["item_cat"])
         .withColumn("total", total)
         .select(
             "item_cat",
