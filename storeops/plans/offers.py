@@ -45,7 +45,7 @@ def customer_item_offers(t: StoreTables, offers: int = 3) -> DataFrame:
     )
     scored = (
         sets.select("items", F.explode("items").alias("item_a"))
-        .join(similar, "item_a")
+        .join(F.broadcast(similar), "item_a")  # at most one row per pair of menu items; the sets stay where they are
         .where(~F.array_contains("items", F.col("item_b")))
         .groupBy("items", F.col("item_b").alias("item_id"))
         .agg(F.round(F.sum("similarity"), 6).alias("score"))

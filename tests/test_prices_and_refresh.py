@@ -53,6 +53,11 @@ def test_offers_follow_shared_baskets(spark):
     assert [tuple(r) for r in customer_item_offers(t).collect()] == [("Bob", 1, "It2", "Bun", 0.707107)]
 
 
+def test_offers_do_not_shuffle_the_sets_of_items_per_item(spark):
+    t = tables(spark, menu_items=MENU, order_lines=[line(1, "o", None, "It1", 1, "Ann")])
+    assert "BroadcastHashJoin [item_a" in customer_item_offers(t)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_staffing_gap_adds_up_to_nothing(spark):
     t = tables(spark, order_lines=[line(i, "o", f"2024-01-01 {h}:10:00", "x") for i, h in enumerate(["09", "09", "09", "10"])],
                rota=[(1, "R", day("2024-01-01"), "S", "p"), (2, "R", day("2024-01-02"), "S", "p")],
