@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeops.functions.dates import second_of_day
-from storeops.operators.cleaning import CLEAN_LINES_CTE, CLEAN_SHIFTS_CTE, clean_order_lines, clean_shift_templates
+from storeops.operators.cleaning import CLEAN_LINES_CTE, CLEAN_SHIFTS_CTE, clean_order_lines, clean_shift_templates, drop_copies
 from storeops.plans.menu import RECIPE_COSTS_CTE, item_unit_costs
 from storeops.plans.prices import PRICE_HISTORY_CTE, item_price_history
 from storeops.plans.quality import classify_order_lines
@@ -46,7 +46,7 @@ def sales_rows(t: StoreTables, price_changes: DataFrame) -> DataFrame:
     nobody was there.
     """
     accepted = classify_order_lines(t.order_lines).where(F.col("rejection").isNull())
-    lines = clean_order_lines(accepted).dropDuplicates(["row_id"])
+    lines = drop_copies(clean_order_lines(accepted))
     first = F.min(F.struct("item_price", "item_name", "item_cat", "item_size")).alias("menu")
     items = (
         t.menu_items.where(F.col("item_id").isNotNull())
@@ -65,9 +65,9 @@ def sales_rows(t: StoreTables, price_changes: DataFrame) -> DataFrame:
     )
     at_time = (sale_date == F.col("date")) & second_of_day("created_at").between(F.col("from_sec"), F.col("to_sec"))
     return (
-        lines.join(items, "item_id", "left")
-        .join(held, at_price, "left")
-        .join(duty, at_time, "left")
+        lines.join(F.broadcast(items), "item_id", "left")
+        .join(F.broadcast(held), at_price, "left")
+        .join(F.broadcast(duty), at_time, "left")
         .select(
             *["row_id", "order_id", "created_at", "item_id", "quantity", "cust_name", "in_or_out"],
             *["item_name", "item_cat", "item_size", "price"],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -41,6 +42,8 @@ def test_no_match_loses_or_doubles_a_line(spark, scratch):
             3: (None, None, None, None, 0), 4: (None, None, None, None, 0)}
     rows = sales_rows(t, prices).collect()
     assert len(rows) == 4
+    plan = sales_rows(t, prices)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[item_id#\d+\], \[priced_id", plan)  # the lines stay where they are
     assert {r.row_id: (r.item_name, r.price, r.revenue, r.ingredient_cost, r.on_duty) for r in rows} == want
     spark.sql("CREATE DATABASE IF NOT EXISTS sales_test")
     for _ in range(2):  # a rerun leaves the same table
