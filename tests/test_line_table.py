@@ -6,8 +6,10 @@ import os
 from decimal import Decimal
 
 from builders import line, tables
+from pyspark.sql import functions as F
 
-from storeops.operators.cleaning import clean_order_lines
+from storeops.operators.cleaning import clean_order_lines, drop_copies
+from storeops.plans import quality
 from storeops.plans.quality import merge_order_lines, read_line_table
 from storeops.plans.sales import category_revenue
 from storeops.schemas import ORDER_LINES
@@ -58,3 +60,19 @@ def test_unsold_category_has_share_zero(spark):
     menu = [("It1", "S1", "A", "Tea", "Medium", Decimal("2.50")), ("It2", "S2", "B", "Snacks", "Regular", Decimal("3.00"))]
     got = {r.item_cat: (r.revenue, r.revenue_share) for r in category_revenue(tables(spark, order_lines=FIRST[:1], menu_items=menu)).collect()}
     assert got == {"Tea": (Decimal("5.00"), 1.0), "Snacks": (Decimal("0.00"), 0.0)}
+
+
+def _delivery(spark, *ids, quantity=1):
+    return spark.createDataFrame([tuple(line(i, "o", None, "It1", quantity).values()) for i in ids], ORDER_LINES)
+
+
+def test_a_single_delivery_is_read_without_a_shuffle(spark, scratch):
+    lines = merge_order_lines(spark, _delivery(spark, 1, 2, 2, 3), scratch)
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert _quantities(lines) == {1: 1, 2: 1, 3: 1}
+
+
+def test_copies_are_dropped_with_neighbours_kept_together(spark):
+    once = drop_copies(_delivery(spark, *range(100), 5, 7))
+    assert sorted(r.row_id for r in once.collect()) == [*range(100)]
+    assert once.select(F.spark_partition_id()).distinct().count() == 1
