@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 
 from storeops.operators.cleaning import CLEAN_LINES_CTE
 from storeops.operators.pricing import PRICED_LINES_CTE, priced_lines
-from storeops.plans.quality import classify_order_lines, merge_order_lines, read_line_table
+from storeops.plans.quality import classify_order_lines, id_range, merge_order_lines, read_line_table
 from storeops.schemas import ORDER_LINES
 from storeops.streaming.ingest import BatchFolder, line_schema
 
@@ -61,13 +61,12 @@ def take_delivery(spark: SparkSession, delivery: DataFrame, menu_items: DataFram
     known = quarantined_lines(spark, root).select("row_id")
     _append(BatchFolder(spark, f"{root}/quarantine"), refused.join(known, "row_id", "left_anti").select(*QUARANTINE.names))
 
-    versions = BatchFolder(spark, f"{root}/lines", line_schema(spark)).read(["row_id", "created_at"])
-    dates = (
-        versions.join(delivery.select("row_id"), "row_id", "left_semi")
-        .select(F.to_date("created_at").alias("sale_date"))
-        .where(F.col("sale_date").isNotNull())
-        .distinct()
-    )
+    store = BatchFolder(spark, f"{root}/lines", line_schema(spark))
+    versions, added = store.read(["row_id", "created_at", "batch_id"]), F.col("batch_id") == max(store.committed())
+    touched, earlier = versions.where(added), versions.where(~added & id_range(delivery))
+    if not earlier.isEmpty():
+        touched = touched.union(earlier.join(delivery.select("row_id"), "row_id", "left_semi"))
+    dates = touched.select(F.to_date("created_at").alias("sale_date")).where(F.col("sale_date").isNotNull()).distinct()
     lines = read_line_table(spark, f"{root}/lines")
     sales = (
         priced_lines(lines.join(dates, F.to_date("created_at") == F.col("sale_date"), "left_semi"), menu_items)

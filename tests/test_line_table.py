@@ -72,6 +72,14 @@ def test_a_single_delivery_is_read_without_a_shuffle(spark, scratch):
     assert _quantities(lines) == {1: 1, 2: 1, 3: 1}
 
 
+def test_only_deliveries_whose_ids_overlap_are_compared(spark, scratch):
+    merge_order_lines(spark, _delivery(spark, 1, 2, 3), scratch)
+    apart = merge_order_lines(spark, _delivery(spark, 4, 5, 9), scratch)
+    assert "Exchange" not in apart._jdf.queryExecution().executedPlan().toString()
+    assert _quantities(merge_order_lines(spark, _delivery(spark, 3, 5, 6, quantity=7), scratch)) == {1: 1, 2: 1, 3: 7, 4: 1, 5: 7, 6: 7, 9: 1}
+    assert _quantities(merge_order_lines(spark, _delivery(spark, 1, 9, quantity=8), scratch)) == {1: 8, 2: 1, 3: 7, 4: 1, 5: 7, 6: 7, 9: 8}
+
+
 def test_copies_are_dropped_with_neighbours_kept_together(spark):
     once = drop_copies(_delivery(spark, *range(100), 5, 7))
     assert sorted(r.row_id for r in once.collect()) == [*range(100)]
