@@ -84,3 +84,13 @@ def test_copies_are_dropped_with_neighbours_kept_together(spark):
     once = drop_copies(_delivery(spark, *range(100), 5, 7))
     assert sorted(r.row_id for r in once.collect()) == [*range(100)]
     assert once.select(F.spark_partition_id()).distinct().count() == 1
+
+
+def test_outcomes_are_written_without_sorting(spark, scratch, monkeypatch):
+    open_files, save = [], quality.save_table
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    monkeypatch.setattr(quality, "save_table", lambda *a, **k: (open_files.append(int(spark.conf.get(setting))), save(*a, **k)))
+    before = spark.conf.get(setting)
+    lines = _delivery(spark, 1, 2).union(_delivery(spark, 3, quantity=0))
+    assert quality.quarantine_order_lines(spark, lines, "unsorted_intake", scratch).where("rejection IS NULL").count() == 2
+    assert open_files == [2] and spark.conf.get(setting) == before
