@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeops.functions.dates import month_start
-from storeops.operators.cleaning import CLEAN_LINES_CTE, clean_order_lines
+from storeops.operators.cleaning import CLEAN_LINES_CTE, clean_order_lines, gather_orders
 from storeops.operators.pricing import PRICED_LINES_CTE, priced_lines
 from storeops.sources.tables import StoreTables
 
@@ -130,13 +130,9 @@ def item_combos(t: StoreTables, min_frequency: int = 1) -> DataFrame:
     A combination with an unnamed item has no label.  Orders are shuffled once; their items
     are combined inside the order's row.
     """
-    counts = (
-        t.order_lines.where(F.col("order_id").isNotNull() & F.col("item_id").isNotNull())
-        .select("order_id", "item_id")
-        .repartition("order_id")  # the order's items are counted, listed and combined where they arrive
-        .groupBy("order_id", "item_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    sold = t.order_lines.where(F.col("order_id").isNotNull() & F.col("item_id").isNotNull()).select("order_id", "item_id")
+    # The order's items are counted, listed and combined where they arrive.
+    counts = gather_orders(sold, t.order_lines).groupBy("order_id", "item_id").agg(F.count(F.lit(1)).alias("n"))
     item = F.struct("item_id", "item_name", "n")
     baskets = (
         counts.join(t.menu_items.select("item_id", "item_name"), "item_id")
