@@ -73,12 +73,13 @@ def sales_by_second(priced: DataFrame) -> DataFrame:
     )
 
 
-def match_to_slots(timed: DataFrame, slots: DataFrame) -> DataFrame:
+def match_to_slots(timed: DataFrame, slots: DataFrame, *columns: str) -> DataFrame:
     """Range-join rows carrying ``date`` and ``sec`` to slots whose shift covers that second.
 
     Both ends are inclusive, so a sale at a hand-over second belongs to both shifts.
     The equi-key is the date; the ``BETWEEN`` is a residual filter evaluated inside
-    the join, so the slots of one day meet only that day's rows.
+    the join, so the slots of one day meet only that day's rows.  ``columns`` of the
+    slots are added to each row, by default ``shift_id`` and ``rota_rows``.
     """
     s = slots.alias("s")
     t = timed.alias("t")
@@ -86,7 +87,7 @@ def match_to_slots(timed: DataFrame, slots: DataFrame) -> DataFrame:
         s,
         (F.col("t.date") == F.col("s.date"))
         & F.col("t.sec").between(F.col("s.start_sec"), F.col("s.end_sec")),
-    ).select("t.*", F.col("s.shift_id"), F.col("s.rota_rows"))
+    ).select("t.*", *[F.col(f"s.{c}") for c in columns or ("shift_id", "rota_rows")])
 
 
 def slot_sales(priced: DataFrame, rota: DataFrame, shift: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from storeops.operators.cleaning import (
     clean_order_lines,
     clean_shift_log,
     clean_shift_templates,
+    gather_orders,
 )
 from storeops.operators.pricing import PRICED_LINES_CTE, priced_lines
 from storeops.operators.shifts import (
@@ -214,35 +215,42 @@ def staff_revenue_ranking(t: StoreTables) -> DataFrame:
 
     Sales are matched to slots, not to people, and summed there; everyone on duty gets full
     credit.  Distinct orders do not add up across slots, so orders are first grouped by the
-    set of slots they fall into: people then meet the few sets, never the orders.
+    set of slots they fall into: people then meet the few sets, never the orders.  Only order
+    and slot numbers are shuffled per line, the sums once per slot.
     """
+    slots = rostered_slots(t.rota, t.shift)
+    # One row per day and shift, numbered in one task.
+    slots = slots.withColumn("slot", F.dense_rank().over(Window.orderBy("date", "shift_id")))
+    roster = t.rota.join(slots.select("shift_id", "date", "slot").distinct(), ["shift_id", "date"]).select("slot", "staff_id")
     priced = priced_lines(t.order_lines, t.menu_items).where(F.col("created_at").isNotNull())
-    roster = t.rota.select("shift_id", "date", "staff_id")
-    sums = [F.sum(c).alias(c) for c in ("lines", "quantity", "revenue", "price_sum")]
-
-    # Partial sums per (order, sale date, second of day) enter the range join to slots.
-    per_order_second = priced.groupBy(
-        "order_id", F.to_date("created_at").alias("date"), second_of_day("created_at").alias("sec")
-    ).agg(
+    timed = priced.select(
+        "order_id", "quantity", "revenue", "item_price",
+        F.to_date("created_at").alias("date"), second_of_day("created_at").alias("sec"),
+    )
+    matched = match_to_slots(timed, F.broadcast(slots), "slot")
+    per_slot = matched.groupBy("slot").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("quantity"),
         F.sum("revenue").alias("revenue"),
         F.sum("item_price").alias("price_sum"),
     )
-    matched = match_to_slots(per_order_second, rostered_slots(t.rota, t.shift))
-    per_order = matched.groupBy("order_id", "shift_id", "date").agg(*sums)
-    # Lines without an order number count in the sums but are no order: their set is empty.
-    slot = F.when(F.col("order_id").isNotNull(), F.struct("shift_id", "date"))
-    slots = F.array_sort(F.collect_set(slot).over(Window.partitionBy("order_id")))
-    per_set = per_order.withColumn("slots", slots).groupBy("slots", "shift_id", "date").agg(
-        F.count("order_id").alias("orders"), *sums
+    visited = gather_orders(matched.where(F.col("order_id").isNotNull()).select("order_id", "slot"), t.order_lines)
+    per_set = (
+        visited.groupBy("order_id").agg(F.array_sort(F.collect_set("slot")).alias("slots"))
+        .groupBy("slots").agg(F.count(F.lit(1)).alias("orders"))
     )
-    per_person = (
-        per_set.join(roster, ["shift_id", "date"])
+    orders = (
+        per_set.select("slots", "orders", F.explode("slots").alias("slot"))
+        .join(roster, "slot")
         .groupBy("staff_id", "slots")
-        .agg(F.max("orders").alias("orders"), *sums)
+        .agg(F.max("orders").alias("orders"))
+    )
+    sums = ("lines", "quantity", "revenue", "price_sum")
+    per_person = (
+        per_slot.join(roster, "slot").select("staff_id", F.lit(0).alias("orders"), *sums)
+        .unionByName(orders.select("staff_id", "orders"), allowMissingColumns=True)
         .groupBy("staff_id")
-        .agg(F.sum("orders").alias("total_orders"), *sums)
+        .agg(F.sum("orders").alias("total_orders"), *[F.sum(c).alias(c) for c in sums])
     )
     # The mean in millionths, rounded half up once: a decimal division would round before it.
     mean_price = F.expr("((CAST(price_sum AS DECIMAL(30,2)) * 2000000 + lines) DIV (2 * lines)) * 0.000001")

@@ -9,7 +9,7 @@ import pytest
 from support import data_dir
 
 from storeops.operators import cleaning
-from storeops.plans import menu
+from storeops.plans import menu, workforce
 from storeops.sources.tables import load_tables
 
 
@@ -18,7 +18,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize(
-    "report", [menu.item_combos]
+    "report", [menu.item_combos, workforce.staff_revenue_ranking]
 )
 def test_orders_meet_once_in_tasks_of_bounded_size(spark, monkeypatch, report):
     t = load_tables(spark, data_dir("sf0.001"))
