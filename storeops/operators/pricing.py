@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from storeops.operators.cleaning import clean_order_lines
 
 
-def priced_lines(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
+def priced_lines(order_lines: DataFrame, menu_items: DataFrame, *columns: str) -> DataFrame:
     """Clean order lines paired with every menu row of the same ``item_id`` (exact text).
 
     Lines whose item is not on the menu drop out (an inner join); an id listed twice
     on the menu pairs twice.  ``revenue = quantity * item_price`` stays an exact
-    decimal, so voids (0) and refunds (negative) count as they are.
+    decimal, so voids (0) and refunds (negative) count as they are.  ``columns`` are
+    further columns of the menu to add.
 
     The menu is a small dimension: Spark's size-checked broadcast threshold (and
     adaptive execution at run time) turns this into a broadcast hash join, so the
@@ -21,7 +22,7 @@ def priced_lines(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
     sort-merge join, where adaptive skew handling splits hot items.
     """
     lines = clean_order_lines(order_lines)
-    menu = menu_items.select("item_id", "sku", "item_name", "item_cat", "item_size", "item_price")
+    menu = menu_items.select("item_id", "sku", "item_name", "item_cat", "item_size", "item_price", *columns)
     return lines.join(menu, "item_id").withColumn(
         "revenue", (F.col("quantity") * F.col("item_price")).cast("decimal(16,2)")
     )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeops.functions.dates import month_start, year_start
-from storeops.operators.cleaning import CLEAN_LINES_CTE
+from storeops.operators.cleaning import CLEAN_LINES_CTE, gather_orders
 from storeops.operators.pricing import PRICED_LINES_CTE, priced_lines
 from storeops.sources.tables import StoreTables
 
@@ -15,40 +15,63 @@ PERIOD_LEVELS = ("all", "year", "month", "day")
 PRODUCT = ("item_cat", "item_name", "item_size")
 
 
-def _at_every_level(leaf: Column) -> Column:
-    """The rows to which a ``leaf`` (struct of category, item, size and day) adds, one per pair of levels."""
-    day = leaf["day"]
-    periods = (F.lit(None).cast("date"), year_start(day), month_start(day), day)
-    return F.array(*[
-        F.struct(
-            F.lit(product).alias("product_level"),
-            *[(leaf[c] if depth < known else F.lit(None).cast("string")).alias(c) for depth, c in enumerate(PRODUCT)],
-            F.lit(period).alias("period_level"),
-            start.alias("period_start"),
-        )
-        for known, product in enumerate(PRODUCT_LEVELS)
-        for period, start in zip(PERIOD_LEVELS, periods)
-    ])
+def _numbered(menu_items: DataFrame) -> DataFrame:
+    """The menu with ``places``: the number of each row's place at every product level, in the levels' order."""
+    numbers = [F.lit(0).cast("long")]
+    for known in range(1, len(PRODUCT_LEVELS)):
+        rank = F.dense_rank().over(Window.orderBy(*PRODUCT[:known])).cast("long")
+        numbers.append(rank * len(PRODUCT_LEVELS) + known)  # no number is given at two levels
+    return menu_items.withColumn("places", F.array(*numbers))
+
+
+def _periods(day: Column) -> list[Column]:
+    """The periods that hold ``day``, one per period level."""
+    starts = (F.lit(None).cast("date"), year_start(day), month_start(day), day)
+    return [F.struct(F.lit(p).alias("period_level"), s.alias("period_start")) for p, s in zip(PERIOD_LEVELS, starts)]
 
 
 def sales_totals_all_levels(t: StoreTables) -> DataFrame:
     """Units, revenue and distinct orders for all 16 pairs of a product and a period level.
 
     Lines are first summed per size and day, the finest level, which bounds the rows by menu and
-    calendar; coarser levels add those sums up.  Orders don't add up, as one may hold several
-    items: each order lists the combinations it touches once per level, so only the lines
-    are shuffled, by order, and never once per level.
+    calendar; coarser levels add those sums up.  Orders don't add up over products, as one may
+    hold several items: each order lists the places of the menu that it touches, as numbers.
+    Over periods they do add up if all lines of the order are of one day; only other orders
+    list their periods at every level.
     """
-    sales = priced_lines(t.order_lines, t.menu_items).where(F.col("created_at").isNotNull()).select(
-        "order_id", F.struct(*PRODUCT, F.to_date("created_at").alias("day")).alias("leaf"), "quantity", "revenue")
-    sums = sales.groupBy("leaf").agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")).select(
-        F.explode(_at_every_level(F.col("leaf"))).alias("at"), "units", "revenue", F.lit(0).alias("orders"))
-    touched = sales.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.collect_set("leaf").alias("leaves"))
-    orders = touched.select(F.explode(F.array_distinct(F.flatten(F.transform("leaves", _at_every_level)))).alias("at")).select(
-        "at", F.lit(0).alias("units"), F.lit(0).alias("revenue"), F.lit(1).alias("orders"))
-    return sums.union(orders).groupBy("at").agg(
+    menu = _numbered(t.menu_items)
+    names = menu.select(F.posexplode("places").alias("known", "place"), *PRODUCT).select(
+        "place",
+        F.element_at(F.array(*map(F.lit, PRODUCT_LEVELS)), F.col("known") + 1).alias("product_level"),
+        *[F.when(F.col("known") > depth, F.col(c)).alias(c) for depth, c in enumerate(PRODUCT)],
+    ).distinct()
+    sales = priced_lines(t.order_lines, menu, "places").where(F.col("created_at").isNotNull()).select(
+        "order_id", "places", F.to_date("created_at").alias("day"), "quantity", "revenue")
+    sums = (
+        sales.groupBy("places", "day").agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
+        .select(F.explode("places").alias("place"), "day", "units", "revenue")
+        .select("place", F.explode(F.array(*_periods(F.col("day")))).alias("period"), "units", "revenue", F.lit(0).alias("orders"))
+    )
+
+    touched = gather_orders(sales.where(F.col("order_id").isNotNull()).select("order_id", "places", "day"), t.order_lines)
+    leaves = F.collect_set(F.struct("places", "day")).alias("leaves")
+    touched = touched.groupBy("order_id").agg(F.min("day").alias("day"), F.max("day").alias("last"), leaves)
+    # Orders of one day are counted by day first: their period is still null.
+    no_period = F.lit(None).cast("struct<period_level: string, period_start: date>")
+    one_day = F.transform(
+        F.array_distinct(F.flatten("leaves.places")), lambda p: F.struct(p.alias("place"), no_period.alias("period"), F.col("day").alias("day")))
+    more_days = F.array_distinct(F.flatten(F.transform("leaves", lambda leaf: F.flatten(F.transform(leaf.places, lambda p: F.array(*[
+        F.struct(p.alias("place"), period.alias("period"), F.lit(None).cast("date").alias("day")) for period in _periods(leaf.day)]))))))
+    orders = (
+        touched.select(F.explode(F.when(F.col("day") == F.col("last"), one_day).otherwise(more_days)).alias("at"))
+        .groupBy("at.place", "at.period", "at.day")
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .select("place", F.explode(F.when(F.col("period").isNull(), F.array(*_periods(F.col("day")))).otherwise(F.array("period"))).alias("period"), "orders")
+    )
+    totals = sums.unionByName(orders, allowMissingColumns=True).groupBy("place", "period").agg(
         F.sum("units").alias("units"), F.sum("revenue").cast("decimal(26,2)").alias("revenue"), F.sum("orders").alias("orders")
-    ).select("at.*", "units", "revenue", "orders")
+    )
+    return totals.join(names, "place").select("product_level", *PRODUCT, "period.*", "units", "revenue", "orders")
 
 
 SALES_TOTALS_ALL_LEVELS_SQL = f"""WITH {CLEAN_LINES_CTE}, {PRICED_LINES_CTE},

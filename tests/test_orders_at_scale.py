@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from decimal import Decimal
 
 import pytest
 
+from builders import MENU_COLS, line, tables
 from support import data_dir
 
 from storeops.operators import cleaning
-from storeops.plans import menu, workforce
+from storeops.plans import menu, totals, workforce
 from storeops.sources.tables import load_tables
 
 
@@ -18,7 +21,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize(
-    "report", [menu.item_combos, workforce.staff_revenue_ranking]
+    "report", [menu.item_combos, totals.sales_totals_all_levels, workforce.staff_revenue_ranking]
 )
 def test_orders_meet_once_in_tasks_of_bounded_size(spark, monkeypatch, report):
     t = load_tables(spark, data_dir("sf0.001"))
@@ -26,3 +29,17 @@ def test_orders_meet_once_in_tasks_of_bounded_size(spark, monkeypatch, report):
     parts = -(-t.order_lines.count() // 200)
     by_order = set(re.findall(r"hashpartitioning\(order_id#\d+[^)]*\b(\d+)\)", _plan(report(t))))
     assert by_order == {str(parts)}
+
+
+def _menu(*items):
+    return [dict(zip(MENU_COLS, (i, f"S{i}", f"Name {i}", "Food", "One", Decimal(1)))) for i in items]
+
+
+def test_order_over_two_days_counts_once_in_their_month(spark):
+    t = tables(spark, menu_items=_menu("A", "B"), order_lines=[
+        line(1, "O1", "2024-01-30 23:59:00", "A"), line(2, "O1", "2024-01-31 00:01:00", "B"), line(3, "O2", "2024-01-31 09:00:00", "B"),
+    ])
+    orders = {(r.product_level, r.item_name, r.period_level, r.period_start): r.orders for r in totals.sales_totals_all_levels(t).collect()}
+    assert orders["all", None, "month", dt.date(2024, 1, 1)] == orders["all", None, "all", None] == 2
+    assert orders["all", None, "day", dt.date(2024, 1, 30)] == 1 and orders["all", None, "day", dt.date(2024, 1, 31)] == 2
+    assert orders["item", "Name B", "year", dt.date(2024, 1, 1)] == 2 and orders["item", "Name A", "month", dt.date(2024, 1, 1)] == 1
