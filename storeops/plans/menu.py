@@ -8,6 +8,7 @@ number of distinct items per order and never with repeated lines.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,8 @@ from storeops.sources.tables import StoreTables
 
 #: Categories that count as coffee-bar drinks for the drinks-only best-seller list.
 DRINK_CATEGORIES = ("Hot Drinks", "Cold Drinks")
+#: Orders with the same items that are handed to the search for item sets in one piece.
+PART_ORDERS = 100_000
 
 
 def item_sales(t: StoreTables, categories: Sequence[str] | None = None) -> DataFrame:
@@ -396,12 +399,8 @@ def monthly_item_rank_changes(t: StoreTables) -> DataFrame:
 def _order_item_sets(t: StoreTables) -> DataFrame:
     """Distinct (order_id, item_id) of non-null orders whose item is on the menu."""
     menu_ids = t.menu_items.select("item_id").distinct()
-    return (
-        t.order_lines.where(F.col("order_id").isNotNull())
-        .select("order_id", "item_id")
-        .join(menu_ids, "item_id", "left_semi")
-        .distinct()
-    )
+    sold = t.order_lines.where(F.col("order_id").isNotNull()).select("order_id", "item_id").join(menu_ids, "item_id", "left_semi")
+    return gather_orders(sold, t.order_lines).distinct()
 
 
 def item_pair_association(t: StoreTables) -> DataFrame:
@@ -438,19 +437,44 @@ def item_pair_association(t: StoreTables) -> DataFrame:
 def frequent_itemsets(t: StoreTables, min_support: float = 0.01) -> DataFrame:
     """Every item set contained in at least ``min_support`` of the orders, any size.
 
-    Uses Spark ML's parallel FP-growth over the per-order item sets; each order's set
-    holds distinct menu items only, so its size is bounded by the menu.
+    Orders with the same items are counted once, together.  Single items and pairs are counted
+    directly; Spark ML's parallel FP-growth finds the sets of two and more.  It only gets items of
+    frequent pairs, as every larger set consists of those.
     """
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = _order_item_sets(t).groupBy("order_id").agg(F.collect_set("item_id").alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    n_orders = baskets.agg(F.count(F.lit(1)).alias("N"))
-    return model.freqItemsets.crossJoin(F.broadcast(n_orders)).select(
-        F.array_sort("items").alias("items"),
+    items = F.array_sort(F.collect_set("item_id")).alias("items")
+    baskets = _order_item_sets(t).groupBy("order_id").agg(items).groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
+    baskets = baskets.localCheckpoint()
+    n_orders = baskets.agg(F.sum("orders")).first()[0] or 0
+    least = max(1, math.ceil(min_support * n_orders))
+
+    def frequent(sets: DataFrame) -> DataFrame:
+        return sets.groupBy("items").agg(F.sum("orders").alias("orders")).where(F.col("orders") >= least)
+
+    found = frequent(baskets.select(F.explode("items").alias("item"), "orders").select(F.array("item").alias("items"), "orders"))
+    pairs = frequent(
+        baskets.select("items", "orders", F.explode("items").alias("a"))
+        .select("a", "orders", F.explode(F.filter("items", lambda b: b > F.col("a"))).alias("b"))
+        .select(F.array("a", "b").alias("items"), "orders")
+    )
+    paired = [r.item for r in pairs.select(F.explode("items").alias("item")).distinct().collect()]
+    if paired:
+        rest = baskets.select(F.filter("items", lambda i: i.isin(paired)).alias("items"), "orders").where(F.size("items") > 1)
+        # FP-growth takes one row per order.  A frequent basket is dealt out before it is repeated.
+        parts = F.sequence(F.lit(0).cast("long"), F.floor((F.col("orders") - 1) / PART_ORDERS))
+        rest = rest.select("items", "orders", F.explode(parts).alias("part")).repartition("items", "part")
+        last = F.least("orders", (F.col("part") + 1) * PART_ORDERS)
+        rows = rest.select("items", F.explode(F.sequence(F.col("part") * PART_ORDERS + 1, last)).alias("order")).select("items")
+        # Half an order less than needed, so that no rounding of the share can ask for one more.
+        share = (least - 0.5) / rest.agg(F.sum(last - F.col("part") * PART_ORDERS)).first()[0]
+        model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=1.0).fit(rows)
+        found = found.union(model.freqItemsets.where(F.size("items") > 1).select(F.array_sort("items"), "freq"))
+    return found.select(
+        "items",
         F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("long").alias("orders"),
-        (F.col("freq") / F.col("N")).cast("double").alias("support"),
+        F.col("orders").cast("long").alias("orders"),
+        (F.col("orders") / F.lit(n_orders)).cast("double").alias("support"),
     )
 
 

@@ -21,7 +21,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize(
-    "report", [menu.item_combos, totals.sales_totals_all_levels, workforce.staff_revenue_ranking]
+    "report", [menu.item_combos, menu.item_pair_association, totals.sales_totals_all_levels, workforce.staff_revenue_ranking]
 )
 def test_orders_meet_once_in_tasks_of_bounded_size(spark, monkeypatch, report):
     t = load_tables(spark, data_dir("sf0.001"))
@@ -43,3 +43,18 @@ def test_order_over_two_days_counts_once_in_their_month(spark):
     assert orders["all", None, "month", dt.date(2024, 1, 1)] == orders["all", None, "all", None] == 2
     assert orders["all", None, "day", dt.date(2024, 1, 30)] == 1 and orders["all", None, "day", dt.date(2024, 1, 31)] == 2
     assert orders["item", "Name B", "year", dt.date(2024, 1, 1)] == 2 and orders["item", "Name A", "month", dt.date(2024, 1, 1)] == 1
+
+
+def test_item_set_search_gets_only_items_of_frequent_pairs(spark, monkeypatch):
+    from pyspark.ml.fpm import FPGrowth
+
+    given, fit = [], FPGrowth.fit
+    monkeypatch.setattr(FPGrowth, "fit", lambda self, rows: given.extend(tuple(r["items"]) for r in rows.collect()) or fit(self, rows))
+    monkeypatch.setattr(menu, "PART_ORDERS", 2)
+    baskets = ["ABC"] * 5 + ["ABD"] + ["D"] * 4
+    t = tables(spark, menu_items=_menu(*"ABCD"), order_lines=[
+        line(10 * k + j, f"O{k}", "2024-01-01 09:00:00", item) for k, items in enumerate(baskets) for j, item in enumerate(items)
+    ])
+    found = {"".join(r["items"]): (r["orders"], r["support"]) for r in menu.frequent_itemsets(t, 0.5).collect()}
+    assert found == {"A": (6, 0.6), "B": (6, 0.6), "C": (5, 0.5), "D": (5, 0.5), "AB": (6, 0.6), "AC": (5, 0.5), "BC": (5, 0.5), "ABC": (5, 0.5)}
+    assert sorted(given) == [("A", "B")] + [("A", "B", "C")] * 5
