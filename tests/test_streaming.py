@@ -12,8 +12,10 @@ from decimal import Decimal
 from builders import line, tables
 from pyspark.sql import functions as F
 
+from storeops.operators.cleaning import clean_order_lines
 from storeops.operators.pricing import priced_lines
 from storeops.schemas import ORDER_LINES
+from storeops.streaming import ingest
 from storeops.streaming.ingest import BatchFolder, ingest_available, line_table
 from storeops.streaming.revenue import hourly_revenue_stream, sliding_hour_revenue_stream
 from storeops.streaming.sessions import customer_visit_sessions, visit_sessions
@@ -71,6 +73,25 @@ def test_a_backlog_is_one_batch(spark, scratch):
     assert sorted(r.row_id for r in line_table(spark, root).collect()) == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_lines_of_a_bucket_are_written_where_they_are_read(spark, scratch):
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "lines")
+    for i in range(3):
+        _write_arrival(spark, src, i, [line(10 * i + k, f"O{i}", "2024-03-01 08:00:00", "It1", 1, "Ann") for k in range(5)])
+    ingest_available(spark, src + "/*", root, os.path.join(scratch, "ckpt"))
+    assert len(line_table(spark, root).inputFiles()) == 3  # one per task, though all lines share a bucket
+    assert line_table(spark, root).count() == 15
+
+
+def test_copies_are_dropped_where_too_many_ids_repeat_to_be_broadcast(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "BROADCAST_IDS", 0)
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "lines")
+    for i, rows in enumerate(ARRIVALS):
+        _write_arrival(spark, src, i, rows)
+        if i:  # the first batch has copies of its own, the second repeats lines of the first
+            ingest_available(spark, src + "/*", root, os.path.join(scratch, "ckpt"))
+    assert sorted(r.row_id for r in line_table(spark, root).collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_uncommitted_attempt_is_ignored(spark, scratch):
     root = os.path.join(scratch, "lines")
     spark.range(3).write.parquet(os.path.join(root, "batch_id=0", "attempt=zzz"))
@@ -138,7 +159,5 @@ def test_sessions_chain_across_days(spark):
         ["2024-03-01 23:00:00", "2024-03-01 23:20:00", "2024-03-01 23:40:00", "2024-03-02 00:00:00",
          "2024-03-02 00:20:00", "2024-03-02 00:40:00", "2024-03-02 01:00:00", "2024-03-02 01:30:00"])]
     t = tables(spark, order_lines=rows, menu_items=MENU)
-    from storeops.operators.cleaning import clean_order_lines
-
     got = sorted((str(r.session_start), str(r.session_end), r.lines, r.orders) for r in visit_sessions(clean_order_lines(t.order_lines), t.menu_items).collect())
     assert got == [("2024-03-01 23:00:00", "2024-03-02 01:30:00", 7, 7), ("2024-03-02 01:30:00", "2024-03-02 02:00:00", 1, 1)]
