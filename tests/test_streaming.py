@@ -161,3 +161,24 @@ def test_sessions_chain_across_days(spark):
     t = tables(spark, order_lines=rows, menu_items=MENU)
     got = sorted((str(r.session_start), str(r.session_end), r.lines, r.orders) for r in visit_sessions(clean_order_lines(t.order_lines), t.menu_items).collect())
     assert got == [("2024-03-01 23:00:00", "2024-03-02 01:30:00", 7, 7), ("2024-03-02 01:30:00", "2024-03-02 02:00:00", 1, 1)]
+
+
+def test_orders_count_once_per_visit(spark):
+    # Made-up lines: O1 goes on over the half hour and midnight, and comes back in a later visit; two lines have no order.
+    rows = [line(i, order, ts, "It1", 1, "Dee") for i, (order, ts) in enumerate([
+        ("O1", "2024-03-01 23:29:50"), ("O1", "2024-03-01 23:30:10"), ("O2", "2024-03-01 23:55:00"), (None, "2024-03-01 23:56:00"),
+        ("O1", "2024-03-02 00:10:00"), ("O3", "2024-03-02 00:39:59"), ("O1", "2024-03-02 01:09:59"), (None, "2024-03-02 01:20:00")])]
+    t = tables(spark, order_lines=rows, menu_items=MENU)
+    got = visit_sessions(clean_order_lines(t.order_lines), t.menu_items)
+    found = sorted((str(r.session_start), str(r.session_end), r.lines, r.orders, r.revenue) for r in got.collect())
+    assert found == [
+        ("2024-03-01 23:29:50", "2024-03-02 01:09:59", 6, 3, Decimal("15.00")),
+        ("2024-03-02 01:09:59", "2024-03-02 01:50:00", 2, 1, Decimal("5.00")),
+    ]
+
+
+def test_visits_shuffle_the_lines_once(spark):
+    t = tables(spark, order_lines=[line(1, "O1", "2024-03-01 08:00:00", "It1", 1, "Dee")], menu_items=MENU)
+    plan = visit_sessions(clean_order_lines(t.order_lines), t.menu_items)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "cust_name" in x]
+    assert len(shuffles) == 3  # lines by order, orders by slot, slots by customer
