@@ -4,12 +4,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeops.functions.dates import SALE_TIME_PATTERN
+from storeops.operators.cleaning import clean_order_lines
 from storeops.plans import customers, menu, sales, workforce
 from storeops.sources.tables import StoreTables, save_table
 
@@ -112,6 +114,9 @@ def run_store_reports(
     ``run_id`` skips reports already logged, so a run stopped part way finishes with the
     same tables and counts; a new ``run_id`` replaces every output table.  ``location``
     places the tables' files as in :func:`storeops.sources.tables.save_table`.
+
+    Most reports need the sale times, so the order lines are typed once, as table
+    ``<database>.typed_order_lines``, and the reports read that.
     """
     reports = STORE_REPORTS if reports is None else reports
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -122,6 +127,10 @@ def run_store_reports(
         r["report_name"]
         for r in spark.table(log_table).where(F.col("run_id") == run_id).select("report_name").distinct().collect()
     }
+    if not done.issuperset(reports):
+        typed_lines = f"{database}.typed_order_lines"
+        save_table(clean_order_lines(t.order_lines), typed_lines, location)
+        t = replace(t, order_lines=spark.table(typed_lines))
     for name, report in reports.items():
         if name in done:
             continue

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,7 @@ from builders import line, tables
 from support import data_dir, normalise
 
 from storeops.plans import customers, sales
-from storeops.plans.jobs import publish_report_views
+from storeops.plans.jobs import publish_report_views, run_store_reports
 from storeops.plans.sales_table import build_sales_table, sales_rows, staff_on_duty
 from storeops.schemas import PRICE_CHANGES
 from storeops.sources.tables import load_tables
@@ -72,3 +73,19 @@ def test_views_show_rows_added_later(spark, scratch):
     assert units() == [2, 2]
     t.order_lines.write.mode("append").parquet(f"{scratch}/lines")
     assert units() == [4, 4]
+
+
+def test_report_run_types_the_lines_once(spark, scratch):
+    # Made-up lines, one of them without a readable sale time.
+    rows = [line(1, "O1", "2024-03-01 08:00:00", "It1", 2, "Ann"), line(2, "O2", "N/A", "It1", 1, "Bo")]
+    seen = []
+
+    def times(t):
+        seen.append(t.order_lines)
+        return t.order_lines.select("row_id", "created_at")
+
+    database = f"typed_{uuid.uuid4().hex}"
+    counts = run_store_reports(spark, tables(spark, order_lines=rows), database, reports={"one": times, "two": times}, location=scratch)
+    assert sorted(tuple(r) for r in counts.collect()) == [("one", 2), ("two", 2)]
+    assert [dict(x.dtypes)["created_at"] for x in seen] == ["timestamp_ntz"] * 2
+    assert sorted((r.row_id, str(r.created_at)) for r in spark.table(f"{database}.one").collect()) == [(1, "2024-03-01 08:00:00"), (2, "None")]
